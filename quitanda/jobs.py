@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quitanda.plans import marts
+from quitanda.plans import analyses, marts
 from quitanda.sources.tables import Tables
 
 
@@ -59,3 +59,57 @@ def top_sellers_by_region_as_documented(spark: SparkSession, source_dir: str) ->
 
 def region_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.region_ranking(_tables(spark, source_dir))
+
+
+# Analyses over the marts -------------------------------------------------
+
+def top_sellers_with_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.top_sellers_with_state(region_ranking(spark, source_dir))
+
+
+def region_top(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.region_top(region_ranking(spark, source_dir), region="Sudeste")
+
+
+def compare_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.compare_regions(region_ranking(spark, source_dir), month="2023-11-01")
+
+
+def regional_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.regional_share(region_ranking(spark, source_dir))
+
+
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.product_history(region_ranking(spark, source_dir), pattern="%Flux%")
+
+
+def national_best_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.national_best_sellers(region_ranking(spark, source_dir))
+
+
+def ranking_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.ranking_profile(region_ranking(spark, source_dir))
+
+
+def ranking_depth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.ranking_depth(region_ranking(spark, source_dir))
+
+
+def state_top(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.state_top(best_sellers_by_state(spark, source_dir), "SP", "2023-11-01", 5)
+
+
+def brands_on_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.brands_on_target(brand_performance(spark, source_dir), 2023, 11)
+
+
+def brands_below_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.brands_below_target(brand_performance(spark, source_dir))
+
+
+def kpi_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.kpi_trend(sales_kpis(spark, source_dir))
+
+
+def yearly_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.yearly_top_products(best_sellers_by_state(spark, source_dir), 2023, 10)
