@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quitanda.plans import analyses, marts
+from quitanda.plans import analyses, marts, quality
 from quitanda.sources.tables import Tables
 
 
@@ -113,3 +113,95 @@ def kpi_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.yearly_top_products(best_sellers_by_state(spark, source_dir), 2023, 10)
+
+
+# Quality checks ----------------------------------------------------------
+
+def post_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.post_load_counts(_tables(spark, source_dir))
+
+
+def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_row_counts(_tables(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_tables(spark, source_dir))
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_not_null(_tables(spark, source_dir))
+
+
+def check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_ranges(_tables(spark, source_dir))
+
+
+def check_state_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_state_pattern(_tables(spark, source_dir))
+
+
+def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_unique_keys(_tables(spark, source_dir))
+
+
+def check_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_order_totals(_tables(spark, source_dir))
+
+
+def check_orders_have_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_orders_have_items(_tables(spark, source_dir))
+
+
+def check_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_calendar(_tables(spark, source_dir))
+
+
+def check_rank_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_rank_start(best_sellers_by_state(spark, source_dir))
+
+
+def check_rank_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_rank_gaps(best_sellers_by_state(spark, source_dir))
+
+
+def check_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_attainment(brand_performance(spark, source_dir))
+
+
+def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_non_negative(brand_performance(spark, source_dir))
+
+
+def reconcile_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quality.reconcile_quantity(marts.best_sellers_by_state(t), t)
+
+
+def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quality.reconcile_revenue(marts.brand_performance(t), t)
+
+
+def check_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_date_range(best_sellers_by_state(spark, source_dir), "2025-01-10")
+
+
+def check_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_completeness(best_sellers_by_state(spark, source_dir))
+
+
+def check_brand_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quality.check_brand_coverage(t.marca, marts.brand_performance(t))
+
+
+def check_marts_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    built = {"best_sellers_by_state": lambda: marts.best_sellers_by_state(t),
+             "brand_performance": lambda: marts.brand_performance(t)}
+    return quality.marts_not_empty_report(spark, built)
+
+
+def validate_trusted_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.validate_trusted(spark, _tables(spark, source_dir))
