@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quitanda.plans import analyses, marts, quality
+from quitanda.plans import analyses, loading, marts, quality
+from quitanda.session import new_run_folder
 from quitanda.sources.tables import Tables
 
 
@@ -205,3 +206,32 @@ def check_marts_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_trusted_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.validate_trusted(spark, _tables(spark, source_dir))
+
+
+# Trusted load ------------------------------------------------------------
+
+def load_trusted_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every raw table into a new trusted layer; per-table counts."""
+    dst = new_run_folder(spark, "trusted")
+    return loading.load_trusted(spark, _tables(spark, source_dir), dst)
+
+
+def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw row the load rejects, with the rules it breaks."""
+    dst = new_run_folder(spark, "trusted")
+    loading.load_trusted(spark, _tables(spark, source_dir), dst)
+    return loading.read_quarantine(spark, dst)
+
+
+def load_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume and rejection rate per table of a load."""
+    dst = new_run_folder(spark, "trusted")
+    return loading.load_metrics(loading.load_trusted(spark, _tables(spark, source_dir), dst))
+
+
+def label_calendar_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill missing Portuguese day labels and store the labelled calendar."""
+    dst = new_run_folder(spark, "calendario")
+    labelled = loading.fill_calendar_labels(_tables(spark, source_dir).calendario, overwrite=False)
+    labelled.write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst).select("data", "descricao")
