@@ -15,19 +15,19 @@ MONEY = "decimal(20,2)"
 _WIDE_INT = "decimal(38,0)"
 
 
-def _unscaled(value: Column) -> Column:
-    # Every input has at most two fractional digits, so x * 100 is whole.
-    return (value * F.lit(100)).cast(_WIDE_INT)
+def _unscaled(value: Column, digits: int = 2) -> Column:
+    # Every input has at most ``digits`` fractional digits, so the product is whole.
+    return (value * F.lit(10 ** digits)).cast(_WIDE_INT)
 
 
-def round_ratio(numerator: Column, denominator: Column, factor: int = 1) -> Column:
+def round_ratio(numerator: Column, denominator: Column, factor: int = 1, digits: int = 2) -> Column:
     """round(factor * numerator / denominator, 2), half away from zero.
 
-    Inputs are integers or decimals with at most two fractional digits.
-    NULL when either side is NULL or the denominator is 0.
+    Inputs are integers or decimals with at most ``digits`` fractional
+    digits. NULL when either side is NULL or the denominator is 0.
     """
-    n = _unscaled(numerator)
-    d = _unscaled(denominator)
+    n = _unscaled(numerator, digits)
+    d = _unscaled(denominator, digits)
     hundredths = F.call_function(
         "div", F.abs(n) * F.lit(200 * factor) + F.abs(d), F.abs(d) * F.lit(2))
     signed = F.when((n < 0) != (d < 0), -hundredths).otherwise(hundredths)

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quitanda.plans import analyses, loading, marts, quality
-from quitanda.session import new_run_folder
-from quitanda.sources.tables import Tables
+from quitanda.plans import analyses, dimensions, governance, loading, marts, quality, reports
+from quitanda.session import new_run_folder, shared_folder
+from quitanda.sources.tables import SCHEMAS, Tables
 
 
 def _tables(spark: SparkSession, source_dir: str) -> Tables:
@@ -235,3 +235,102 @@ def label_calendar_days(spark: SparkSession, source_dir: str) -> DataFrame:
     labelled = loading.fill_calendar_labels(_tables(spark, source_dir).calendario, overwrite=False)
     labelled.write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst).select("data", "descricao")
+
+
+# Dimensions, facts and histories -----------------------------------------
+
+def category_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dimensions.category_paths(_tables(spark, source_dir).categoria)
+
+
+def category_rollup_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    shared_folder(spark)
+    return dimensions.category_rollup_sales(_tables(spark, source_dir))
+
+
+def build_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the 2021-2024 day calendar and store it."""
+    dst = new_run_folder(spark, "calendario")
+    cal = dimensions.build_calendar(spark, _tables(spark, source_dir).feriado,
+                                    "2021-01-01", "2024-12-31")
+    cal.write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dimensions.customer_rfm(_tables(spark, source_dir).pedido, "2025-01-01")
+
+
+def customer_segment_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dimensions.customer_segment_history(spark, _tables(spark, source_dir).pedido,
+                                               "2024-02-01", "2025-01-01")
+
+
+def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the sales fact and store it."""
+    dst = new_run_folder(spark, "fato_vendas")
+    dimensions.sales_fact(_tables(spark, source_dir)).write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)
+
+
+def status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dimensions.status_history(_tables(spark, source_dir).pedido_status_evento)
+
+
+def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dimensions.price_history(_tables(spark, source_dir).preco_produto)
+
+
+def target_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return dimensions.target_attainment(dimensions.monthly_brand_targets(t.meta), t)
+
+
+# Governance --------------------------------------------------------------
+
+def pseudonymize_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the pseudonym table apart from the personal data."""
+    dst = new_run_folder(spark, "cliente_pseudo")
+    governance.pseudonymize(_tables(spark, source_dir).cliente_pii, salt="") \
+        .write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)
+
+
+def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return governance.data_dictionary({name: t.get(name) for name in SCHEMAS})
+
+
+def change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return governance.change_audit(_tables(spark, source_dir).pedido)
+
+
+# Reports -----------------------------------------------------------------
+
+def holiday_sales_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.holiday_sales_comparison(spark, _tables(spark, source_dir),
+                                            "2021-01-01", "2024-12-31")
+
+
+def order_total_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_total_discrepancies(_tables(spark, source_dir))
+
+
+def channel_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.channel_monthly_sales(_tables(spark, source_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_distinct_customers_by_month(_tables(spark, source_dir))
+
+
+def order_value_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_value_quantiles_by_state(_tables(spark, source_dir))
+
+
+def approx_regional_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_regional_analysis(_tables(spark, source_dir))
+
+
+def sales_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_anomalies(_tables(spark, source_dir))
