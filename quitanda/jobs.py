@@ -9,9 +9,12 @@ return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quitanda.plans import analyses, dimensions, governance, loading, marts, quality, reports
+from quitanda.plans import (analyses, dimensions, governance, loading, marts, quality, refresh,
+                            reports)
 from quitanda.session import new_run_folder, shared_folder
 from quitanda.sources.tables import SCHEMAS, Tables
 
@@ -334,3 +337,58 @@ def approx_regional_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_anomalies(_tables(spark, source_dir))
+
+
+# Stored tables and pipelines ---------------------------------------------
+
+def rebuild_refined_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the six marts into a new refined layer; one row per mart."""
+    return refresh.rebuild_refined_marts(spark, _tables(spark, source_dir),
+                                         new_run_folder(spark, "refined"))
+
+
+def check_marts_exist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the marts, then confirm the two core mart tables are stored."""
+    refined = new_run_folder(spark, "refined")
+    refresh.rebuild_refined_marts(spark, _tables(spark, source_dir), refined)
+    return refresh.check_marts_exist(spark, refined)
+
+
+def validate_refined_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the marts and run the refined quality preset; results are
+    stored with their run time."""
+    run = new_run_folder(spark, "quality")
+    results = refresh.validate_refined(spark, _tables(spark, source_dir), f"{run}/refined")
+    return refresh.store_results(results, f"{run}/results", _now())
+
+
+def refresh_region_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the regional ranking partitioned by month (all months)."""
+    return refresh.refresh_region_ranking(spark, _tables(spark, source_dir),
+                                          new_run_folder(spark, "region_ranking"))
+
+
+def late_arrival_month_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the KPI mart, then recompute only the months touched by orders
+    that arrived or changed since 2024-12-01."""
+    t = _tables(spark, source_dir)
+    path = new_run_folder(spark, "sales_kpis")
+    refresh.store_kpis(t, path)
+    return refresh.refresh_kpi_months(spark, t, path, "2024-12-01T00:00:00")
+
+
+def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge every received order version into a new version of the order table."""
+    dst = new_run_folder(spark, "pedido")
+    refresh.merge_order_versions(None, _tables(spark, source_dir).pedido) \
+        .write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)
+
+
+def daily_sales_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load, rebuild, refresh and validate, each stage retried once."""
+    return refresh.daily_sales_run(spark, source_dir, new_run_folder(spark, "daily"), _now())
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now().replace(microsecond=0)

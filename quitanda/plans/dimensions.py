@@ -16,6 +16,7 @@ from quitanda.operators.hierarchy import ancestor_closure, bounded_paths
 from quitanda.operators.history import change_runs, split_amount
 from quitanda.operators.ranking import rank_desc
 from quitanda.operators.versions import current_orders, distinct_lines, live, month_start
+from quitanda.plans.marts import target_column
 from quitanda.sources.tables import Tables
 
 
@@ -244,7 +245,7 @@ def monthly_brand_targets(meta: DataFrame) -> DataFrame:
     """Period targets from the monthly brand targets: one per (ano, mes,
     id_marca) key given exactly once, covering that calendar month."""
     once = (meta.groupBy("ano", "mes", "id_marca")
-            .agg(F.count(F.lit(1)).alias("_rows"), F.first("vlr_meta").alias("valor"))
+            .agg(F.count(F.lit(1)).alias("_rows"), F.first(target_column(meta)).alias("valor"))
             .filter(F.col("_rows") == 1))
     start = F.make_date(F.col("ano"), F.col("mes"), F.lit(1))
     return once.select(

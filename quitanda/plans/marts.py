@@ -63,10 +63,16 @@ def best_sellers_by_state(t: Tables) -> DataFrame:
                          F.col("total_qtd").cast("bigint"), "posicao")
 
 
+def target_column(meta: DataFrame) -> str:
+    """The target amount column: ``valor`` in the trusted layer, ``vlr_meta``
+    in the raw extract."""
+    return "valor" if "valor" in meta.columns else "vlr_meta"
+
+
 def _monthly_targets(meta: DataFrame) -> DataFrame:
     """Target per (ano, mes, id_marca); a key given more than once has none."""
     return (meta.groupBy("ano", "mes", "id_marca")
-            .agg(F.count(F.lit(1)).alias("_rows"), F.first("vlr_meta").alias("vlr_meta"))
+            .agg(F.count(F.lit(1)).alias("_rows"), F.first(target_column(meta)).alias("vlr_meta"))
             .select("ano", "mes", "id_marca",
                     F.when(F.col("_rows") == 1, F.col("vlr_meta")).alias("vlr_meta")))
 
