@@ -20,10 +20,11 @@ def month(col: str) -> str:
     return f"CAST(date_trunc('month', {col}) AS DATE)"
 
 
-def round_ratio(num: str, den: str, factor: int = 1) -> str:
-    """round(factor * num / den, 2) half away from zero, in exact integer arithmetic."""
-    n = f"CAST(({num}) * 100 AS HUGEINT)"
-    d = f"CAST(({den}) * 100 AS HUGEINT)"
+def round_ratio(num: str, den: str, factor: int = 1, digits: int = 2) -> str:
+    """round(factor * num / den, 2) half away from zero, in exact integer
+    arithmetic; inputs have at most ``digits`` fractional digits."""
+    n = f"CAST(({num}) * {10 ** digits} AS HUGEINT)"
+    d = f"CAST(({den}) * {10 ** digits} AS HUGEINT)"
     h = f"((200 * {factor} * abs({n}) + abs({d})) // (2 * abs({d})))"
     sign = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END)"
     return (f"(CASE WHEN {d} <> 0 THEN CAST(CAST({sign} * {h} AS DECIMAL(38,0)) "

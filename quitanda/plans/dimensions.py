@@ -300,3 +300,165 @@ def target_attainment(targets: DataFrame, t: Tables) -> DataFrame:
                       money(done).alias("vlr_realizado"),
                       F.when(F.col("valor") > 0, percent(done, F.col("valor")))
                       .alias("perc_atingimento"))
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each query returns.
+from quitanda.functions import sqltext as _q
+
+CATEGORY_PATHS_SQL = """
+WITH c AS (SELECT id_categoria AS k, id_categoria_pai AS p, nome AS n FROM categoria),
+w AS (SELECT c0.k AS k0, c0.p AS p0, c0.n AS n0, c1.k AS k1, c1.p AS p1, c1.n AS n1,
+             c2.k AS k2, c2.p AS p2, c2.n AS n2
+      FROM c c0 LEFT JOIN c c1 ON c1.k = c0.p LEFT JOIN c c2 ON c2.k = c1.p)
+SELECT k0 AS id_categoria,
+       CAST(CASE WHEN p0 IS NULL THEN 1
+                 WHEN k1 IS NOT NULL AND k1 <> k0 AND p1 IS NULL THEN 2
+                 WHEN k1 IS NOT NULL AND k2 IS NOT NULL AND k1 <> k0 AND k2 <> k0 AND k2 <> k1
+                      AND p2 IS NULL THEN 3 END AS INTEGER) AS nivel_calculado,
+       CASE WHEN p0 IS NULL THEN n0
+            WHEN k1 IS NOT NULL AND k1 <> k0 AND p1 IS NULL THEN n1 || ' > ' || n0
+            WHEN k1 IS NOT NULL AND k2 IS NOT NULL AND k1 <> k0 AND k2 <> k0 AND k2 <> k1
+                 AND p2 IS NULL THEN n2 || ' > ' || n1 || ' > ' || n0 END AS caminho
+FROM w"""
+
+_FINALISED = f"""{_q.PRELUDE},
+s AS (SELECT o.data, o.id_canal, o.id_geografia_entrega AS id_geografia, l.id_produto,
+             l.qtd_produto, CAST(l.qtd_produto AS DECIMAL(12,0)) * l.vlr_unitario AS valor
+      FROM l JOIN o ON o.id = l.id_pedido
+      WHERE l.flg_cancelado = 'N' AND o.status = 'FINALIZADO')"""
+
+CATEGORY_ROLLUP_SALES_SQL = """
+WITH RECURSIVE o AS (SELECT * FROM pedido
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY atualizado_em DESC) = 1),
+l AS (SELECT DISTINCT * FROM pedido_item),
+s AS (SELECT l.id_produto, l.qtd_produto, CAST(l.qtd_produto AS DECIMAL(12,0)) * l.vlr_unitario AS valor
+      FROM l JOIN o ON o.id = l.id_pedido WHERE l.flg_cancelado = 'N' AND o.status = 'FINALIZADO'),
+bc AS (SELECT pr.id_categoria, SUM(s.qtd_produto) AS q, SUM(s.valor) AS v
+       FROM s JOIN produto pr ON pr.id = s.id_produto GROUP BY 1),
+walk(d, a, seen) AS (
+  SELECT id_categoria, id_categoria, [id_categoria] FROM categoria
+  UNION ALL
+  SELECT w.d, c.id_categoria_pai, list_append(w.seen, c.id_categoria_pai)
+  FROM walk w JOIN categoria c ON c.id_categoria = w.a
+  WHERE c.id_categoria_pai IS NOT NULL
+    AND c.id_categoria_pai IN (SELECT id_categoria FROM categoria)
+    AND NOT list_contains(w.seen, c.id_categoria_pai)),
+pairs AS (SELECT DISTINCT d, a FROM walk),
+r AS (SELECT pairs.a, SUM(bc.q) AS q, SUM(bc.v) AS v FROM pairs JOIN bc ON bc.id_categoria = pairs.d
+      GROUP BY 1)
+SELECT c.id_categoria, CAST(COALESCE(r.q, 0) AS BIGINT) AS total_qtd,
+       CAST(COALESCE(r.v, 0) AS DECIMAL(20,2)) AS total_valor
+FROM categoria c LEFT JOIN r ON r.a = c.id_categoria"""
+
+BUILD_CALENDAR_SQL = """
+WITH d AS (SELECT CAST(x AS DATE) AS data FROM range(DATE '2021-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(x)),
+h AS (SELECT data, arg_min(nome, id) AS nome, arg_min(tipo, id) AS tipo FROM feriado GROUP BY data)
+SELECT d.data, CAST(year(d.data) AS INTEGER) AS ano, CAST(month(d.data) AS INTEGER) AS mes,
+       CAST(day(d.data) AS INTEGER) AS dia, CAST(quarter(d.data) AS INTEGER) AS trimestre,
+       CAST(CASE WHEN month(d.data) <= 6 THEN 1 ELSE 2 END AS INTEGER) AS semestre,
+       ['Segunda-feira', 'Terça-feira', 'Quarta-feira', 'Quinta-feira', 'Sexta-feira', 'Sábado',
+        'Domingo'][isodow(d.data)] || ', ' || strftime(d.data, '%d') || ' ' ||
+       ['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', 'Setembro',
+        'Outubro', 'Novembro', 'Dezembro'][month(d.data)] || ' ' || strftime(d.data, '%Y') AS descricao,
+       h.data IS NOT NULL AS eh_feriado, h.nome AS nome_feriado, h.tipo AS tipo_feriado
+FROM d LEFT JOIN h ON h.data = d.data"""
+
+_RFM_CUSTOMERS = """
+WITH o AS (SELECT * FROM pedido
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY atualizado_em DESC) = 1),
+f AS (SELECT * FROM o WHERE status = 'FINALIZADO' AND cliente_id_hash IS NOT NULL
+      AND data <= DATE '{as_of}'),
+c AS (SELECT cliente_id_hash, CAST(DATE '{as_of}' - MAX(data) AS INTEGER) AS recencia_dias,
+             COUNT(*) AS frequencia_compras, COALESCE(SUM(vlr_total), 0) AS valor_total,
+             COUNT(vlr_total) AS priced
+      FROM f GROUP BY 1),
+s AS (SELECT *,
+        1 + (5 * (rank() OVER (ORDER BY recencia_dias DESC) - 1)) // COUNT(*) OVER () AS sr,
+        1 + (5 * (rank() OVER (ORDER BY frequencia_compras ASC) - 1)) // COUNT(*) OVER () AS sf,
+        1 + (5 * (rank() OVER (ORDER BY valor_total ASC) - 1)) // COUNT(*) OVER () AS sv
+      FROM c)"""
+
+CUSTOMER_RFM_SQL = _RFM_CUSTOMERS.format(as_of="2025-01-01") + f"""
+SELECT cliente_id_hash, recencia_dias, CAST(frequencia_compras AS BIGINT) AS frequencia_compras,
+       {_q.money('valor_total')} AS valor_total, {_q.round_ratio('valor_total', 'priced')} AS ticket_medio,
+       CAST((2 * (sr + sf + sv) + 3) // 6 AS INTEGER) AS score_rfm,
+       CASE WHEN (2 * (sr + sf + sv) + 3) // 6 >= 4 THEN 'VIP' ELSE 'Regular' END AS segmento
+FROM s"""
+
+SALES_FACT_SQL = f"""{_q.PRELUDE},
+x AS (SELECT l.id AS id_item, l.id_pedido, o.data, o.id_canal, o.id_campanha,
+             o.id_geografia_entrega AS id_geografia, o.cliente_id_hash, l.id_produto,
+             l.qtd_produto AS qtd_vendida,
+             CAST(CAST(l.qtd_produto AS DECIMAL(12,0)) * l.vlr_unitario AS DECIMAL(20,2)) AS vlr_total,
+             o.vlr_desconto, o.vlr_frete
+      FROM l JOIN o ON o.id = l.id_pedido WHERE l.flg_cancelado = 'N'),
+y AS (SELECT *, SUM(COALESCE(vlr_total, 0)) OVER (PARTITION BY id_pedido) AS tot,
+             MAX(id_item) OVER (PARTITION BY id_pedido) AS last_id FROM x),
+z AS (SELECT *,
+        CASE WHEN id_item <> last_id THEN
+          CASE WHEN tot <> 0 THEN {_q.round_ratio('vlr_desconto * COALESCE(vlr_total, 0)', 'tot', digits=4)} ELSE 0 END END AS sd,
+        CASE WHEN id_item <> last_id THEN
+          CASE WHEN tot <> 0 THEN {_q.round_ratio('vlr_frete * COALESCE(vlr_total, 0)', 'tot', digits=4)} ELSE 0 END END AS sf
+      FROM y)
+SELECT id_item, id_pedido, data, id_canal, id_campanha, id_geografia, cliente_id_hash, id_produto,
+       qtd_vendida, vlr_total,
+       CAST(CASE WHEN vlr_desconto IS NULL THEN NULL WHEN id_item = last_id
+            THEN vlr_desconto - COALESCE(SUM(sd) OVER (PARTITION BY id_pedido), 0) ELSE sd END AS DECIMAL(20,2)) AS vlr_desconto,
+       CAST(CASE WHEN vlr_frete IS NULL THEN NULL WHEN id_item = last_id
+            THEN vlr_frete - COALESCE(SUM(sf) OVER (PARTITION BY id_pedido), 0) ELSE sf END AS DECIMAL(20,2)) AS vlr_frete
+FROM z"""
+
+STATUS_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM pedido_status_evento WHERE status IS NOT NULL),
+k AS (SELECT *, lag(status) OVER (PARTITION BY id_pedido ORDER BY ts_evento, id) AS prev FROM e),
+kept AS (SELECT * FROM k WHERE prev IS NULL OR prev <> status)
+SELECT id, id_pedido, lag(status) OVER (PARTITION BY id_pedido ORDER BY ts_evento, id) AS status_anterior,
+       status AS status_novo, ts_evento AS data_mudanca
+FROM kept"""
+
+PRICE_HISTORY_SQL = """
+WITH d AS (SELECT * FROM preco_produto WHERE preco IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id_produto, data_vigencia
+                                      ORDER BY capturado_em DESC, id DESC) = 1),
+k AS (SELECT *, lag(preco) OVER (PARTITION BY id_produto ORDER BY data_vigencia) AS prev FROM d),
+kept AS (SELECT * FROM k WHERE prev IS NULL OR prev <> preco)
+SELECT id_produto, lag(preco) OVER w AS preco_anterior, preco AS preco_novo,
+       data_vigencia AS data_inicio, lead(data_vigencia) OVER w AS data_fim
+FROM kept WINDOW w AS (PARTITION BY id_produto ORDER BY data_vigencia)"""
+
+TARGET_ATTAINMENT_SQL = f"""{_FINALISED},
+t AS (SELECT (ano * 100 + mes) * 1000 + id_marca AS id_meta, id_marca,
+             make_date(ano, mes, 1) AS ini, last_day(make_date(ano, mes, 1)) AS fim,
+             any_value(vlr_meta) AS valor
+      FROM meta GROUP BY ano, mes, id_marca HAVING COUNT(*) = 1),
+sp AS (SELECT s.*, pr.id_marca FROM s JOIN produto pr ON pr.id = s.id_produto),
+r AS (SELECT t.id_meta, SUM(sp.valor) AS v FROM t JOIN sp ON sp.id_marca = t.id_marca
+      AND sp.data BETWEEN t.ini AND t.fim GROUP BY 1)
+SELECT CAST(t.id_meta AS BIGINT) AS id_meta, {_q.money('t.valor')} AS valor,
+       {_q.money('COALESCE(r.v, 0)')} AS vlr_realizado,
+       CASE WHEN t.valor > 0 THEN {_q.percent('COALESCE(r.v, 0)', 't.valor')} END AS perc_atingimento
+FROM t LEFT JOIN r ON r.id_meta = t.id_meta"""
+
+CUSTOMER_SEGMENT_HISTORY_SQL = """
+WITH o AS (SELECT * FROM pedido
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY atualizado_em DESC) = 1),
+f AS (SELECT * FROM o WHERE status = 'FINALIZADO' AND cliente_id_hash IS NOT NULL),
+snaps AS (SELECT CAST(x AS DATE) AS as_of
+          FROM range(DATE '2024-02-01', DATE '2025-01-02', INTERVAL 1 MONTH) t(x)),
+c AS (SELECT s.as_of, f.cliente_id_hash, CAST(s.as_of - MAX(f.data) AS INTEGER) AS rec,
+             COUNT(*) AS fr, COALESCE(SUM(f.vlr_total), 0) AS v
+      FROM snaps s JOIN f ON f.data <= s.as_of GROUP BY 1, 2),
+sc AS (SELECT *,
+         1 + (5 * (rank() OVER (PARTITION BY as_of ORDER BY rec DESC) - 1)) // COUNT(*) OVER (PARTITION BY as_of) AS sr,
+         1 + (5 * (rank() OVER (PARTITION BY as_of ORDER BY fr ASC) - 1)) // COUNT(*) OVER (PARTITION BY as_of) AS sf,
+         1 + (5 * (rank() OVER (PARTITION BY as_of ORDER BY v ASC) - 1)) // COUNT(*) OVER (PARTITION BY as_of) AS sv
+       FROM c),
+seg AS (SELECT cliente_id_hash, as_of,
+               CASE WHEN (2 * (sr + sf + sv) + 3) // 6 >= 4 THEN 'VIP' ELSE 'Regular' END AS segmento
+        FROM sc),
+k AS (SELECT *, lag(segmento) OVER (PARTITION BY cliente_id_hash ORDER BY as_of) AS prev FROM seg),
+runs AS (SELECT cliente_id_hash, segmento, as_of FROM k WHERE prev IS NULL OR prev <> segmento)
+SELECT cliente_id_hash, segmento, as_of AS valid_from,
+       lead(as_of) OVER (PARTITION BY cliente_id_hash ORDER BY as_of) AS valid_to,
+       lead(as_of) OVER (PARTITION BY cliente_id_hash ORDER BY as_of) IS NULL AS is_current
+FROM runs"""

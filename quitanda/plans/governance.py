@@ -72,3 +72,19 @@ def change_audit(pedido: DataFrame, columns: list[str] | None = None) -> DataFra
                       for c in columns])
     return (versions.select("id", F.inline(diffs)).filter(F.col("_differs"))
             .drop("_differs"))
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each query returns.
+PSEUDONYMIZE_CUSTOMERS_SQL = """
+SELECT DISTINCT cliente_id, sha256(CAST(cliente_id AS VARCHAR)) AS cliente_id_hash FROM cliente_pii"""
+
+CHANGE_AUDIT_SQL = """
+WITH v AS (SELECT id, arg_min(struct_pack(data, status, sgl_uf_entrega, vlr_total, cliente_id_hash,
+                  id_geografia_entrega, id_canal, id_campanha, vlr_desconto, vlr_frete), atualizado_em) AS a,
+                  arg_max(struct_pack(data, status, sgl_uf_entrega, vlr_total, cliente_id_hash,
+                  id_geografia_entrega, id_canal, id_campanha, vlr_desconto, vlr_frete), atualizado_em) AS b
+           FROM pedido GROUP BY id),
+u AS (""" + " UNION ALL ".join(
+    f"SELECT id, '{c}' AS coluna, CAST(a.{c} AS VARCHAR) AS valor_antes, "
+    f"CAST(b.{c} AS VARCHAR) AS valor_depois FROM v WHERE a.{c} IS DISTINCT FROM b.{c}"
+    for c in AUDITED_ORDER_COLUMNS) + ") SELECT * FROM u"

@@ -206,3 +206,13 @@ def load_metrics(outcome: DataFrame) -> DataFrame:
                                  percent(F.col("rejeitadas"),
                                          F.col("aceitas") + F.col("rejeitadas")))
                           .alias("pct_rejeitadas"))
+
+
+# Reference SQL (DuckDB, over the raw tables) for the calendar labels.
+LABEL_CALENDAR_DAYS_SQL = """
+SELECT data, COALESCE(descricao,
+       ['Segunda-feira', 'Terça-feira', 'Quarta-feira', 'Quinta-feira', 'Sexta-feira', 'Sábado',
+        'Domingo'][isodow(data)] || ', ' || strftime(data, '%d') || ' ' ||
+       ['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', 'Setembro',
+        'Outubro', 'Novembro', 'Dezembro'][month(data)] || ' ' || strftime(data, '%Y')) AS descricao
+FROM calendario"""

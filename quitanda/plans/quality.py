@@ -432,3 +432,28 @@ SELECT 'reconcile_revenue' AS "check", 'brand_performance.vlr_total_vendido' AS
        {_q.percent('abs(a - b)', 'b')} AS observed,
        CAST(a AS VARCHAR) || ' against ' || CAST(b AS VARCHAR) AS detail
 FROM a, b WHERE a IS NOT NULL AND b IS NOT NULL AND a <> 0 AND b <> 0"""
+
+CHECK_MARTS_NOT_EMPTY_SQL = " UNION ALL ".join(
+    f"SELECT 'check_marts_not_empty' AS \"check\", '{name}' AS target, "
+    f"CASE WHEN n = 0 THEN 'WARNING' ELSE 'SUCCESS' END AS status, "
+    f"CAST(n AS DECIMAL(20,2)) AS observed, CAST(n AS VARCHAR) || ' rows' AS detail "
+    f"FROM (SELECT COUNT(*) AS n FROM ({sql}))"
+    for name, sql in [("best_sellers_by_state", BEST_SELLERS_BY_STATE_SQL),
+                      ("brand_performance", BRAND_PERFORMANCE_SQL)])
+
+
+def _preset_sql(parts: list[str], layer: str) -> str:
+    body = " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
+    return (f"WITH r AS ({body}) SELECT * FROM r UNION ALL "
+            f"SELECT 'quality_report', '{layer}', "
+            f"CASE WHEN COUNT(*) FILTER (WHERE status = 'ERROR') > 0 THEN 'ERROR' ELSE 'SUCCESS' END, "
+            f"CAST(COUNT(*) FILTER (WHERE status = 'ERROR') AS DECIMAL(20,2)), "
+            f"CAST(COUNT(*) FILTER (WHERE status = 'ERROR') AS VARCHAR) || ' errors, ' || "
+            f"CAST(COUNT(*) FILTER (WHERE status = 'WARNING') AS VARCHAR) || ' warnings, ' || "
+            f"CAST(COUNT(*) FILTER (WHERE status = 'SUCCESS') AS VARCHAR) || ' successes' FROM r")
+
+
+VALIDATE_TRUSTED_LAYER_SQL = _preset_sql(
+    [CHECK_ROW_COUNTS_SQL, CHECK_FOREIGN_KEYS_SQL, CHECK_NOT_NULL_SQL, CHECK_RANGES_SQL,
+     CHECK_STATE_PATTERN_SQL, CHECK_UNIQUE_KEYS_SQL, CHECK_ORDER_TOTALS_SQL,
+     CHECK_ORDERS_HAVE_ITEMS_SQL, CHECK_CALENDAR_SQL], "trusted")

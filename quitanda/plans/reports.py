@@ -175,3 +175,34 @@ def sales_anomalies(t: Tables, window_days: int = 28, threshold: float = 3.0,
                          F.col("media"), F.col("desvio"), z.alias("z"),
                          (F.coalesce(F.abs(z) > threshold, F.lit(False))
                           & (F.col("_n") >= min_history)).alias("anomalia"))
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each query returns.
+from quitanda.functions import sqltext as _q
+
+HOLIDAY_SALES_COMPARISON_SQL = f"""WITH {_q.CURRENT_ORDERS},
+d AS (SELECT CAST(x AS DATE) AS data FROM range(DATE '2021-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(x)),
+h AS (SELECT DISTINCT data FROM feriado WHERE tipo = 'Nacional'),
+k AS (SELECT d.data, CASE WHEN h.data IS NOT NULL THEN 'feriado' ELSE 'normal' END AS tipo_dia FROM d
+      LEFT JOIN h ON h.data = d.data),
+od AS (SELECT data, COUNT(*) AS n, SUM(vlr_total) AS v FROM o GROUP BY 1),
+g AS (SELECT {_q.month('k.data')} AS mes_ano, tipo_dia, COUNT(*) AS dias, COALESCE(SUM(n), 0) AS n,
+             COALESCE(SUM(v), 0) AS v FROM k LEFT JOIN od ON od.data = k.data GROUP BY 1, 2)
+SELECT mes_ano, tipo_dia, CAST(dias AS INTEGER) AS dias, CAST(n AS BIGINT) AS qtd_pedidos,
+       {_q.money('v')} AS receita, {_q.round_ratio('v', 'dias')} AS receita_media_dia FROM g"""
+
+ORDER_TOTAL_DISCREPANCIES_SQL = f"""{_q.PRELUDE},
+s AS (SELECT id_pedido, SUM(CASE WHEN flg_cancelado = 'N'
+             THEN COALESCE(CAST(qtd_produto AS DECIMAL(12,0)) * vlr_unitario, 0) ELSE 0 END) AS soma
+      FROM l GROUP BY 1)
+SELECT o.id, {_q.money('o.vlr_total')} AS vlr_total, {_q.money('s.soma')} AS soma_itens,
+       {_q.money('o.vlr_total - s.soma')} AS diferenca
+FROM o JOIN s ON s.id_pedido = o.id
+WHERE o.vlr_total IS NOT NULL AND abs(o.vlr_total - s.soma) > 0.01"""
+
+CHANNEL_MONTHLY_SALES_SQL = f"""WITH {_q.CURRENT_ORDERS}
+SELECT {_q.month('data')} AS mes_ano, id_canal, CAST(COUNT(*) AS BIGINT) AS qtd_pedidos,
+       {_q.money('COALESCE(SUM(vlr_total), 0)')} AS receita,
+       {_q.money('COALESCE(SUM(vlr_desconto), 0)')} AS desconto,
+       {_q.money('COALESCE(SUM(vlr_frete), 0)')} AS frete
+FROM o WHERE status = 'FINALIZADO' GROUP BY 1, 2"""
