@@ -33,14 +33,20 @@ def current_orders(pedido: DataFrame) -> DataFrame:
     return latest_version(pedido, "id")
 
 
-def distinct_lines(pedido_item: DataFrame) -> DataFrame:
+def distinct_lines(pedido_item: DataFrame, *columns: str) -> DataFrame:
     """Order lines with exact repeats counted once, clustered by ``id_pedido``.
 
     Lines sharing an id are copies, so a line's repeats all carry the same
     ``id_pedido``. Hash-partitioning on ``id_pedido`` first lets the
     de-duplication and the following join to orders use one shuffle of
-    the largest table instead of two.
+    the largest table instead of two. With ``columns`` only ``id``,
+    ``id_pedido`` and those columns are kept (and read): because a line id
+    determines the whole row, the distinct projection equals the projection
+    of the distinct rows.
     """
+    if columns:
+        keep = ["id", "id_pedido"] + [c for c in columns if c not in ("id", "id_pedido")]
+        pedido_item = pedido_item.select(*keep)
     return pedido_item.repartition("id_pedido").distinct()
 
 

@@ -14,6 +14,7 @@ from quitanda.functions.calendar import day_label
 from quitanda.functions.money import line_value, money, percent, round_ratio
 from quitanda.operators.hierarchy import ancestor_closure, bounded_paths
 from quitanda.operators.history import change_runs, split_amount
+from quitanda.operators.materialize import materialize
 from quitanda.operators.ranking import rank_desc
 from quitanda.operators.versions import current_orders, distinct_lines, live, month_start
 from quitanda.plans.marts import target_column
@@ -35,7 +36,7 @@ def finalised_line_sales(t: Tables) -> DataFrame:
     orders = (current_orders(t.pedido).filter(F.col("status") == "FINALIZADO")
               .select(F.col("id").alias("id_pedido"), "data", "id_canal",
                       F.col("id_geografia_entrega").alias("id_geografia")))
-    lines = distinct_lines(t.pedido_item).filter(live())
+    lines = distinct_lines(t.pedido_item.filter(live()), "id_produto", "qtd_produto", "vlr_unitario")
     return lines.join(orders, "id_pedido").select(
         "id_pedido", "data", "id_canal", "id_geografia", "id_produto", "qtd_produto",
         line_value(F.col("qtd_produto"), F.col("vlr_unitario")).alias("valor"))
@@ -102,6 +103,7 @@ def _scores(df: DataFrame, group: list[str]) -> DataFrame:
     """RFM scores: each measure scores 1 + floor(5 * worse / customers),
     where ``worse`` counts customers strictly worse on it (larger recency,
     smaller frequency or value), so ties score alike."""
+    df = materialize(df)
     n = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")) if group else \
         df.agg(F.count(F.lit(1)).alias("_n"))
     scored = df.withColumn("_neg_f", -F.col("frequencia_compras")) \

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quitanda.functions.money import line_value, money, percent, round_ratio
+from quitanda.operators.materialize import materialize
 from quitanda.operators.ranking import rank_desc
 from quitanda.operators.versions import current_orders, distinct_lines, live, month_start
 from quitanda.sources.tables import Tables
@@ -36,9 +37,10 @@ def _orders(t: Tables, *cols: str) -> DataFrame:
 
 
 def _lines(t: Tables, *cols: str, only_live: bool = False) -> DataFrame:
-    lines = distinct_lines(t.pedido_item)
     if only_live:
-        lines = lines.filter(live())
+        lines = distinct_lines(t.pedido_item.filter(live()), *cols)
+    else:
+        lines = distinct_lines(t.pedido_item, *cols)
     return lines.select("id_pedido", *cols)
 
 
@@ -57,7 +59,7 @@ def best_sellers_by_state(t: Tables) -> DataFrame:
     units = (_lines(t, "id_produto", "qtd_produto").join(orders, "id_pedido")
              .groupBy("mes_ano", "sgl_uf_entrega", "id_produto")
              .agg(F.sum("qtd_produto").alias("total_qtd")))
-    named = units.join(_products(t).select("id_produto", "nome_produto"), "id_produto")
+    named = materialize(units.join(_products(t).select("id_produto", "nome_produto"), "id_produto"))
     ranked = rank_desc(named, ["mes_ano", "sgl_uf_entrega"], "total_qtd", "posicao")
     return ranked.select("mes_ano", "sgl_uf_entrega", "id_produto", "nome_produto",
                          F.col("total_qtd").cast("bigint"), "posicao")
@@ -299,7 +301,7 @@ def region_ranking(t: Tables) -> DataFrame:
     Grain is (month, region, state, product), as the source's stored view
     has it; ``preco_medio_unitario`` is the plain mean of unit prices.
     """
-    sales = _finalised_sales(t)
+    sales = materialize(_finalised_sales(t))
     ranked = rank_desc(sales, ["mes_referencia", "regiao"], "qtd_vendida", "ranking")
     return ranked.select(
         F.year("mes_referencia").alias("ano"), F.month("mes_referencia").alias("mes"),
@@ -316,7 +318,7 @@ def top_sellers_by_region(t: Tables, n: int = 10) -> DataFrame:
     within the month, before the regional cut; ties share a rank, so a top
     ten may hold more than ten rows.
     """
-    sales = _finalised_sales(t)
+    sales = materialize(_finalised_sales(t))
     ranked = rank_desc(sales, ["mes_referencia", "regiao"], "qtd_vendida", "ranking")
     ranked = rank_desc(ranked, ["mes_referencia"], "qtd_vendida", "ranking_nacional")
     return ranked.filter(F.col("ranking") <= n).select(
@@ -332,7 +334,7 @@ def top_sellers_by_region(t: Tables, n: int = 10) -> DataFrame:
 def top_sellers_by_region_as_documented(t: Tables, n: int = 10) -> DataFrame:
     """Top ``n`` per month and region at region grain (states merged), with
     the national rank taken on each product's monthly total."""
-    sales = _finalised_sales(t, by_state=False)
+    sales = materialize(_finalised_sales(t, by_state=False))
     ranked = rank_desc(sales, ["mes_referencia", "regiao"], "qtd_vendida", "ranking")
     national = (sales.groupBy("mes_referencia", "id_produto")
                 .agg(F.sum("qtd_vendida").alias("_national_units")))

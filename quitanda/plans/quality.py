@@ -98,7 +98,7 @@ def check_unique_keys(t: Tables) -> DataFrame:
 def order_line_sums(t: Tables) -> DataFrame:
     """Current orders that have at least one line, with the value of their
     live lines (lines with NULL units or price count 0)."""
-    lines = distinct_lines(t.pedido_item)
+    lines = distinct_lines(t.pedido_item, "flg_cancelado", "qtd_produto", "vlr_unitario")
     value = F.coalesce(line_value(F.col("qtd_produto"), F.col("vlr_unitario")), F.lit(0))
     sums = lines.groupBy("id_pedido").agg(
         F.sum(F.when(live(), value).otherwise(F.lit(0))).alias("soma_itens"))
@@ -211,7 +211,8 @@ def reconcile_quantity(best_sellers: DataFrame, t: Tables, tolerance_pct: float
     """Mart units against units on live lines that have an order."""
     a = best_sellers.agg(F.sum("total_qtd").alias("total"))
     order_ids = t.pedido.select(F.col("id").alias("id_pedido")).distinct()
-    b = (distinct_lines(t.pedido_item).filter(live()).join(order_ids, "id_pedido", "left_semi")
+    b = (distinct_lines(t.pedido_item.filter(live()), "qtd_produto")
+         .join(order_ids, "id_pedido", "left_semi")
          .agg(F.sum("qtd_produto").alias("total")))
     return C.relative_gap(a, b, "reconcile_quantity", "best_sellers_by_state.total_qtd",
                           tolerance_pct)

@@ -121,7 +121,7 @@ def approx_regional_analysis(t: Tables) -> DataFrame:
     orders = (current_orders(t.pedido).filter(F.col("sgl_uf_entrega").isNotNull())
               .select(F.col("id").alias("id_pedido"), month_start("data").alias("mes_ano"),
                       "sgl_uf_entrega"))
-    lines = (distinct_lines(t.pedido_item).filter(live()).select("id_pedido", "id_produto")
+    lines = (distinct_lines(t.pedido_item.filter(live()), "id_produto").select("id_pedido", "id_produto")
              .join(orders, "id_pedido")
              .join(_products(t).select("id_produto", "id_marca"), "id_produto", "left"))
     keys = ["mes_ano", "sgl_uf_entrega"]
@@ -147,7 +147,7 @@ def sales_anomalies(t: Tables, window_days: int = 28, threshold: float = 3.0,
     """
     orders = (current_orders(t.pedido).filter(F.col("status") == "FINALIZADO")
               .select(F.col("id").alias("id_pedido"), "data", "sgl_uf_entrega"))
-    lines = (distinct_lines(t.pedido_item).filter(live())
+    lines = (distinct_lines(t.pedido_item.filter(live()), "id_produto", "qtd_produto", "vlr_unitario")
              .select("id_pedido", "id_produto",
                      line_value(F.col("qtd_produto"), F.col("vlr_unitario")).alias("valor")))
     sales = lines.join(orders, "id_pedido")

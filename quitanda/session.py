@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once nothing references them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
