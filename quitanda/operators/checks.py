@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,7 +116,6 @@ def rank_gaps(df: DataFrame, group: list[str], rank: str, check: str, target: st
     c - 1 rows, plus one more when it does not follow the previous distinct
     value by exactly one (except for the group's first value).
     """
-    from pyspark.sql import Window
     hist = df.groupBy(*group, rank).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*group).orderBy(rank)
     prev = F.lag(rank).over(w)
@@ -146,19 +145,30 @@ def relative_gap(a: DataFrame, b: DataFrame, check: str, target: str,
 
 def run_isolated(spark: SparkSession, checks: list[tuple[str, str, Callable[[], DataFrame]]]
                  ) -> DataFrame:
-    """Evaluate checks one by one; a check that fails to build or run becomes
-    an ERROR row for its target instead of stopping the others.
-
-    Each entry is (check name, target, builder). Results are tiny (one row
-    per target), so they are collected and returned as one DataFrame.
+    """Evaluate checks so that one that fails to build or run becomes an
+    ERROR row for its target instead of stopping the others.
+
+    Each entry is (check name, target, builder). The usual case, where
+    every check runs, is evaluated as one union in a single action; only
+    when that fails are the checks run one by one to find the culprit.
+    Results are tiny (one row per target), so they are collected and
+    returned as one DataFrame.
     """
-    rows = []
-    for check, target, build in checks:
-        try:
-            rows.extend(tuple(r) for r in build().select(*RESULT_COLUMNS).collect())
-        except Exception as exc:  # a broken check must not hide the others
-            rows.append((check, target, ERROR, None, f"check failed: {type(exc).__name__}: "
-                         f"{str(exc).splitlines()[0][:300] if str(exc) else ''}"))
+    try:
+        built = [build().select(*RESULT_COLUMNS) for _, _, build in checks]
+        union = built[0]
+        for part in built[1:]:
+            union = union.unionByName(part)
+        rows = [tuple(r) for r in union.collect()]
+    except Exception:  # some check is broken: isolate it below
+        rows = []
+        for check, target, build in checks:
+            try:
+                rows.extend(tuple(r) for r in build().select(*RESULT_COLUMNS).collect())
+            except Exception as exc:  # a broken check must not hide the others
+                first_line = str(exc).splitlines()[0][:300] if str(exc) else ""
+                rows.append((check, target, ERROR, None,
+                             f"check failed: {type(exc).__name__}: {first_line}"))
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 

@@ -9,9 +9,11 @@ repeats input.
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quitanda.functions.money import money
 from quitanda.sources.tables import SCHEMAS
 
+# The per-order state function runs in Python workers; shipping this module
+# by value means workers need only pandas and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _source(spark: SparkSession, landing_dir: str, table: str,
             max_files_per_trigger: int | None) -> DataFrame:
