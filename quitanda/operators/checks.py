@@ -60,12 +60,17 @@ def row_count(df: DataFrame, check: str, target: str, warn_below: int = 10) -> D
 
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
             check: str, target: str) -> DataFrame:
-    """Child rows whose reference equals no parent value; NULL is an orphan."""
+    """Child rows whose reference equals no parent value; NULL is an orphan.
+
+    Child values are counted per distinct value first (partial aggregation
+    on the map side), so a value carried by a large share of the rows
+    crosses the anti join as one row with its count.
+    """
     keys = parent.select(F.col(parent_col).alias("_parent_key")).distinct()
-    missing = child.select(child_col).join(keys, F.col(child_col) == F.col("_parent_key"),
-                                           "left_anti")
-    return count_rule(missing.agg(F.count(F.lit(1)).alias("n")), check, target, "n",
-                      what="orphan rows")
+    values = child.groupBy(child_col).agg(F.count(F.lit(1)).alias("_rows"))
+    missing = values.join(keys, F.col(child_col) == F.col("_parent_key"), "left_anti")
+    return count_rule(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("n")), check, target,
+                      "n", what="orphan rows")
 
 
 def rule_counts(df: DataFrame, table: str, rules: dict[str, Column], check: str,

@@ -271,8 +271,13 @@ def target_attainment(targets: DataFrame, t: Tables) -> DataFrame:
     period, so every join is an equi-join and no target meets a sale it
     cannot match.
     """
-    sales = finalised_line_sales(t).join(
-        t.produto.select(F.col("id").alias("id_produto"), "id_marca", "id_categoria"), "id_produto")
+    # Sum per day, product, channel and city first, so the product lookup
+    # joins aggregated rows, not every line of a best-selling product.
+    sales = (finalised_line_sales(t)
+             .groupBy("data", "id_produto", "id_canal", "id_geografia")
+             .agg(F.sum("valor").alias("valor"))
+             .join(t.produto.select(F.col("id").alias("id_produto"), "id_marca", "id_categoria"),
+                   "id_produto"))
     shaped = targets.withColumn(
         "_shape", F.concat_ws(",", *[F.when(F.col(d).isNotNull(), F.lit(d)) for d in TARGET_DIMENSIONS]))
     shapes = [r["_shape"] for r in shaped.select("_shape").distinct().collect()]

@@ -21,10 +21,11 @@ from __future__ import annotations
 import datetime as dt
 import getpass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quitanda.functions import sqltext as _q
 from quitanda.functions.calendar import day_label
 from quitanda.functions.money import percent
 from quitanda.operators import constraints as R
@@ -168,7 +169,10 @@ def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | Non
     tagged: dict[str, DataFrame] = {}
     metrics, log_rows = [], []
     for name in names:
-        raw = t.get(name)
+        # Count the rows read while the tagged table is computed, instead of
+        # scanning the raw table a second time.
+        seen = Observation(f"read_{name}")
+        raw = t.get(name).observe(seen, F.count(F.lit(1)).alias("rows"))
         table = tag_table(raw, name, tagged, at)
         if name != "categoria":
             table = table.checkpoint(eager=True)
@@ -180,7 +184,7 @@ def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | Non
         quarantine_rows(table, name).write.mode("overwrite").parquet(f"{dst}/quarantine/{name}")
         counts = table.agg(F.count_if(F.size(R.REASONS) == 0).alias("a"),
                            F.count_if(F.size(R.REASONS) > 0).alias("r")).first()
-        read = raw.count()
+        read = seen.get["rows"]
         kept = counts["a"] + counts["r"]
         metrics.append((name, read, counts["a"], counts["r"], read - kept))
         log_rows.append((f"trusted.{name}", at, user, counts["a"]))
@@ -216,3 +220,84 @@ SELECT data, COALESCE(descricao,
        ['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', 'Setembro',
         'Outubro', 'Novembro', 'Dezembro'][month(data)] || ' ' || strftime(data, '%Y')) AS descricao
 FROM calendario"""
+
+
+def _load_outcome_sql() -> str:
+    """DuckDB statement of the load's per-table outcome over the raw tables."""
+    return """
+WITH
+m0 AS (SELECT DISTINCT * FROM marca),
+m AS (SELECT *, nome IS NOT NULL AND length(nome) <= 100
+              AND COUNT(*) OVER (PARTITION BY id) = 1 AS ok FROM m0),
+c0 AS (SELECT DISTINCT * FROM categoria),
+c1 AS (SELECT *, nome IS NOT NULL AND nivel IS NOT NULL AND length(nome) <= 100
+               AND nivel BETWEEN 1 AND 3 AND COUNT(*) OVER (PARTITION BY id_categoria) = 1 AS own
+       FROM c0),
+walk AS (
+  SELECT id_categoria AS start, id_categoria AS node, id_categoria_pai AS parent,
+         [id_categoria] AS seen, FALSE AS missing FROM c1
+  UNION ALL
+  SELECT w.start, p.id_categoria, p.id_categoria_pai, list_append(w.seen, p.id_categoria), FALSE
+  FROM walk w JOIN c1 p ON p.id_categoria = w.parent
+  WHERE NOT list_contains(w.seen, p.id_categoria)),
+dangling AS (SELECT DISTINCT w.start FROM walk w
+             WHERE w.parent IS NOT NULL AND w.parent NOT IN (SELECT id_categoria FROM c1)),
+bad_chain AS (SELECT DISTINCT w.start FROM walk w JOIN c1 ON c1.id_categoria = w.node WHERE NOT c1.own),
+c AS (SELECT c1.*, c1.id_categoria NOT IN (SELECT start FROM dangling)
+               AND c1.id_categoria NOT IN (SELECT start FROM bad_chain) AS ok FROM c1),
+p0 AS (SELECT DISTINCT * FROM produto),
+p AS (SELECT *, nome IS NOT NULL AND id_marca IS NOT NULL AND length(nome) <= 255
+              AND COUNT(*) OVER (PARTITION BY id) = 1
+              AND (id_marca IS NULL OR id_marca IN (SELECT id FROM m WHERE ok))
+              AND (id_categoria IS NULL OR id_categoria IN (SELECT id_categoria FROM c WHERE ok)) AS ok
+      FROM p0),
+k0 AS (SELECT DISTINCT * FROM cliente_pii),
+k AS (SELECT *, COUNT(*) OVER (PARTITION BY cliente_id) = 1 AS ok FROM k0),
+d0 AS (SELECT DISTINCT * FROM calendario),
+d AS (SELECT *, COUNT(*) OVER (PARTITION BY data) = 1 AS ok FROM d0),
+o0 AS (SELECT * FROM (SELECT DISTINCT * FROM pedido)
+       QUALIFY row_number() OVER (PARTITION BY id ORDER BY atualizado_em DESC) = 1),
+o AS (SELECT *, data IS NOT NULL AND coalesce(length(sgl_uf_entrega) <= 2, TRUE)
+              AND (sgl_uf_entrega IS NULL OR regexp_full_match(sgl_uf_entrega, '[A-Z]{2}'))
+              AND COUNT(*) OVER (PARTITION BY id) = 1
+              AND (data IS NULL OR data IN (SELECT data FROM d WHERE ok))
+              AND (cliente_id_hash IS NULL OR cliente_id_hash IN
+                   (SELECT sha256(CAST(cliente_id AS VARCHAR)) FROM k WHERE ok)) AS ok
+      FROM o0),
+i0 AS (SELECT DISTINCT * FROM pedido_item),
+i AS (SELECT *, id_pedido IS NOT NULL AND id_produto IS NOT NULL
+              AND coalesce(length(flg_cancelado) <= 1, TRUE)
+              AND COUNT(*) OVER (PARTITION BY id) = 1
+              AND (id_pedido IS NULL OR id_pedido IN (SELECT id FROM o WHERE ok))
+              AND (id_produto IS NULL OR id_produto IN (SELECT id FROM p WHERE ok)) AS ok
+      FROM i0),
+t0 AS (SELECT DISTINCT * FROM meta),
+t AS (SELECT *, ano IS NOT NULL AND mes IS NOT NULL AND id_marca IS NOT NULL
+              AND COUNT(*) OVER (PARTITION BY ano, mes, id_marca) = 1
+              AND (id_marca IS NULL OR id_marca IN (SELECT id FROM m WHERE ok)) AS ok FROM t0),
+outcome AS (
+  SELECT 'marca' AS tabela, (SELECT COUNT(*) FROM marca) AS lidas, COUNT(*) FILTER (WHERE ok) AS a,
+         COUNT(*) FILTER (WHERE NOT ok) AS r, COUNT(*) AS kept FROM m
+  UNION ALL SELECT 'categoria', (SELECT COUNT(*) FROM categoria), COUNT(*) FILTER (WHERE ok),
+         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM c
+  UNION ALL SELECT 'produto', (SELECT COUNT(*) FROM produto), COUNT(*) FILTER (WHERE ok),
+         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM p
+  UNION ALL SELECT 'cliente_pii', (SELECT COUNT(*) FROM cliente_pii), COUNT(*) FILTER (WHERE ok),
+         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM k
+  UNION ALL SELECT 'calendario', (SELECT COUNT(*) FROM calendario), COUNT(*) FILTER (WHERE ok),
+         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM d
+  UNION ALL SELECT 'pedido', (SELECT COUNT(*) FROM pedido), COUNT(*) FILTER (WHERE ok),
+         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM o
+  UNION ALL SELECT 'pedido_item', (SELECT COUNT(*) FROM pedido_item), COUNT(*) FILTER (WHERE ok),
+         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM i
+  UNION ALL SELECT 'meta', (SELECT COUNT(*) FROM meta), COUNT(*) FILTER (WHERE ok),
+         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM t)"""
+
+
+LOAD_TRUSTED_LAYER_SQL = "WITH RECURSIVE" + _load_outcome_sql().strip()[len("WITH"):] + """
+SELECT tabela, CAST(lidas AS BIGINT) AS lidas, CAST(a AS BIGINT) AS aceitas,
+       CAST(r AS BIGINT) AS rejeitadas, CAST(lidas - kept AS BIGINT) AS descartadas FROM outcome"""
+
+LOAD_METRICS_SQL = "WITH RECURSIVE" + _load_outcome_sql().strip()[len("WITH"):] + f"""
+SELECT tabela, CAST(a AS BIGINT) AS aceitas, CAST(r AS BIGINT) AS rejeitadas,
+       CASE WHEN a + r > 0 THEN {_q.percent('r', 'a + r')} END AS pct_rejeitadas FROM outcome"""

@@ -121,8 +121,11 @@ def approx_regional_analysis(t: Tables) -> DataFrame:
     orders = (current_orders(t.pedido).filter(F.col("sgl_uf_entrega").isNotNull())
               .select(F.col("id").alias("id_pedido"), month_start("data").alias("mes_ano"),
                       "sgl_uf_entrega"))
+    # Distinct products per month and state before the product lookup, so a
+    # best-selling product meets the lookup once per group, not once per line.
     lines = (distinct_lines(t.pedido_item.filter(live()), "id_produto").select("id_pedido", "id_produto")
              .join(orders, "id_pedido")
+             .select("mes_ano", "sgl_uf_entrega", "id_produto").distinct()
              .join(_products(t).select("id_produto", "id_marca"), "id_produto", "left"))
     keys = ["mes_ano", "sgl_uf_entrega"]
     products = approx_distinct(lines, keys, "id_produto", "qtd_produtos_distintos")

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from quitanda import jobs
-from quitanda.plans import analyses, marts, quality
+from quitanda.plans import analyses, dimensions, governance, loading, marts, quality, refresh, reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -53,6 +53,31 @@ CASES = {
     "check_completeness": quality.CHECK_COMPLETENESS_SQL,
     "reconcile_quantity": quality.RECONCILE_QUANTITY_SQL,
     "reconcile_revenue": quality.RECONCILE_REVENUE_SQL,
+    "check_marts_not_empty": quality.CHECK_MARTS_NOT_EMPTY_SQL,
+    "validate_trusted_layer": quality.VALIDATE_TRUSTED_LAYER_SQL,
+    "validate_refined_layer": refresh.VALIDATE_REFINED_LAYER_SQL,
+    "check_marts_exist": refresh.CHECK_MARTS_EXIST_SQL,
+    "rebuild_refined_marts": refresh.REBUILD_REFINED_MARTS_SQL,
+    "refresh_region_ranking": refresh.REFRESH_REGION_RANKING_SQL,
+    "late_arrival_month_refresh": refresh.LATE_ARRIVAL_MONTH_REFRESH_SQL,
+    "upsert_orders": refresh.UPSERT_ORDERS_SQL,
+    "label_calendar_days": loading.LABEL_CALENDAR_DAYS_SQL,
+    "load_trusted_layer": loading.LOAD_TRUSTED_LAYER_SQL,
+    "load_metrics": loading.LOAD_METRICS_SQL,
+    "category_paths": dimensions.CATEGORY_PATHS_SQL,
+    "category_rollup_sales": dimensions.CATEGORY_ROLLUP_SALES_SQL,
+    "build_calendar": dimensions.BUILD_CALENDAR_SQL,
+    "customer_rfm": dimensions.CUSTOMER_RFM_SQL,
+    "customer_segment_history": dimensions.CUSTOMER_SEGMENT_HISTORY_SQL,
+    "sales_fact": dimensions.SALES_FACT_SQL,
+    "status_history": dimensions.STATUS_HISTORY_SQL,
+    "price_history": dimensions.PRICE_HISTORY_SQL,
+    "target_attainment": dimensions.TARGET_ATTAINMENT_SQL,
+    "pseudonymize_customers": governance.PSEUDONYMIZE_CUSTOMERS_SQL,
+    "change_audit": governance.CHANGE_AUDIT_SQL,
+    "holiday_sales_comparison": reports.HOLIDAY_SALES_COMPARISON_SQL,
+    "order_total_discrepancies": reports.ORDER_TOTAL_DISCREPANCIES_SQL,
+    "channel_monthly_sales": reports.CHANNEL_MONTHLY_SALES_SQL,
 }
 
 
