@@ -140,9 +140,10 @@ def quarantine_rows(tagged: DataFrame, name: str) -> DataFrame:
                                      R.REASONS, row_json.alias("linha"))
 
 
-def fill_calendar_labels(calendario: DataFrame, overwrite: bool = False) -> DataFrame:
+def fill_calendar_labels(calendario: DataFrame, overwrite: bool = False,
+                         lang: str = "pt_BR") -> DataFrame:
     """Label every day; keep stored labels unless ``overwrite``."""
-    label = day_label("data")
+    label = day_label("data", lang)
     return calendario.withColumn(
         "descricao", label if overwrite else F.coalesce(F.col("descricao"), label))
 

@@ -266,8 +266,9 @@ def daily_sales_run(spark: SparkSession, raw_dir: str, out_dir: str,
 
     Outputs land under ``out_dir``: ``trusted/``, ``quarantine/``,
     ``log_ingestao/``, ``refined/`` and ``quality/``. Returns one report
-    row per stage: etapa, tentativas, status, segundos, detalhe. A stage
-    whose inputs failed is skipped; validation ERRORs fail their stage.
+    row per stage: etapa, tentativas, status, segundos, detalhe. Status is
+    OK, ERRO (failed twice), PULADA (skipped because the load failed) or
+    REPROVADO (a quality preset ran and found ERROR checks).
     """
     at = at or dt.datetime.now().replace(microsecond=0)
     raw = Tables(spark, raw_dir)
@@ -284,17 +285,21 @@ def daily_sales_run(spark: SparkSession, raw_dir: str, out_dir: str,
         ("refresh_region_ranking",
          lambda: refresh_region_ranking(spark, t, f"{refined}/region_ranking").limit(1).collect()),
         ("validate_trusted_layer",
-         lambda: _require_pass(store_results(quality.validate_trusted(spark, t),
-                                             f"{out_dir}/quality/trusted", at))),
+         lambda: store_results(quality.validate_trusted(spark, t), f"{out_dir}/quality/trusted", at)),
         ("validate_refined_layer",
-         lambda: _require_pass(store_results(_validate_stored(spark, t, refined),
-                                             f"{out_dir}/quality/refined", at))),
+         lambda: store_results(_validate_stored(spark, t, refined), f"{out_dir}/quality/refined", at)),
     ]
     for name, fn in stages:
         if not loaded:
             report.append((name, 0, "PULADA", 0.0, "load failed"))
             continue
-        row, _ = _stage(name, fn)
+        row, value = _stage(name, fn)
+        if row[2] == "OK" and isinstance(value, DataFrame) and "status" in value.columns \
+                and name.startswith("validate") and failed(value):
+            # A failed quality verdict is a result, not a transient error: it
+            # is reported without retrying the stage.
+            errors = value.filter(F.col("status") == C.ERROR).count()
+            row = (name, row[1], "REPROVADO", row[3], f"{errors} checks with ERROR")
         report.append(row)
     schema = T.StructType([
         T.StructField("etapa", T.StringType()), T.StructField("tentativas", T.IntegerType()),
@@ -312,51 +317,3 @@ def _require_ok(outcome: DataFrame) -> DataFrame:
     if bad:
         raise RuntimeError(f"marts failed: {[r['mart'] for r in bad]}")
     return outcome
-
-
-def _require_pass(results: DataFrame) -> DataFrame:
-    if failed(results):
-        raise RuntimeError("quality checks reported ERROR")
-    return results
-
-
-# Reference SQL (DuckDB, over the raw tables) stating what each job returns.
-from quitanda.functions import sqltext as _q
-from quitanda.plans.marts import REGION_RANKING_SQL, SALES_KPIS_SQL
-
-UPSERT_ORDERS_SQL = f"""WITH {_q.CURRENT_ORDERS},
-g AS (SELECT id, MIN(criado_em) AS c, MAX(atualizado_em) AS a FROM pedido GROUP BY id)
-SELECT o.id, o.data, o.status, o.sgl_uf_entrega, o.vlr_total, o.cliente_id_hash,
-       o.id_geografia_entrega, o.id_canal, o.id_campanha, o.vlr_desconto, o.vlr_frete,
-       g.c AS criado_em, g.a AS atualizado_em
-FROM o JOIN g ON g.id = o.id"""
-
-REFRESH_REGION_RANKING_SQL = REGION_RANKING_SQL
-
-LATE_ARRIVAL_MONTH_REFRESH_SQL = f"""WITH k AS ({SALES_KPIS_SQL}),
-t AS (SELECT DISTINCT {_q.month('data')} AS mes_ano FROM pedido
-      WHERE criado_em >= TIMESTAMP '2024-12-01 00:00:00' OR atualizado_em >= TIMESTAMP '2024-12-01 00:00:00')
-SELECT k.* FROM k WHERE k.mes_ano IN (SELECT mes_ano FROM t)"""
-
-REBUILD_REFINED_MARTS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS mart, CAST(COUNT(*) AS BIGINT) AS linhas, 'OK' AS status FROM ({sql})"
-    for name, sql in [("best_sellers_by_state", marts.BEST_SELLERS_BY_STATE_SQL),
-                      ("brand_performance", marts.BRAND_PERFORMANCE_SQL),
-                      ("sales_kpis", marts.SALES_KPIS_SQL),
-                      ("cancellation_analysis", marts.CANCELLATION_ANALYSIS_SQL),
-                      ("category_variation", marts.CATEGORY_VARIATION_SQL),
-                      ("regional_analysis", marts.REGIONAL_ANALYSIS_SQL)])
-
-VALIDATE_REFINED_LAYER_SQL = quality._preset_sql([
-    None, quality.CHECK_MARTS_NOT_EMPTY_SQL, quality.CHECK_RANK_START_SQL,
-    quality.CHECK_RANK_GAPS_SQL, quality.CHECK_ATTAINMENT_SQL, quality.CHECK_NON_NEGATIVE_SQL,
-    quality.RECONCILE_QUANTITY_SQL, quality.RECONCILE_REVENUE_SQL, quality.CHECK_DATE_RANGE_SQL,
-    quality.CHECK_COMPLETENESS_SQL, quality.CHECK_BRAND_COVERAGE_SQL], "refined")
-
-CHECK_MARTS_EXIST_SQL = " UNION ALL ".join(
-    f"SELECT 'check_marts_exist' AS \"check\", '{name}' AS target, 'SUCCESS' AS status, "
-    f"CAST(1 AS DECIMAL(20,2)) AS observed, 'stored' AS detail"
-    for name in ("best_sellers_by_state", "brand_performance"))
-
-VALIDATE_REFINED_LAYER_SQL = VALIDATE_REFINED_LAYER_SQL.replace(
-    "SELECT * FROM (None)", f"SELECT * FROM ({CHECK_MARTS_EXIST_SQL})")

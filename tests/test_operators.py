@@ -52,3 +52,29 @@ def test_latest_version_keeps_greatest_version_per_key(spark):
     rows = [(1, 1, "a"), (1, 3, "c"), (1, 2, "b"), (2, 5, "x"), (2, 5, "x")]
     df = spark.createDataFrame(rows, "id long, atualizado_em long, v string")
     assert sorted(latest_version(df, "id").collect()) == [(1, 3, "c"), (2, 5, "x")]
+
+
+def test_assign_keys_gives_dense_ids_above_the_maximum(spark):
+    from quitanda.operators.keys import assign_keys
+    rows = [(5, "a"), (None, "b"), (2, "c"), (None, "d"), (None, "e")]
+    df = spark.createDataFrame(rows, "id long, v string").repartition(3)
+    existing = spark.createDataFrame([(9, "z")], "id long, v string")
+    out = assign_keys(df, "id", existing, ["v"]).collect()
+    ids = sorted(r.id for r in out)
+    assert ids == [2, 5, 10, 11, 12]
+    assert sorted(r.v for r in out) == ["a", "b", "c", "d", "e"]
+
+
+def test_append_table_reports_rows_written(spark, tmp_path):
+    from quitanda.operators.keys import append_table
+    path = str(tmp_path / "t")
+    assert append_table(spark.range(7), path) == 7
+    assert append_table(spark.range(3), path) == 3
+    assert spark.read.parquet(path).count() == 10
+
+
+def test_english_day_labels(spark):
+    import datetime as dt
+    from quitanda.functions.calendar import day_label
+    df = spark.createDataFrame([(dt.date(2024, 1, 1),)], "d date")
+    assert df.select(day_label("d", "en_US")).first()[0] == "Monday, 01 January 2024"
