@@ -49,14 +49,26 @@ def _products(t: Tables) -> DataFrame:
                             "id_marca", "categoria")
 
 
-def best_sellers_by_state(t: Tables) -> DataFrame:
+AS_CODED, AS_DOCUMENTED = "as_coded", "as_documented"
+
+
+def _check_mode(mode: str) -> bool:
+    """True for the documented semantics, False for the source SQL's."""
+    if mode not in (AS_CODED, AS_DOCUMENTED):
+        raise ValueError(f"mode must be {AS_CODED!r} or {AS_DOCUMENTED!r}, not {mode!r}")
+    return mode == AS_DOCUMENTED
+
+
+def best_sellers_by_state(t: Tables, mode: str = AS_CODED) -> DataFrame:
     """Units per product ranked within month and delivery state.
 
-    All lines of all orders count (no status or flag filter), a NULL state
-    is its own group, and a product whose units are all NULL ranks first.
+    As coded, all lines of all orders count (no status or flag filter); as
+    documented, only live lines. A NULL state is its own group, and a
+    product whose units are all NULL ranks first.
     """
+    documented = _check_mode(mode)
     orders = _orders(t, month_start("data").alias("mes_ano"), "sgl_uf_entrega")
-    units = (_lines(t, "id_produto", "qtd_produto").join(orders, "id_pedido")
+    units = (_lines(t, "id_produto", "qtd_produto", only_live=documented).join(orders, "id_pedido")
              .groupBy("mes_ano", "sgl_uf_entrega", "id_produto")
              .agg(F.sum("qtd_produto").alias("total_qtd")))
     named = materialize(units.join(_products(t).select("id_produto", "nome_produto"), "id_produto"))
@@ -79,28 +91,39 @@ def _monthly_targets(meta: DataFrame) -> DataFrame:
                     F.when(F.col("_rows") == 1, F.col("vlr_meta")).alias("vlr_meta")))
 
 
-def brand_performance(t: Tables) -> DataFrame:
+def brand_performance(t: Tables, mode: str = AS_CODED) -> DataFrame:
     """Monthly sales per brand against the brand's target.
 
-    As in the source, each line carries its whole order's total, so an
-    order counts once per line. Year and month come from the calendar, so
-    an order dated outside it drops out. A missing target shows as 0 and
-    its attainment as NULL.
+    As coded, each line carries its whole order's total, so an order counts
+    once per line, and a missing target shows as 0. As documented, an order
+    counts once per brand it sold (an order of two brands counts for both)
+    and a missing target stays NULL. Year and month come from the calendar,
+    so an order dated outside it drops out. Attainment is NULL for a
+    missing or zero target.
     """
+    documented = _check_mode(mode)
     orders = _orders(t, "data", "vlr_total")
-    by_day_product = (_lines(t, "id_produto").join(orders, "id_pedido")
-                      .groupBy("data", "id_produto")
-                      .agg(F.sum("vlr_total").alias("vendido")))
+    brand_of = _products(t).select("id_produto", "id_marca")
+    if documented:
+        per_order = (_lines(t, "id_produto").join(brand_of, "id_produto")
+                     .select("id_pedido", "id_marca").distinct()
+                     .join(orders, "id_pedido")
+                     .groupBy("data", "id_marca").agg(F.sum("vlr_total").alias("vendido")))
+        by_day_brand = per_order
+    else:
+        by_day_product = (_lines(t, "id_produto").join(orders, "id_pedido")
+                          .groupBy("data", "id_produto")
+                          .agg(F.sum("vlr_total").alias("vendido")))
+        by_day_brand = by_day_product.join(brand_of, "id_produto").drop("id_produto")
     cal = t.calendario.select("data", "ano", "mes")
     brands = t.marca.select(F.col("id").alias("id_marca"), F.col("nome").alias("nome_marca"))
-    sold = (by_day_product.join(cal, "data")
-            .join(_products(t).select("id_produto", "id_marca"), "id_produto")
+    sold = (by_day_brand.join(cal, "data")
             .join(brands, "id_marca")
             .groupBy("ano", "mes", "id_marca", "nome_marca")
             .agg(F.sum("vendido").alias("vlr_total_vendido")))
     targets = _monthly_targets(t.meta)
     out = sold.join(targets, ["ano", "mes", "id_marca"], "left")
-    target = F.coalesce(F.col("vlr_meta"), F.lit(0))
+    target = F.col("vlr_meta") if documented else F.coalesce(F.col("vlr_meta"), F.lit(0))
     return out.select(
         "ano", "mes", F.col("id_marca").alias("id"), "nome_marca",
         money(F.col("vlr_total_vendido")).alias("vlr_total_vendido"),
@@ -176,13 +199,15 @@ def _kpi_columns(t: Tables, monthly: DataFrame) -> DataFrame:
         F.col("qtd_itens_vendidos").cast("bigint"))
 
 
-def cancellation_analysis(t: Tables) -> DataFrame:
+def cancellation_analysis(t: Tables, mode: str = AS_CODED) -> DataFrame:
     """Cancelled orders and lines by month, delivery state and brand name.
 
-    A line counts when its order is CANCELADO or its own flag is 'S'; its
-    order's full total is counted once per such line, as in the source.
-    Brands are grouped by name, so brands sharing a name merge.
+    A line counts when its order is CANCELADO or its own flag is 'S'. As
+    coded, its order's full total is counted once per such line; as
+    documented, once per order in each group (the ticket then averages over
+    orders). Brands are grouped by name, so brands sharing a name merge.
     """
+    documented = _check_mode(mode)
     orders = _orders(t, month_start("data").alias("mes_ano"), "sgl_uf_entrega", "status",
                      "vlr_total")
     kept = (_lines(t, "id", "id_produto", "flg_cancelado").join(orders, "id_pedido")
@@ -195,6 +220,13 @@ def cancellation_analysis(t: Tables) -> DataFrame:
     with_brand = (per_order_product
                   .join(_products(t).select("id_produto", "id_marca"), "id_produto")
                   .join(brands, "id_marca"))
+    if documented:
+        # One row per (group, order): the order's total once, its lines summed.
+        with_brand = (with_brand.groupBy("mes_ano", "sgl_uf_entrega", "marca", "id_pedido")
+                      .agg(F.sum("_lines").alias("_lines"),
+                           F.max(F.when(F.col("_priced") > 0, F.col("_value") / F.col("_lines")))
+                           .alias("_value"))
+                      .withColumn("_priced", F.when(F.col("_value").isNotNull(), 1).otherwise(0)))
     grouped = with_brand.groupBy("mes_ano", "sgl_uf_entrega", "marca").agg(
         F.countDistinct("id_pedido").alias("qtd_pedidos_cancelados"),
         F.sum("_value").alias("_value"),
@@ -208,9 +240,11 @@ def cancellation_analysis(t: Tables) -> DataFrame:
         round_ratio(F.col("_value"), F.col("_priced")).alias("ticket_medio_cancelado"))
 
 
-def category_variation(t: Tables) -> DataFrame:
-    """Units and value per category and month, with change on the category's
-    previous month *with sales* (as the source computes it)."""
+def category_variation(t: Tables, mode: str = AS_CODED) -> DataFrame:
+    """Units and value per category and month, with the change on the
+    category's previous month: as coded, the previous month *with sales*;
+    as documented, the previous calendar month (NULL when it had none)."""
+    documented = _check_mode(mode)
     orders = _orders(t, month_start("data").alias("mes_ano"))
     by_product = (_lines(t, "id_produto", "qtd_produto", "vlr_unitario", only_live=True)
                   .join(orders, "id_pedido")
@@ -225,6 +259,10 @@ def category_variation(t: Tables) -> DataFrame:
     w = Window.partitionBy("categoria").orderBy("mes_ano")
     prev_q = F.lag("total_qtd").over(w)
     prev_v = F.lag("total_valor").over(w)
+    if documented:
+        follows = F.lag("mes_ano").over(w) == F.add_months(F.col("mes_ano"), -1)
+        prev_q = F.when(follows, prev_q)
+        prev_v = F.when(follows, prev_v)
     with_prev = monthly.select("*", prev_q.alias("_pq"), prev_v.alias("_pv"))
     return with_prev.select(
         "mes_ano", "categoria", F.col("total_qtd").cast("bigint"),
@@ -235,14 +273,17 @@ def category_variation(t: Tables) -> DataFrame:
         .alias("pct_variacao_valor"))
 
 
-def regional_analysis(t: Tables) -> DataFrame:
+def regional_analysis(t: Tables, mode: str = AS_CODED) -> DataFrame:
     """Monthly sales, ticket, units and product and brand variety per state.
 
-    Orders with a state left-join their live lines (so an order total counts
-    once per live line, as in the source), then left-join products.
+    Orders with a state left-join their live lines, then products. As
+    coded, an order total counts once per live line; as documented, once.
     """
+    documented = _check_mode(mode)
     rolled = _order_line_rollup(t, month_start("data").alias("mes_ano"), "sgl_uf_entrega",
                                 "vlr_total").filter(F.col("sgl_uf_entrega").isNotNull())
+    if documented:
+        rolled = rolled.withColumn("joined_rows", F.lit(1).cast("bigint"))
     sums = rolled.groupBy("mes_ano", "sgl_uf_entrega").agg(
         F.count(F.lit(1)).alias("qtd_pedidos"),
         F.sum(F.col("vlr_total") * F.col("joined_rows")).alias("receita"),

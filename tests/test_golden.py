@@ -98,3 +98,31 @@ def test_analyses_on_golden(spark):
     m2 = marts.brand_performance(t)
     assert [r.id for r in analyses.brands_below_target(m2).collect()] == [1]
     assert analyses.brands_on_target(m2, 2024, 1).count() == 0
+
+
+def test_documented_modes_on_golden(spark):
+    t = golden_tables(spark)
+    m1 = marts.best_sellers_by_state(t, "as_documented")
+    jan_sp = {r.nome_produto: r.posicao for r in
+              m1.filter((F.col("mes_ano") == JAN) & (F.col("sgl_uf_entrega") == "SP")).collect()}
+    assert jan_sp == {"Shoe": 1, "Ball": 1}
+    m2 = marts.brand_performance(t, "as_documented")
+    alfa = _one(m2, ano=2024, mes=1, id=1)
+    assert (alfa.vlr_total_vendido, alfa.vlr_meta, alfa.perc_atingimento_meta) == \
+        (D("350.00"), D("1000.00"), D("35.00"))
+    march = _one(m2, ano=2024, mes=3, id=1)
+    assert (march.vlr_total_vendido, march.vlr_meta, march.perc_atingimento_meta) == \
+        (D("420.00"), None, None)
+    m4 = marts.cancellation_analysis(t, "as_documented")
+    assert _one(m4, mes_ano=JAN, sgl_uf_entrega="SP", marca="Alfa").vlr_total_cancelado == D("250.00")
+    m5 = _one(marts.category_variation(t, "as_documented"), mes_ano=MAR, categoria="Footwear")
+    assert (m5.pct_variacao_qtd, m5.pct_variacao_valor) == (None, None)
+    m6 = _one(marts.regional_analysis(t, "as_documented"), mes_ano=JAN, sgl_uf_entrega="SP")
+    assert (m6.receita_total, m6.ticket_medio, m6.qtd_itens, m6.qtd_marcas_distintas) == \
+        (D("250.00"), D("250.00"), 4, 2)
+
+
+def test_unknown_mode_is_refused(spark):
+    import pytest
+    with pytest.raises(ValueError):
+        marts.best_sellers_by_state(golden_tables(spark), "other")
