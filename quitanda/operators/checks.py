@@ -131,19 +131,37 @@ def rank_gaps(df: DataFrame, group: list[str], rank: str, check: str, target: st
     return count_rule(agg, check, target, "n", severity=WARNING, what="rank steps")
 
 
+def rank_mismatches(df: DataFrame, group: list[str], rank: str, check: str,
+                    target: str) -> DataFrame:
+    """Rows whose stored rank differs from the rank recomputed from it
+    (1 + rows of the group with a smaller stored rank); valid ties pass.
+    Read off the per-group histogram of rank values, like :func:`rank_gaps`."""
+    hist = df.groupBy(*group, rank).agg(F.count(F.lit(1)).alias("_c"))
+    w = (Window.partitionBy(*group).orderBy(rank)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    expected = F.coalesce(F.sum("_c").over(w), F.lit(0)) + 1
+    bad = hist.select(F.when(F.col(rank) != expected, F.col("_c")).otherwise(0).alias("_bad"))
+    agg = bad.agg(F.coalesce(F.sum("_bad"), F.lit(0)).alias("n"))
+    return count_rule(agg, check, target, "n", severity=WARNING, what="rows off their rank")
+
+
 def relative_gap(a: DataFrame, b: DataFrame, check: str, target: str,
-                 tolerance_pct: float = 1.0) -> DataFrame:
+                 tolerance_pct: float = 1.0, warn_when_missing: bool = False) -> DataFrame:
     """Compare two one-row totals ``a.total`` and ``b.total``.
 
-    No row when either is NULL or 0; else observed is round(100 * |A - B| / B)
-    and status WARNING above ``tolerance_pct``.
+    Observed is round(100 * |A - B| / B), WARNING above ``tolerance_pct``.
+    When either total is NULL or 0 there is no row, or, with
+    ``warn_when_missing``, a WARNING row with no observed value.
     """
     from quitanda.functions.money import percent
     both = a.select(F.col("total").alias("_a")).crossJoin(b.select(F.col("total").alias("_b")))
-    both = both.filter(F.col("_a").isNotNull() & F.col("_b").isNotNull()
-                       & (F.col("_a") != 0) & (F.col("_b") != 0))
-    observed = percent(F.abs(F.col("_a") - F.col("_b")), F.col("_b"))
-    status = F.when(observed > F.lit(tolerance_pct), F.lit(WARNING)).otherwise(F.lit(SUCCESS))
+    usable = (F.col("_a").isNotNull() & F.col("_b").isNotNull()
+              & (F.col("_a") != 0) & (F.col("_b") != 0))
+    if not warn_when_missing:
+        both = both.filter(usable)
+    observed = F.when(usable, percent(F.abs(F.col("_a") - F.col("_b")), F.col("_b")))
+    status = F.when(~usable | (observed > F.lit(tolerance_pct)), F.lit(WARNING)) \
+        .otherwise(F.lit(SUCCESS))
     detail = F.format_string("%s against %s", F.col("_a").cast("string"), F.col("_b").cast("string"))
     return as_result(both, check, target, observed, status, detail)
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quitanda.operators.materialize import materialize
+
 
 def bounded_paths(nodes: DataFrame, key: str, parent: str, name: str, max_depth: int = 3,
                   sep: str = " > ") -> DataFrame:
@@ -58,7 +60,7 @@ def ancestor_closure(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     keys = nodes.select(F.col(key).alias("_k")).distinct()
     links = links.join(keys, F.col("_parent") == F.col("_k"), "left_semi")
     pairs = nodes.select(F.col(key).alias("descendente"), F.col(key).alias("ancestral")).distinct()
-    pairs = pairs.checkpoint(eager=True)
+    pairs = materialize(pairs)
     frontier = pairs
     while True:
         step = (frontier.join(links, F.col("ancestral") == F.col("_child"))

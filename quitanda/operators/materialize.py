@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quitanda.session import shared_folder
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and read it from there."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -186,7 +186,13 @@ def check_rank_start(best_sellers: DataFrame) -> DataFrame:
                               "best_sellers_by_state.posicao")
 
 
-def check_rank_gaps(best_sellers: DataFrame) -> DataFrame:
+def check_rank_gaps(best_sellers: DataFrame, mode: str = "as_coded") -> DataFrame:
+    """As coded, every step that is not previous rank + 1 counts, so valid
+    ties do too; as documented, only rows whose rank differs from the rank
+    recomputed from the stored ranks count."""
+    if mode == "as_documented":
+        return C.rank_mismatches(best_sellers, RANK_GROUP, "posicao", "check_rank_gaps",
+                                 "best_sellers_by_state.posicao")
     return C.rank_gaps(best_sellers, RANK_GROUP, "posicao", "check_rank_gaps",
                        "best_sellers_by_state.posicao")
 
@@ -207,23 +213,27 @@ def check_non_negative(performance: DataFrame) -> DataFrame:
     return C.count_rule(agg, "check_non_negative", "brand_performance", "n")
 
 
-def reconcile_quantity(best_sellers: DataFrame, t: Tables, tolerance_pct: float = 1.0) -> DataFrame:
-    """Mart units against units on live lines that have an order."""
+def reconcile_quantity(best_sellers: DataFrame, t: Tables, tolerance_pct: float = 1.0,
+                       mode: str = "as_coded") -> DataFrame:
+    """Mart units against units on live lines that have an order. As
+    documented, a NULL or zero total is itself a WARNING."""
     a = best_sellers.agg(F.sum("total_qtd").alias("total"))
     order_ids = t.pedido.select(F.col("id").alias("id_pedido")).distinct()
     b = (distinct_lines(t.pedido_item.filter(live()), "qtd_produto")
          .join(order_ids, "id_pedido", "left_semi")
          .agg(F.sum("qtd_produto").alias("total")))
     return C.relative_gap(a, b, "reconcile_quantity", "best_sellers_by_state.total_qtd",
-                          tolerance_pct)
+                          tolerance_pct, warn_when_missing=mode == "as_documented")
 
 
-def reconcile_revenue(performance: DataFrame, t: Tables, tolerance_pct: float = 1.0) -> DataFrame:
-    """Brand performance's summed sales against the sum of order totals."""
+def reconcile_revenue(performance: DataFrame, t: Tables, tolerance_pct: float = 1.0,
+                      mode: str = "as_coded") -> DataFrame:
+    """Brand performance's summed sales against the sum of order totals. As
+    documented, a NULL or zero total is itself a WARNING."""
     a = performance.agg(F.sum("vlr_total_vendido").alias("total"))
     b = current_orders(t.pedido).agg(F.sum("vlr_total").alias("total"))
     return C.relative_gap(a, b, "reconcile_revenue", "brand_performance.vlr_total_vendido",
-                          tolerance_pct)
+                          tolerance_pct, warn_when_missing=mode == "as_documented")
 
 
 def check_date_range(best_sellers: DataFrame, as_of: str | dt.date = "2025-01-10") -> DataFrame:

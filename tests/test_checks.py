@@ -101,3 +101,15 @@ def test_isolated_runner_turns_failures_into_errors(spark):
     assert [(r.check, r.status) for r in report] == [("c1", "ERROR"), ("c2", "SUCCESS"),
                                                      ("quality_report", "ERROR")]
     assert report[-1].observed == D(1)
+
+
+def test_documented_check_modes(spark):
+    t = golden_tables(spark)
+    m1 = marts.best_sellers_by_state(t)
+    assert _status(quality.check_rank_gaps(m1, "as_documented")) == [("SUCCESS", D(0))]
+    broken = m1.withColumn("posicao", F.when(F.col("nome_produto") == "Sock", 4)
+                           .otherwise(F.col("posicao")))
+    assert _status(quality.check_rank_gaps(broken, "as_documented")) == [("WARNING", D(1))]
+    empty = m1.limit(0)
+    assert quality.reconcile_quantity(empty, t).count() == 0
+    assert [r.status for r in quality.reconcile_quantity(empty, t, mode="as_documented").collect()] == ["WARNING"]
