@@ -88,3 +88,19 @@ u AS (""" + " UNION ALL ".join(
     f"SELECT id, '{c}' AS coluna, CAST(a.{c} AS VARCHAR) AS valor_antes, "
     f"CAST(b.{c} AS VARCHAR) AS valor_depois FROM v WHERE a.{c} IS DISTINCT FROM b.{c}"
     for c in AUDITED_ORDER_COLUMNS) + ") SELECT * FROM u"
+
+
+def _dictionary_sql() -> str:
+    from quitanda.sources.tables import SCHEMAS
+    parts = []
+    for table, schema in SCHEMAS.items():
+        hidden = set(PERSONAL_COLUMNS.get(table, ()))
+        for f in schema.fields:
+            example = "CAST(MIN(NULL) AS VARCHAR)" if f.name in hidden else f"CAST(MIN({f.name}) AS VARCHAR)"
+            parts.append(f"SELECT '{table}' AS tabela, '{f.name}' AS coluna, "
+                         f"'{f.dataType.simpleString()}' AS tipo, CAST(NULL AS VARCHAR) AS descricao, "
+                         f"{example} AS exemplo FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+DATA_DICTIONARY_SQL = _dictionary_sql()
