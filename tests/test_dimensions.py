@@ -117,3 +117,17 @@ def test_quantiles_rank_within_one_percent(spark, small_dir):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert any(abs(k - target) <= 0.01 * n + 1e-9 for k in ranks) or \
                 (target == 0 and ranks and ranks[0] == 1), (r.sgl_uf_entrega, q, v)
+
+
+def test_approx_regional_analysis_matches_exact_within_bounds(spark, data_root):
+    from quitanda.plans import marts
+    t = Tables(spark, f"{data_root}/sf0.01")
+    approx = {(r.mes_ano, r.sgl_uf_entrega): r for r in reports.approx_regional_analysis(t).collect()}
+    exact = {(r.mes_ano, r.sgl_uf_entrega): r for r in marts.regional_analysis(t).collect()}
+    assert approx.keys() == exact.keys()
+    for key, e in exact.items():
+        a = approx[key]
+        assert (a.receita_total, a.qtd_itens) == (e.receita_total, e.qtd_itens)
+        for col in ("qtd_pedidos", "qtd_produtos_distintos", "qtd_marcas_distintas"):
+            want, got = getattr(e, col), getattr(a, col)
+            assert got == want if want < 100 else abs(got - want) <= 0.05 * want, (key, col)
