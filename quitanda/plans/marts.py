@@ -30,13 +30,36 @@ from quitanda.operators.versions import current_orders, distinct_lines, live, mo
 from quitanda.sources.tables import Tables
 
 
-def _orders(t: Tables, *cols: str) -> DataFrame:
+# Names of the shared inputs :func:`prepare` adds to a table bundle.
+PREPARED_ORDERS, PREPARED_LINES = "pedido_atual", "pedido_linhas"
+ORDER_COLUMNS_USED = ["data", "status", "sgl_uf_entrega", "vlr_total", "id_geografia_entrega"]
+
+
+def prepare(t: Tables) -> Tables:
+    """Materialise the inputs every mart shares, once: the current orders
+    and the distinct order lines joined to their order.
+
+    Marts built from the returned bundle read these instead of collapsing
+    order versions, de-duplicating lines and joining them again, so a
+    rebuild of all marts shuffles the line table once instead of once per
+    mart. Lines without an order are left out; every mart drops them anyway.
+    """
+    orders = materialize(current_orders(t.pedido).select("id", *ORDER_COLUMNS_USED))
+    lines = distinct_lines(t.pedido_item).join(
+        orders.withColumnRenamed("id", "id_pedido"), "id_pedido")
+    return t.replace(**{PREPARED_ORDERS: orders, PREPARED_LINES: materialize(lines)})
+
+
+def _orders(t: Tables, *cols) -> DataFrame:
     """Current orders renamed for joining lines: ``id`` becomes ``id_pedido``."""
-    o = current_orders(t.pedido)
+    o = t.get(PREPARED_ORDERS) if t.has(PREPARED_ORDERS) else current_orders(t.pedido)
     return o.select(F.col("id").alias("id_pedido"), *cols)
 
 
 def _lines(t: Tables, *cols: str, only_live: bool = False) -> DataFrame:
+    if t.has(PREPARED_LINES):
+        lines = t.get(PREPARED_LINES)
+        return (lines.filter(live()) if only_live else lines).select("id_pedido", *cols)
     if only_live:
         lines = distinct_lines(t.pedido_item.filter(live()), *cols)
     else:
@@ -44,6 +67,24 @@ def _lines(t: Tables, *cols: str, only_live: bool = False) -> DataFrame:
     return lines.select("id_pedido", *cols)
 
 
+def _order_lines(t: Tables, line_cols: list[str], order_cols: list, only_live: bool = False,
+                 orders_filter=None) -> DataFrame:
+    """Distinct lines with columns of their current order (inner join); read
+    straight from the prepared table when there is one."""
+    if t.has(PREPARED_LINES):
+        rows = t.get(PREPARED_LINES)
+        if only_live:
+            rows = rows.filter(live())
+        if orders_filter is not None:
+            rows = rows.filter(orders_filter)
+        return rows.select("id_pedido", *line_cols, *order_cols)
+    orders = t.get(PREPARED_ORDERS) if t.has(PREPARED_ORDERS) else current_orders(t.pedido)
+    if orders_filter is not None:
+        orders = orders.filter(orders_filter)
+    orders = orders.select(F.col("id").alias("id_pedido"), *order_cols)
+    return _lines(t, *line_cols, only_live=only_live).join(orders, "id_pedido")
+
+
 def _products(t: Tables) -> DataFrame:
     return t.produto.select(F.col("id").alias("id_produto"), F.col("nome").alias("nome_produto"),
                             "id_marca", "categoria")
@@ -67,8 +108,9 @@ def best_sellers_by_state(t: Tables, mode: str = AS_CODED) -> DataFrame:
     product whose units are all NULL ranks first.
     """
     documented = _check_mode(mode)
-    orders = _orders(t, month_start("data").alias("mes_ano"), "sgl_uf_entrega")
-    units = (_lines(t, "id_produto", "qtd_produto", only_live=documented).join(orders, "id_pedido")
+    units = (_order_lines(t, ["id_produto", "qtd_produto"],
+                          [month_start("data").alias("mes_ano"), "sgl_uf_entrega"],
+                          only_live=documented)
              .groupBy("mes_ano", "sgl_uf_entrega", "id_produto")
              .agg(F.sum("qtd_produto").alias("total_qtd")))
     named = materialize(units.join(_products(t).select("id_produto", "nome_produto"), "id_produto"))
@@ -102,16 +144,15 @@ def brand_performance(t: Tables, mode: str = AS_CODED) -> DataFrame:
     missing or zero target.
     """
     documented = _check_mode(mode)
-    orders = _orders(t, "data", "vlr_total")
     brand_of = _products(t).select("id_produto", "id_marca")
     if documented:
-        per_order = (_lines(t, "id_produto").join(brand_of, "id_produto")
-                     .select("id_pedido", "id_marca").distinct()
-                     .join(orders, "id_pedido")
+        per_order = (_order_lines(t, ["id_produto"], ["data", "vlr_total"])
+                     .join(brand_of, "id_produto")
+                     .select("id_pedido", "id_marca", "data", "vlr_total").distinct()
                      .groupBy("data", "id_marca").agg(F.sum("vlr_total").alias("vendido")))
         by_day_brand = per_order
     else:
-        by_day_product = (_lines(t, "id_produto").join(orders, "id_pedido")
+        by_day_product = (_order_lines(t, ["id_produto"], ["data", "vlr_total"])
                           .groupBy("data", "id_produto")
                           .agg(F.sum("vlr_total").alias("vendido")))
         by_day_brand = by_day_product.join(brand_of, "id_produto").drop("id_produto")
@@ -149,8 +190,7 @@ def _order_line_rollup(t: Tables, *order_cols: str) -> DataFrame:
 
 def _distinct_live_products(t: Tables, keys: list, order_cols: list[str]) -> DataFrame:
     """Distinct (keys, id_produto) over live lines of current orders."""
-    orders = _orders(t, *order_cols)
-    return (_lines(t, "id_produto", only_live=True).join(orders, "id_pedido")
+    return (_order_lines(t, ["id_produto"], list(order_cols), only_live=True)
             .select(*keys, "id_produto").distinct())
 
 
@@ -208,9 +248,9 @@ def cancellation_analysis(t: Tables, mode: str = AS_CODED) -> DataFrame:
     orders). Brands are grouped by name, so brands sharing a name merge.
     """
     documented = _check_mode(mode)
-    orders = _orders(t, month_start("data").alias("mes_ano"), "sgl_uf_entrega", "status",
-                     "vlr_total")
-    kept = (_lines(t, "id", "id_produto", "flg_cancelado").join(orders, "id_pedido")
+    kept = (_order_lines(t, ["id", "id_produto", "flg_cancelado"],
+                         [month_start("data").alias("mes_ano"), "sgl_uf_entrega", "status",
+                          "vlr_total"])
             .filter((F.col("status") == "CANCELADO") | (F.col("flg_cancelado") == "S")))
     per_order_product = (kept.groupBy("mes_ano", "sgl_uf_entrega", "id_pedido", "id_produto")
                          .agg(F.count(F.lit(1)).alias("_lines"),
@@ -245,9 +285,8 @@ def category_variation(t: Tables, mode: str = AS_CODED) -> DataFrame:
     category's previous month: as coded, the previous month *with sales*;
     as documented, the previous calendar month (NULL when it had none)."""
     documented = _check_mode(mode)
-    orders = _orders(t, month_start("data").alias("mes_ano"))
-    by_product = (_lines(t, "id_produto", "qtd_produto", "vlr_unitario", only_live=True)
-                  .join(orders, "id_pedido")
+    by_product = (_order_lines(t, ["id_produto", "qtd_produto", "vlr_unitario"],
+                               [month_start("data").alias("mes_ano")], only_live=True)
                   .groupBy("mes_ano", "id_produto")
                   .agg(F.sum("qtd_produto").alias("qtd"),
                        F.sum(line_value(F.col("qtd_produto"), F.col("vlr_unitario"))).alias("valor")))
@@ -315,14 +354,14 @@ def _finalised_sales(t: Tables, by_state: bool = True) -> DataFrame:
     product) when ``by_state`` is false. A missing or NULL region is
     'Outros'. Lines are summed before the product and brand lookups.
     """
-    orders = (_orders(t, month_start("data").alias("mes_referencia"), "sgl_uf_entrega",
-                      "id_geografia_entrega", "status")
-              .filter(F.col("status") == "FINALIZADO").drop("status"))
     geo = t.geografia.select(F.col("id_geografia").alias("id_geografia_entrega"), "regiao")
-    lines = _lines(t, "id_produto", "qtd_produto", "vlr_unitario", only_live=True)
+    lines = _order_lines(t, ["id_produto", "qtd_produto", "vlr_unitario"],
+                         [month_start("data").alias("mes_referencia"), "sgl_uf_entrega",
+                          "id_geografia_entrega"],
+                         only_live=True, orders_filter=F.col("status") == "FINALIZADO")
     keys = ["mes_referencia", "regiao", "sgl_uf_entrega", "id_produto"] if by_state \
         else ["mes_referencia", "regiao", "id_produto"]
-    sums = (lines.join(orders, "id_pedido")
+    sums = (lines
             .join(geo, "id_geografia_entrega", "left")
             .withColumn("regiao", F.coalesce(F.col("regiao"), F.lit("Outros")))
             .groupBy(*keys)

@@ -35,8 +35,17 @@ def rebuild_refined_marts(spark: SparkSession, t: Tables, refined_dir: str,
                           builders: dict | None = None) -> DataFrame:
     """Rebuild each mart in full under ``refined_dir/<mart>``, replacing any
     earlier copy. A mart that fails is reported as 'ERRO' and the others
-    still run. Returns (mart, linhas, status)."""
+    still run. Returns (mart, linhas, status).
+
+    The inputs all marts share (current orders, lines joined to them) are
+    materialised once first, so the line table is shuffled once per
+    rebuild rather than once per mart.
+    """
     builders = builders or marts.REFINED_MARTS
+    try:
+        t = marts.prepare(t)
+    except Exception:  # the marts can still build from the raw tables
+        pass
     rows = []
     for name, build in builders.items():
         path = f"{refined_dir.rstrip('/')}/{name}"

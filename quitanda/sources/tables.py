@@ -98,7 +98,20 @@ class Tables:
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def has(self, name: str) -> bool:
+        """True when ``name`` was supplied as a frame (not read from the folder)."""
+        return name in self._frames
+
     def replace(self, **frames: DataFrame) -> "Tables":
+        """A bundle with some frames replaced; frames derived from a replaced
+        table (see ``DERIVED``) are dropped so they cannot go stale."""
         merged = dict(self._frames)
+        for derived, sources in DERIVED.items():
+            if sources & frames.keys():
+                merged.pop(derived, None)
         merged.update(frames)
         return Tables(self._spark, self._folder, **merged)
+
+
+# Frames a bundle may carry that are computed from its raw tables.
+DERIVED = {"pedido_atual": {"pedido"}, "pedido_linhas": {"pedido", "pedido_item"}}

@@ -74,3 +74,19 @@ def test_month_filter_prunes_stored_partitions(spark, small_dir):
     plan = refresh.read_ranking(spark, path).filter(
         F.col("mes_referencia") == dt.date(2023, 11, 1))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(mes_referencia" in plan
+
+
+def test_prepared_inputs_give_the_same_marts(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    prepared = marts.prepare(t)
+    builders = dict(marts.REFINED_MARTS)
+    builders["region_ranking"] = marts.region_ranking
+    builders["top_sellers_by_region"] = marts.top_sellers_by_region
+    for name, build in builders.items():
+        assert_same_rows(build(prepared).collect(), build(t).collect(), name)
+    for name in ("brand_performance", "cancellation_analysis", "regional_analysis"):
+        build = builders[name]
+        assert_same_rows(build(prepared, "as_documented").collect(),
+                         build(t, "as_documented").collect(), f"{name} documented")
+    replaced = prepared.replace(pedido=t.pedido.limit(0))
+    assert not replaced.has(marts.PREPARED_LINES) and not replaced.has(marts.PREPARED_ORDERS)
