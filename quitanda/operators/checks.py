@@ -12,6 +12,7 @@ results ever reach the driver.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -73,22 +74,43 @@ def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str
                       "n", what="orphan rows")
 
 
+@dataclass(frozen=True)
+class RowRule:
+    """A row-level rule: rows where ``breaks`` is true are counted for
+    (``check``, ``<table>.<suffix>``); a NULL predicate passes."""
+    check: str
+    suffix: str
+    breaks: Column
+    severity: str = ERROR
+    what: str = "rows"
+
+
+def evaluate_row_rules(df: DataFrame, table: str, rules: list[RowRule]) -> DataFrame:
+    """Count every rule's breaking rows in one aggregate over ``df`` and
+    return one result row per rule (the rules may belong to several checks)."""
+    agg = df.agg(*[F.count_if(F.coalesce(r.breaks, F.lit(False))).alias(f"_r{i}")
+                   for i, r in enumerate(rules)])
+    rows = F.array(*[F.struct(F.lit(r.check).alias("check"),
+                              F.lit(f"{table}.{r.suffix}" if r.suffix else table).alias("target"),
+                              F.col(f"_r{i}").alias("n"), F.lit(r.severity).alias("sev"),
+                              F.lit(r.what).alias("what"))
+                     for i, r in enumerate(rules)])
+    n = F.col("n")
+    return agg.select(F.inline(rows)).select(
+        "check", "target", F.when(n > 0, F.col("sev")).otherwise(F.lit(SUCCESS)).alias("status"),
+        n.cast("decimal(20,2)").alias("observed"),
+        F.concat(n.cast("string"), F.lit(" "), F.col("what")).alias("detail"))
+
+
 def rule_counts(df: DataFrame, table: str, rules: dict[str, Column], check: str,
                 severity: str = ERROR, what: str = "rows") -> DataFrame:
-    """Count rows breaking each rule, all in one aggregate over ``df``.
+    """Count rows breaking each rule of one check in one aggregate over ``df``.
 
     ``rules`` maps a target suffix (usually a column) to a predicate that is
     true for a breaking row; a NULL predicate passes.
     """
-    names = list(rules)
-    agg = df.agg(*[F.count_if(F.coalesce(rules[name], F.lit(False))).alias(f"_r{i}")
-                   for i, name in enumerate(names)])
-    pairs = F.array(*[F.struct(F.lit(f"{table}.{name}" if name else table).alias("t"),
-                               F.col(f"_r{i}").alias("n")) for i, name in enumerate(names)])
-    rows = agg.select(F.inline(pairs))
-    n = F.col("n")
-    return as_result(rows, check, F.col("t"), n, _above_zero(n, severity),
-                     F.format_string(f"%d {what}", n))
+    return evaluate_row_rules(df, table, [RowRule(check, suffix, breaks, severity, what)
+                                          for suffix, breaks in rules.items()])
 
 
 def nulls(df: DataFrame, table: str, columns: Iterable[str], check: str) -> DataFrame:

@@ -181,14 +181,15 @@ def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | Non
         good = R.accepted(table)
         if name == "calendario":
             good = fill_calendar_labels(good)
-        good.write.mode("overwrite").parquet(f"{dst}/trusted/{name}")
-        quarantine_rows(table, name).write.mode("overwrite").parquet(f"{dst}/quarantine/{name}")
-        counts = table.agg(F.count_if(F.size(R.REASONS) == 0).alias("a"),
-                           F.count_if(F.size(R.REASONS) > 0).alias("r")).first()
-        read = seen.get["rows"]
-        kept = counts["a"] + counts["r"]
-        metrics.append((name, read, counts["a"], counts["r"], read - kept))
-        log_rows.append((f"trusted.{name}", at, user, counts["a"]))
+        # Count accepted and rejected rows while writing them.
+        n_good, n_bad = Observation(f"accepted_{name}"), Observation(f"rejected_{name}")
+        good.observe(n_good, F.count(F.lit(1)).alias("rows")) \
+            .write.mode("overwrite").parquet(f"{dst}/trusted/{name}")
+        quarantine_rows(table, name).observe(n_bad, F.count(F.lit(1)).alias("rows")) \
+            .write.mode("overwrite").parquet(f"{dst}/quarantine/{name}")
+        read, accepted_n, rejected_n = seen.get["rows"], n_good.get["rows"], n_bad.get["rows"]
+        metrics.append((name, read, accepted_n, rejected_n, read - accepted_n - rejected_n))
+        log_rows.append((f"trusted.{name}", at, user, accepted_n))
     spark.createDataFrame(log_rows, LOG_SCHEMA).write.mode("append").parquet(f"{dst}/log_ingestao")
     schema = "tabela string, lidas bigint, aceitas bigint, rejeitadas bigint, descartadas bigint"
     return spark.createDataFrame(metrics, schema)

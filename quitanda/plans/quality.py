@@ -55,33 +55,58 @@ REQUIRED = {
 }
 
 
+# Exactly two capital letters A-Z; \A and \z anchor the whole text, so a
+# trailing newline does not slip through as it would with ^...$.
+STATE_PATTERN = r"\A[A-Z]{2}\z"
+
+
+def _calendar_mismatch() -> F.Column:
+    d = F.col("data")
+    return ((F.col("ano").isNotNull() & (F.col("ano") != F.year(d)))
+            | (F.col("mes").isNotNull() & (F.col("mes") != F.month(d)))
+            | (F.col("dia").isNotNull() & (F.col("dia") != F.dayofmonth(d))))
+
+
+def row_rules() -> dict[str, list[C.RowRule]]:
+    """Every row-level rule of the trusted preset, grouped by table, so a
+    table's rules are counted in one aggregate over one scan."""
+    state = F.col("sgl_uf_entrega")
+    rules: dict[str, list[C.RowRule]] = {}
+    for table, cols in REQUIRED.items():
+        for c in cols:
+            rules.setdefault(table, []).append(
+                C.RowRule("check_not_null", c, F.col(c).isNull(), C.ERROR, "NULL values"))
+    rules["pedido"] += [
+        C.RowRule("check_ranges", "vlr_total", F.col("vlr_total") < 0),
+        C.RowRule("check_state_pattern", "sgl_uf_entrega", state.isNotNull() & ~state.rlike(STATE_PATTERN))]
+    rules["pedido_item"].append(C.RowRule("check_ranges", "qtd_produto", F.col("qtd_produto") <= 0))
+    rules["calendario"] += [C.RowRule("check_ranges", "mes", ~F.col("mes").between(1, 12)),
+                            C.RowRule("check_calendar", "", _calendar_mismatch())]
+    return rules
+
+
+def _row_rule_check(t: Tables, check: str) -> DataFrame:
+    parts = []
+    for table, rules in row_rules().items():
+        mine = [r for r in rules if r.check == check]
+        if mine:
+            parts.append(C.evaluate_row_rules(t.get(table), table, mine))
+    return _union(parts)
+
+
 def check_not_null(t: Tables) -> DataFrame:
-    """NULLs in required columns, one aggregate per table."""
-    return _union([C.nulls(t.get(table), table, cols, "check_not_null")
-                   for table, cols in REQUIRED.items()])
+    """NULLs in required columns."""
+    return _row_rule_check(t, "check_not_null")
 
 
 def check_ranges(t: Tables) -> DataFrame:
     """Negative order totals, quantities of 0 or less, months outside 1-12."""
-    return _union([
-        C.rule_counts(t.pedido, "pedido", {"vlr_total": F.col("vlr_total") < 0}, "check_ranges"),
-        C.rule_counts(t.pedido_item, "pedido_item", {"qtd_produto": F.col("qtd_produto") <= 0},
-                      "check_ranges"),
-        C.rule_counts(t.calendario, "calendario", {"mes": ~F.col("mes").between(1, 12)},
-                      "check_ranges"),
-    ])
-
-
-# Exactly two capital letters A-Z; \A and \z anchor the whole text, so a
-# trailing newline does not slip through as it would with ^...$.
-STATE_PATTERN = r"\A[A-Z]{2}\z"
+    return _row_rule_check(t, "check_ranges")
 
 
 def check_state_pattern(t: Tables) -> DataFrame:
     """Non-NULL delivery states that are not exactly two capital letters."""
-    col = F.col("sgl_uf_entrega")
-    return C.rule_counts(t.pedido, "pedido", {"sgl_uf_entrega": col.isNotNull() & ~col.rlike(STATE_PATTERN)},
-                         "check_state_pattern")
+    return _row_rule_check(t, "check_state_pattern")
 
 
 UNIQUE_KEYS = {"marca": ["id"], "produto": ["id"], "pedido": ["id"], "pedido_item": ["id"],
@@ -131,11 +156,7 @@ def check_orders_have_items(t: Tables) -> DataFrame:
 
 def check_calendar(t: Tables) -> DataFrame:
     """Calendar rows whose year, month or day disagree with the date."""
-    d = F.col("data")
-    wrong = ((F.col("ano").isNotNull() & (F.col("ano") != F.year(d)))
-             | (F.col("mes").isNotNull() & (F.col("mes") != F.month(d)))
-             | (F.col("dia").isNotNull() & (F.col("dia") != F.dayofmonth(d))))
-    return C.rule_counts(t.calendario, "calendario", {"": wrong}, "check_calendar")
+    return _row_rule_check(t, "check_calendar")
 
 
 TRUSTED_CHECKS = [
@@ -151,10 +172,21 @@ TRUSTED_CHECKS = [
 ]
 
 
+ROW_RULE_CHECKS = {"check_not_null", "check_ranges", "check_state_pattern", "check_calendar"}
+
+
 def validate_trusted(spark: SparkSession, t: Tables) -> DataFrame:
-    """The trusted preset (33 results) plus the summary row."""
-    results = C.run_isolated(spark, [(name, name, (lambda f=f: f(t))) for name, f in TRUSTED_CHECKS])
-    return C.quality_report(results, "trusted")
+    """The trusted preset (33 results) plus the summary row.
+
+    The row-level rules of each table share one aggregate; the key and
+    reference checks run as their own aggregates and anti joins.
+    """
+    checks = [(f"row rules of {table}", table,
+               (lambda table=table, rules=rules: C.evaluate_row_rules(t.get(table), table, rules)))
+              for table, rules in row_rules().items()]
+    checks += [(name, name, (lambda f=f: f(t))) for name, f in TRUSTED_CHECKS
+               if name not in ROW_RULE_CHECKS]
+    return C.quality_report(C.run_isolated(spark, checks), "trusted")
 
 
 def post_load_counts(t: Tables) -> DataFrame:
