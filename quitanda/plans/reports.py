@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quitanda.functions.money import line_value, money, round_ratio
+from quitanda.operators.materialize import materialize
 from quitanda.operators.versions import current_orders, distinct_lines, live, month_start
 from quitanda.plans.quality import order_line_sums
 from quitanda.sources.tables import Tables
@@ -90,8 +91,10 @@ def approx_distinct(rows: DataFrame, keys: list[str], column: str, out: str,
 def approx_distinct_customers_by_month(t: Tables) -> DataFrame:
     """Estimated distinct customers per month and delivery state."""
     orders = (current_orders(t.pedido).filter(F.col("cliente_id_hash").isNotNull())
-              .select(month_start("data").alias("mes_ano"), "sgl_uf_entrega", "cliente_id_hash"))
-    return approx_distinct(orders, ["mes_ano", "sgl_uf_entrega"], "cliente_id_hash",
+              .select(month_start("data").alias("mes_ano"), "sgl_uf_entrega", "cliente_id_hash")
+              .distinct())
+    # Both the sketch and the exact recount of small groups read these rows.
+    return approx_distinct(materialize(orders), ["mes_ano", "sgl_uf_entrega"], "cliente_id_hash",
                            "clientes_aprox")
 
 
@@ -127,6 +130,8 @@ def approx_regional_analysis(t: Tables) -> DataFrame:
              .join(orders, "id_pedido")
              .select("mes_ano", "sgl_uf_entrega", "id_produto").distinct()
              .join(_products(t).select("id_produto", "id_marca"), "id_produto", "left"))
+    # Four branches read these (month, state, product) rows: compute them once.
+    lines = materialize(lines)
     keys = ["mes_ano", "sgl_uf_entrega"]
     products = approx_distinct(lines, keys, "id_produto", "qtd_produtos_distintos")
     brands = approx_distinct(lines, keys, "id_marca", "qtd_marcas_distintas")
