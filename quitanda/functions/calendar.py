@@ -30,3 +30,13 @@ def day_label(date_col: str | Column, lang: str = "pt_BR") -> Column:
     month = F.element_at(F.array(*[F.lit(m) for m in months]), F.month(d))
     return F.format_string("%s, %s %s %s", weekday, F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
                            month, F.lpad(F.year(d).cast("string"), 4, "0"))
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-time-zone literal from a datetime or ISO text.
+
+    Going through text keeps the wall-clock value whatever the session or
+    machine time zone is.
+    """
+    text = value if isinstance(value, str) else value.isoformat(" ")
+    return F.lit(text).cast("timestamp_ntz")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quitanda.functions.calendar import ntz_literal
 from quitanda.operators import checks as C
 from quitanda.operators.versions import month_start
 from quitanda.plans import loading, marts, quality
@@ -115,7 +116,7 @@ def validate_refined(spark: SparkSession, t: Tables, refined_dir: str,
 
 def store_results(results: DataFrame, path: str, at: dt.datetime) -> DataFrame:
     """Append check results with their run time to a results table."""
-    results.withColumn("executado_em", F.lit(at).cast("timestamp_ntz")) \
+    results.withColumn("executado_em", ntz_literal(at)) \
         .write.mode("append").parquet(path)
     return results
 
@@ -192,7 +193,7 @@ KPI_ORDER = ["mes_ano", "qtd_pedidos", "receita_bruta", "ticket_medio", "qtd_can
 def touched_months(pedido: DataFrame, cutoff) -> DataFrame:
     """Months of the order rows that arrived or changed at or after ``cutoff``."""
     cutoff = dt.datetime.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff
-    at = F.lit(cutoff).cast("timestamp_ntz")
+    at = ntz_literal(cutoff)
     return (pedido.filter((F.col("criado_em") >= at) | (F.col("atualizado_em") >= at))
             .select(month_start("data").alias("mes_ano")).distinct())
 

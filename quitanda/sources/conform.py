@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quitanda.functions.calendar import ntz_literal
 from quitanda.sources.tables import SCHEMAS
 
 # Alternative source headers and the trusted column each one means.
@@ -64,7 +65,7 @@ def conform(df: DataFrame, name: str, at: dt.datetime) -> DataFrame:
         elif field.name in DEFAULTS.get(name, {}):
             col = F.lit(DEFAULTS[name][field.name]).cast(field.dataType)
         elif field.name in AUDIT_COLUMNS:
-            col = F.lit(at).cast(field.dataType)
+            col = ntz_literal(at)
         else:
             col = F.lit(None).cast(field.dataType)
         cols.append(col.alias(field.name))

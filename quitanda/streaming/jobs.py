@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from quitanda.functions.calendar import ntz_literal
 from quitanda.functions.money import money
 from quitanda.sources.tables import SCHEMAS
 
@@ -157,7 +158,8 @@ def daily_revenue_deltas(spark: SparkSession, landing_dir: str, deltas_dir: str,
     late = F.col("criado_em") > F.date_add("data", late_after_days).cast("timestamp_ntz")
     orders = (_source(spark, landing_dir, "pedido", max_files_per_trigger)
               .select("id", "data", "sgl_uf_entrega", "vlr_total",
-                      F.unix_micros(F.col("atualizado_em").cast("timestamp")).alias("versao"),
+                      F.timestamp_diff("MICROSECOND", ntz_literal("1970-01-01 00:00:00"),
+                                       F.col("atualizado_em")).alias("versao"),
                       late.alias("atrasado")))
     deltas = orders.groupBy("id").applyInPandasWithState(
         _order_deltas, DELTA_SCHEMA, COUNTED_STATE, "append", GroupStateTimeout.NoTimeout)
