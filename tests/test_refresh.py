@@ -90,3 +90,19 @@ def test_prepared_inputs_give_the_same_marts(spark, odd_dir):
                          build(t, "as_documented").collect(), f"{name} documented")
     replaced = prepared.replace(pedido=t.pedido.limit(0))
     assert not replaced.has(marts.PREPARED_LINES) and not replaced.has(marts.PREPARED_ORDERS)
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    builders = [marts.best_sellers_by_state, marts.sales_kpis, marts.top_sellers_by_region,
+                marts.cancellation_analysis]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = [b(t).collect() for b in builders]
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        many = [b(t).collect() for b in builders]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for build, a, b in zip(builders, few, many):
+        assert_same_rows(a, b, build.__name__)
