@@ -114,10 +114,26 @@ def _cascade_categories(tagged: DataFrame) -> DataFrame:
             return tagged
 
 
+ROW_JSON = "_linha"
+
+
+def row_as_received(df: DataFrame) -> F.Column:
+    """The row as it arrived, as a JSON object of column to value (as text,
+    NULL as null), in the source's column order."""
+    return F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns]),
+                     {"ignoreNullFields": "false"})
+
+
 def tag_table(raw: DataFrame, name: str, parents: dict[str, DataFrame], at: dt.datetime
               ) -> DataFrame:
-    """Collapse, conform and tag one table; ``parents`` are tagged parents."""
-    tagged = own_rules(conform(collapse(raw, name), name, at), name)
+    """Collapse, conform and tag one table; ``parents`` are tagged parents.
+
+    The collapsed row as received is kept as JSON so quarantined rows can
+    be shown exactly as they came in.
+    """
+    collapsed = collapse(raw, name)
+    collapsed = collapsed.withColumn(ROW_JSON, row_as_received(collapsed))
+    tagged = own_rules(conform(collapsed, name, at, keep=(ROW_JSON,)), name)
     if name == "categoria":
         return _cascade_categories(tagged)
     for column, parent, key in REFERENCES.get(name, []):
@@ -133,11 +149,9 @@ def key_text(name: str) -> F.Column:
 
 
 def quarantine_rows(tagged: DataFrame, name: str) -> DataFrame:
-    """Rejected rows as (tabela, chave, motivos, linha JSON)."""
-    cols = [c for c in tagged.columns if c != R.REASONS]
-    row_json = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    """Rejected rows as (tabela, chave, motivos, linha JSON as received)."""
     return R.rejected(tagged).select(F.lit(name).alias("tabela"), key_text(name).alias("chave"),
-                                     R.REASONS, row_json.alias("linha"))
+                                     R.REASONS, F.col(ROW_JSON).alias("linha"))
 
 
 def fill_calendar_labels(calendario: DataFrame, overwrite: bool = False,
@@ -178,7 +192,7 @@ def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | Non
         if name != "categoria":
             table = table.checkpoint(eager=True)
         tagged[name] = table
-        good = R.accepted(table)
+        good = R.accepted(table).drop(ROW_JSON)
         if name == "calendario":
             good = fill_calendar_labels(good)
         # Count accepted and rejected rows while writing them.
@@ -224,82 +238,119 @@ SELECT data, COALESCE(descricao,
 FROM calendario"""
 
 
-def _load_outcome_sql() -> str:
-    """DuckDB statement of the load's per-table outcome over the raw tables."""
-    return """
-WITH
-m0 AS (SELECT DISTINCT * FROM marca),
-m AS (SELECT *, nome IS NOT NULL AND length(nome) <= 100
-              AND COUNT(*) OVER (PARTITION BY id) = 1 AS ok FROM m0),
-c0 AS (SELECT DISTINCT * FROM categoria),
-c1 AS (SELECT *, nome IS NOT NULL AND nivel IS NOT NULL AND length(nome) <= 100
-               AND nivel BETWEEN 1 AND 3 AND COUNT(*) OVER (PARTITION BY id_categoria) = 1 AS own
-       FROM c0),
+def _why(*rules: tuple[str, str]) -> str:
+    """DuckDB list of the codes whose condition holds."""
+    items = ", ".join(f"CASE WHEN {cond} THEN '{code}' END" for cond, code in rules)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+def _load_rules_sql() -> str:
+    """DuckDB CTEs: every collapsed raw row of each table with ``why``, the
+    list of rules it breaks, following the load's rules and cascade."""
+    def dup(key):
+        return f"COUNT(*) OVER (PARTITION BY {key}) > 1"
+
+    accepted = {
+        "m": "SELECT id FROM m WHERE len(why) = 0",
+        "c": "SELECT id_categoria FROM c WHERE len(why) = 0",
+        "p": "SELECT id FROM p WHERE len(why) = 0",
+        "k": "SELECT sha256(CAST(cliente_id AS VARCHAR)) FROM k WHERE len(why) = 0",
+        "d": "SELECT data FROM d WHERE len(why) = 0",
+        "o": "SELECT id FROM o WHERE len(why) = 0",
+    }
+    return f"""
+m0 AS (SELECT *, {dup('id')} AS dup FROM (SELECT DISTINCT * FROM marca)),
+m AS (SELECT *, {_why(('nome IS NULL', 'not_null:nome'), ('length(nome) > 100', 'length:nome'),
+                      ('dup', 'duplicate_key'))} AS why FROM m0),
+c0 AS (SELECT *, {dup('id_categoria')} AS dup FROM (SELECT DISTINCT * FROM categoria)),
+c1 AS (SELECT *, {_why(('nome IS NULL', 'not_null:nome'), ('nivel IS NULL', 'not_null:nivel'),
+                       ('length(nome) > 100', 'length:nome'),
+                       ('nivel IS NOT NULL AND NOT nivel BETWEEN 1 AND 3', 'range:nivel'),
+                       ('dup', 'duplicate_key'))} AS own FROM c0),
 walk AS (
   SELECT id_categoria AS start, id_categoria AS node, id_categoria_pai AS parent,
-         [id_categoria] AS seen, FALSE AS missing FROM c1
+         [id_categoria] AS seen FROM c1
   UNION ALL
-  SELECT w.start, p.id_categoria, p.id_categoria_pai, list_append(w.seen, p.id_categoria), FALSE
+  SELECT w.start, p.id_categoria, p.id_categoria_pai, list_append(w.seen, p.id_categoria)
   FROM walk w JOIN c1 p ON p.id_categoria = w.parent
   WHERE NOT list_contains(w.seen, p.id_categoria)),
-dangling AS (SELECT DISTINCT w.start FROM walk w
-             WHERE w.parent IS NOT NULL AND w.parent NOT IN (SELECT id_categoria FROM c1)),
-bad_chain AS (SELECT DISTINCT w.start FROM walk w JOIN c1 ON c1.id_categoria = w.node WHERE NOT c1.own),
-c AS (SELECT c1.*, c1.id_categoria NOT IN (SELECT start FROM dangling)
-               AND c1.id_categoria NOT IN (SELECT start FROM bad_chain) AS ok FROM c1),
-p0 AS (SELECT DISTINCT * FROM produto),
-p AS (SELECT *, nome IS NOT NULL AND id_marca IS NOT NULL AND length(nome) <= 255
-              AND COUNT(*) OVER (PARTITION BY id) = 1
-              AND (id_marca IS NULL OR id_marca IN (SELECT id FROM m WHERE ok))
-              AND (id_categoria IS NULL OR id_categoria IN (SELECT id_categoria FROM c WHERE ok)) AS ok
-      FROM p0),
-k0 AS (SELECT DISTINCT * FROM cliente_pii),
-k AS (SELECT *, COUNT(*) OVER (PARTITION BY cliente_id) = 1 AS ok FROM k0),
-d0 AS (SELECT DISTINCT * FROM calendario),
-d AS (SELECT *, COUNT(*) OVER (PARTITION BY data) = 1 AS ok FROM d0),
-o0 AS (SELECT * FROM (SELECT DISTINCT * FROM pedido)
-       QUALIFY row_number() OVER (PARTITION BY id ORDER BY atualizado_em DESC) = 1),
-o AS (SELECT *, data IS NOT NULL AND coalesce(length(sgl_uf_entrega) <= 2, TRUE)
-              AND (sgl_uf_entrega IS NULL OR regexp_full_match(sgl_uf_entrega, '[A-Z]{2}'))
-              AND COUNT(*) OVER (PARTITION BY id) = 1
-              AND (data IS NULL OR data IN (SELECT data FROM d WHERE ok))
-              AND (cliente_id_hash IS NULL OR cliente_id_hash IN
-                   (SELECT sha256(CAST(cliente_id AS VARCHAR)) FROM k WHERE ok)) AS ok
-      FROM o0),
-i0 AS (SELECT DISTINCT * FROM pedido_item),
-i AS (SELECT *, id_pedido IS NOT NULL AND id_produto IS NOT NULL
-              AND coalesce(length(flg_cancelado) <= 1, TRUE)
-              AND COUNT(*) OVER (PARTITION BY id) = 1
-              AND (id_pedido IS NULL OR id_pedido IN (SELECT id FROM o WHERE ok))
-              AND (id_produto IS NULL OR id_produto IN (SELECT id FROM p WHERE ok)) AS ok
-      FROM i0),
-t0 AS (SELECT DISTINCT * FROM meta),
-t AS (SELECT *, ano IS NOT NULL AND mes IS NOT NULL AND id_marca IS NOT NULL
-              AND COUNT(*) OVER (PARTITION BY ano, mes, id_marca) = 1
-              AND (id_marca IS NULL OR id_marca IN (SELECT id FROM m WHERE ok)) AS ok FROM t0),
-outcome AS (
-  SELECT 'marca' AS tabela, (SELECT COUNT(*) FROM marca) AS lidas, COUNT(*) FILTER (WHERE ok) AS a,
-         COUNT(*) FILTER (WHERE NOT ok) AS r, COUNT(*) AS kept FROM m
-  UNION ALL SELECT 'categoria', (SELECT COUNT(*) FROM categoria), COUNT(*) FILTER (WHERE ok),
-         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM c
-  UNION ALL SELECT 'produto', (SELECT COUNT(*) FROM produto), COUNT(*) FILTER (WHERE ok),
-         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM p
-  UNION ALL SELECT 'cliente_pii', (SELECT COUNT(*) FROM cliente_pii), COUNT(*) FILTER (WHERE ok),
-         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM k
-  UNION ALL SELECT 'calendario', (SELECT COUNT(*) FROM calendario), COUNT(*) FILTER (WHERE ok),
-         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM d
-  UNION ALL SELECT 'pedido', (SELECT COUNT(*) FROM pedido), COUNT(*) FILTER (WHERE ok),
-         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM o
-  UNION ALL SELECT 'pedido_item', (SELECT COUNT(*) FROM pedido_item), COUNT(*) FILTER (WHERE ok),
-         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM i
-  UNION ALL SELECT 'meta', (SELECT COUNT(*) FROM meta), COUNT(*) FILTER (WHERE ok),
-         COUNT(*) FILTER (WHERE NOT ok), COUNT(*) FROM t)"""
-
-
-LOAD_TRUSTED_LAYER_SQL = "WITH RECURSIVE" + _load_outcome_sql().strip()[len("WITH"):] + """
+c_bad AS (SELECT DISTINCT w.start FROM walk w
+          WHERE (w.parent IS NOT NULL AND w.parent NOT IN (SELECT id_categoria FROM c1))
+             OR w.node IN (SELECT id_categoria FROM c1 WHERE len(own) > 0)),
+c_ok AS (SELECT id_categoria FROM c1 WHERE id_categoria NOT IN (SELECT start FROM c_bad)),
+c AS (SELECT *, list_concat(own, {_why(('id_categoria_pai IS NOT NULL AND id_categoria_pai NOT IN '
+                                        '(SELECT id_categoria FROM c_ok)', 'foreign_key:categoria'))}) AS why
+      FROM c1),
+p0 AS (SELECT *, {dup('id')} AS dup FROM (SELECT DISTINCT * FROM produto)),
+p AS (SELECT *, {_why(('nome IS NULL', 'not_null:nome'), ('id_marca IS NULL', 'not_null:id_marca'),
+                      ('length(nome) > 255', 'length:nome'), ('dup', 'duplicate_key'),
+                      (f"id_marca IS NOT NULL AND id_marca NOT IN ({accepted['m']})", 'foreign_key:marca'),
+                      (f"id_categoria IS NOT NULL AND id_categoria NOT IN ({accepted['c']})",
+                       'foreign_key:categoria'))} AS why FROM p0),
+k0 AS (SELECT *, {dup('cliente_id')} AS dup FROM (SELECT DISTINCT * FROM cliente_pii)),
+k AS (SELECT *, {_why(('dup', 'duplicate_key'))} AS why FROM k0),
+d0 AS (SELECT *, {dup('data')} AS dup FROM (SELECT DISTINCT * FROM calendario)),
+d AS (SELECT *, {_why(('dup', 'duplicate_key'))} AS why FROM d0),
+o0 AS (SELECT *, {dup('id')} AS dup FROM (SELECT * FROM (SELECT DISTINCT * FROM pedido)
+       QUALIFY row_number() OVER (PARTITION BY id ORDER BY atualizado_em DESC) = 1)),
+o AS (SELECT *, {_why(('data IS NULL', 'not_null:data'),
+                      ('length(sgl_uf_entrega) > 2', 'length:sgl_uf_entrega'),
+                      ("sgl_uf_entrega IS NOT NULL AND NOT regexp_full_match(sgl_uf_entrega, '[A-Z]{2}')",
+                       'pattern:sgl_uf_entrega'),
+                      ('dup', 'duplicate_key'),
+                      (f"data IS NOT NULL AND data NOT IN ({accepted['d']})", 'foreign_key:calendario'),
+                      (f"cliente_id_hash IS NOT NULL AND cliente_id_hash NOT IN ({accepted['k']})",
+                       'foreign_key:cliente_pii'))} AS why FROM o0),
+i0 AS (SELECT *, {dup('id')} AS dup FROM (SELECT DISTINCT * FROM pedido_item)),
+i AS (SELECT *, {_why(('id_pedido IS NULL', 'not_null:id_pedido'),
+                      ('id_produto IS NULL', 'not_null:id_produto'),
+                      ('length(flg_cancelado) > 1', 'length:flg_cancelado'), ('dup', 'duplicate_key'),
+                      (f"id_pedido IS NOT NULL AND id_pedido NOT IN ({accepted['o']})", 'foreign_key:pedido'),
+                      (f"id_produto IS NOT NULL AND id_produto NOT IN ({accepted['p']})",
+                       'foreign_key:produto'))} AS why FROM i0),
+t0 AS (SELECT *, {dup('ano, mes, id_marca')} AS dup FROM (SELECT DISTINCT * FROM meta)),
+t AS (SELECT *, {_why(('ano IS NULL', 'not_null:ano'), ('mes IS NULL', 'not_null:mes'),
+                      ('id_marca IS NULL', 'not_null:id_marca'), ('dup', 'duplicate_key'),
+                      (f"id_marca IS NOT NULL AND id_marca NOT IN ({accepted['m']})", 'foreign_key:marca'))}
+      AS why FROM t0)"""
+
+
+# Table name to the CTE that holds its tagged rows.
+_CTE = {"marca": "m", "categoria": "c", "produto": "p", "cliente_pii": "k", "calendario": "d",
+        "pedido": "o", "pedido_item": "i", "meta": "t"}
+
+
+def _load_outcome_sql() -> str:
+    """DuckDB statement of the load's per-table outcome over the raw tables."""
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS tabela, (SELECT COUNT(*) FROM {name}) AS lidas, "
+        f"COUNT(*) FILTER (WHERE len(why) = 0) AS a, COUNT(*) FILTER (WHERE len(why) > 0) AS r, "
+        f"COUNT(*) AS kept FROM {cte}" for name, cte in _CTE.items())
+    return f"WITH RECURSIVE {_load_rules_sql()},\noutcome AS ({counts})"
+
+
+def _quarantine_sql() -> str:
+    """DuckDB statement of every quarantined row with its reasons."""
+    from quitanda.sources.tables import SCHEMAS
+    parts = []
+    for name, cte in _CTE.items():
+        cols = [f.name for f in SCHEMAS[name].fields]
+        row = "to_json(struct_pack(" + ", ".join(f"{c} := CAST({c} AS VARCHAR)" for c in cols) + "))"
+        keys = KEYS[name]
+        key = (f"CAST({keys[0]} AS VARCHAR)" if len(keys) == 1 else
+               " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys))
+        parts.append(f"SELECT '{name}' AS tabela, {key} AS chave, list_sort(list_distinct(why)) AS motivos, "
+                     f"CAST({row} AS VARCHAR) AS linha FROM {cte} WHERE len(why) > 0")
+    return f"WITH RECURSIVE {_load_rules_sql()}\n" + " UNION ALL ".join(parts)
+
+
+QUARANTINE_INVALID_ROWS_SQL = _quarantine_sql()
+
+
+LOAD_TRUSTED_LAYER_SQL = _load_outcome_sql() + """
 SELECT tabela, CAST(lidas AS BIGINT) AS lidas, CAST(a AS BIGINT) AS aceitas,
        CAST(r AS BIGINT) AS rejeitadas, CAST(lidas - kept AS BIGINT) AS descartadas FROM outcome"""
 
-LOAD_METRICS_SQL = "WITH RECURSIVE" + _load_outcome_sql().strip()[len("WITH"):] + f"""
+LOAD_METRICS_SQL = _load_outcome_sql() + f"""
 SELECT tabela, CAST(a AS BIGINT) AS aceitas, CAST(r AS BIGINT) AS rejeitadas,
        CASE WHEN a + r > 0 THEN {_q.percent('r', 'a + r')} END AS pct_rejeitadas FROM outcome"""

@@ -46,13 +46,13 @@ def normalize_columns(df: DataFrame, name: str) -> DataFrame:
     return df.withColumnsRenamed(renames) if renames else df
 
 
-def conform(df: DataFrame, name: str, at: dt.datetime) -> DataFrame:
+def conform(df: DataFrame, name: str, at: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select the trusted columns in order, cast to their declared types.
 
     A column absent from the source is filled with its default (or the
     load time for audit columns, else NULL). Values that do not parse as
     their type become NULL rather than failing the load, so the NOT NULL
-    rules can quarantine them.
+    rules can quarantine them. Columns named in ``keep`` pass through.
     """
     df = normalize_columns(df, name)
     present = set(df.columns)
@@ -69,7 +69,7 @@ def conform(df: DataFrame, name: str, at: dt.datetime) -> DataFrame:
         else:
             col = F.lit(None).cast(field.dataType)
         cols.append(col.alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def read_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
