@@ -99,6 +99,9 @@ def _finalised_customer_orders(pedido: DataFrame) -> DataFrame:
             .select("id", "data", "cliente_id_hash", "vlr_total"))
 
 
+SCORE_BUCKETS = 32
+
+
 def _scores(df: DataFrame, group: list[str]) -> DataFrame:
     """RFM scores: each measure scores 1 + floor(5 * worse / customers),
     where ``worse`` counts customers strictly worse on it (larger recency,
@@ -108,9 +111,11 @@ def _scores(df: DataFrame, group: list[str]) -> DataFrame:
         df.agg(F.count(F.lit(1)).alias("_n"))
     scored = df.withColumn("_neg_f", -F.col("frequencia_compras")) \
         .withColumn("_neg_v", -F.col("valor_total"))
-    scored = rank_desc(scored, group, "recencia_dias", "_r_rank")
-    scored = rank_desc(scored, group, "_neg_f", "_f_rank")
-    scored = rank_desc(scored, group, "_neg_v", "_v_rank")
+    # A customer histogram has about one value per customer, so each rank is
+    # spread over ordered buckets instead of one task per snapshot.
+    scored = rank_desc(scored, group, "recencia_dias", "_r_rank", buckets=SCORE_BUCKETS)
+    scored = rank_desc(scored, group, "_neg_f", "_f_rank", buckets=SCORE_BUCKETS)
+    scored = rank_desc(scored, group, "_neg_v", "_v_rank", buckets=SCORE_BUCKETS)
     scored = scored.join(n, group) if group else scored.crossJoin(n)
 
     def score(rank_col: str) -> F.Column:

@@ -78,3 +78,15 @@ def test_english_day_labels(spark):
     from quitanda.functions.calendar import day_label
     df = spark.createDataFrame([(dt.date(2024, 1, 1),)], "d date")
     assert df.select(day_label("d", "en_US")).first()[0] == "Monday, 01 January 2024"
+
+
+def test_bucketed_rank_equals_window_rank(spark):
+    rnd = random.Random(23)
+    rows = [(rnd.choice(["a", None]), rnd.choice([None] + list(range(40))) if rnd.random() > 0.05 else None)
+            for _ in range(800)]
+    df = spark.createDataFrame(rows, "g string, v int").withColumn("rid", F.monotonically_increasing_id())
+    for group in (["g"], []):
+        ours = rank_desc(df, group, "v", "r", buckets=7).select("rid", "r")
+        w = Window.partitionBy(*group).orderBy(F.col("v").desc_nulls_first())
+        theirs = df.select("rid", F.rank().over(w).alias("r"))
+        assert sorted(ours.collect()) == sorted(theirs.collect()), group
