@@ -64,17 +64,22 @@ def flag_missing_parent(df: DataFrame, column: str | Column, parent_keys: DataFr
                         parent_table: str, tag: str | None = None) -> DataFrame:
     """Tag rows whose non-NULL reference matches no accepted parent key.
 
-    ``parent_keys`` has one column of distinct accepted keys. The lookup is
-    a left join on the key, planned by Spark as a broadcast when the
-    measured key set is small, else a shuffle join.
+    ``parent_keys`` has one column of distinct accepted keys. The child's
+    distinct reference values are checked against the parents first (a
+    partial aggregation, so a value carried by many rows travels once), and
+    only the values found missing are joined back to the rows. That set is
+    usually tiny, so Spark broadcasts it after measuring it and the child
+    rows are not shuffled for the check.
     """
     ref = F.col(column) if isinstance(column, str) else column
-    flag = tag or f"_has_{parent_table}"
-    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("_parent_key"),
-                              F.lit(True).alias(flag)).distinct()
-    joined = df.join(keys, ref == F.col("_parent_key"), "left").drop("_parent_key")
-    return with_reasons(joined, [(ref.isNotNull() & F.col(flag).isNull(),
-                                  f"foreign_key:{parent_table}")]).drop(flag)
+    flag = tag or f"_missing_{parent_table}"
+    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("_parent_key"))
+    values = df.select(ref.alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
+    missing = (values.join(keys, F.col("_ref") == F.col("_parent_key"), "left_anti")
+               .select(F.col("_ref").alias("_missing_key"), F.lit(True).alias(flag)))
+    joined = df.join(missing, ref == F.col("_missing_key"), "left").drop("_missing_key")
+    return with_reasons(joined, [(F.col(flag).isNotNull(), f"foreign_key:{parent_table}")]) \
+        .drop(flag)
 
 
 def sorted_reasons(df: DataFrame) -> DataFrame:

@@ -67,8 +67,13 @@ REFERENCES = {
 
 
 def collapse(df: DataFrame, name: str) -> DataFrame:
-    """Exact repeats count once; orders keep each id's latest version."""
-    out = df.distinct()
+    """Exact repeats count once; orders keep each id's latest version.
+
+    Rows are first hash-partitioned on the table's key, so removing repeats,
+    keeping the latest version and counting key duplicates all run on that
+    one partitioning instead of shuffling the table for each.
+    """
+    out = df.repartition(*KEYS[name]).distinct()
     if name == "pedido":
         out = latest_version(out, "id")
     return out
