@@ -61,25 +61,31 @@ def flag_duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 def flag_missing_parent(df: DataFrame, column: str | Column, parent_keys: DataFrame,
-                        parent_table: str, tag: str | None = None) -> DataFrame:
+                        parent_table: str, via_distinct: bool = False) -> DataFrame:
     """Tag rows whose non-NULL reference matches no accepted parent key.
 
-    ``parent_keys`` has one column of distinct accepted keys. The child's
-    distinct reference values are checked against the parents first (a
-    partial aggregation, so a value carried by many rows travels once), and
-    only the values found missing are joined back to the rows. That set is
-    usually tiny, so Spark broadcasts it after measuring it and the child
-    rows are not shuffled for the check.
+    ``parent_keys`` has one column of distinct accepted keys. By default the
+    rows are looked up directly (a left join; Spark broadcasts the keys when
+    it measures them small). With ``via_distinct``, meant for large child
+    tables, the child's distinct reference values are checked against the
+    parents first (a partial aggregation, so a value carried by many rows
+    travels once) and only the values found missing are joined back; that
+    set is usually tiny, so the child rows are not shuffled for the check.
     """
     ref = F.col(column) if isinstance(column, str) else column
-    flag = tag or f"_missing_{parent_table}"
+    flag = f"_missing_{parent_table}"
     keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("_parent_key"))
-    values = df.select(ref.alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-    missing = (values.join(keys, F.col("_ref") == F.col("_parent_key"), "left_anti")
-               .select(F.col("_ref").alias("_missing_key"), F.lit(True).alias(flag)))
-    joined = df.join(missing, ref == F.col("_missing_key"), "left").drop("_missing_key")
-    return with_reasons(joined, [(F.col(flag).isNotNull(), f"foreign_key:{parent_table}")]) \
-        .drop(flag)
+    if via_distinct:
+        values = df.select(ref.alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
+        missing = (values.join(keys, F.col("_ref") == F.col("_parent_key"), "left_anti")
+                   .select(F.col("_ref").alias("_missing_key"), F.lit(True).alias(flag)))
+        joined = df.join(missing, ref == F.col("_missing_key"), "left").drop("_missing_key")
+        broken = F.col(flag).isNotNull()
+    else:
+        found = keys.distinct().withColumn(flag, F.lit(True))
+        joined = df.join(found, ref == F.col("_parent_key"), "left").drop("_parent_key")
+        broken = ref.isNotNull() & F.col(flag).isNull()
+    return with_reasons(joined, [(broken, f"foreign_key:{parent_table}")]).drop(flag)
 
 
 def sorted_reasons(df: DataFrame) -> DataFrame:

@@ -66,14 +66,18 @@ REFERENCES = {
 }
 
 
+# The tables that grow with sales volume; the rest are bounded dimensions.
+FACT_TABLES = {"pedido", "pedido_item"}
+
+
 def collapse(df: DataFrame, name: str) -> DataFrame:
     """Exact repeats count once; orders keep each id's latest version.
 
-    Rows are first hash-partitioned on the table's key, so removing repeats,
-    keeping the latest version and counting key duplicates all run on that
-    one partitioning instead of shuffling the table for each.
+    Fact tables are first hash-partitioned on their key, so removing
+    repeats, keeping the latest version and counting key duplicates all run
+    on that one partitioning instead of shuffling the table for each.
     """
-    out = df.repartition(*KEYS[name]).distinct()
+    out = (df.repartition(*KEYS[name]) if name in FACT_TABLES else df).distinct()
     if name == "pedido":
         out = latest_version(out, "id")
     return out
@@ -143,7 +147,7 @@ def tag_table(raw: DataFrame, name: str, parents: dict[str, DataFrame], at: dt.d
         return _cascade_categories(tagged)
     for column, parent, key in REFERENCES.get(name, []):
         tagged = R.flag_missing_parent(tagged, column, _accepted_keys(parents[parent], parent, key),
-                                       parent)
+                                       parent, via_distinct=name in FACT_TABLES)
     return R.sorted_reasons(tagged)
 
 
