@@ -137,7 +137,7 @@ def min_rank_not_one(df: DataFrame, group: list[str], rank: str, check: str,
 def rank_gaps(df: DataFrame, group: list[str], rank: str, check: str, target: str) -> DataFrame:
     """Rows (but each group's first) whose rank is not the previous rank + 1.
 
-    Ties count, as in the source (ranks 1, 1, 3 give two). Computed from the
+    Ties count, as in the existing check (ranks 1, 1, 3 give two). Computed from the
     per-group histogram of rank values, which is small, instead of ordering
     every row of a group in one task: a value seen c times contributes
     c - 1 rows, plus one more when it does not follow the previous distinct

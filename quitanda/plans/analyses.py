@@ -78,7 +78,7 @@ def national_best_sellers(ranking: DataFrame, n: int = 10, regions: int = 5) ->
     """Product names in the top n of exactly ``regions`` regions in a month.
 
     Grouped by name as stored, with 'Outros' counted as a region, as the
-    source does.
+    existing report does.
     """
     counted = (ranking.filter(F.col("ranking") <= n)
                .groupBy("mes_referencia", "nome_produto")

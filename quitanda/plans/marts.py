@@ -12,7 +12,7 @@ returns a lazy DataFrame. Shared shape of every plan:
 * ranks use :func:`rank_desc`, which never gathers a whole month or state
   into one task.
 
-Default semantics follow the source system's own SQL ("as coded"); the
+Default semantics reproduce the figures the existing reports show ("as coded"); the
 ``*_as_documented`` variants give the documented business meaning where the
 code and documentation disagree (revenue counted once per order, ranking at
 region grain).
@@ -94,7 +94,7 @@ AS_CODED, AS_DOCUMENTED = "as_coded", "as_documented"
 
 
 def _check_mode(mode: str) -> bool:
-    """True for the documented semantics, False for the source SQL's."""
+    """True for the documented semantics, False for the existing reports' figures."""
     if mode not in (AS_CODED, AS_DOCUMENTED):
         raise ValueError(f"mode must be {AS_CODED!r} or {AS_DOCUMENTED!r}, not {mode!r}")
     return mode == AS_DOCUMENTED
@@ -197,7 +197,7 @@ def _distinct_live_products(t: Tables, keys: list, order_cols: list[str]) -> Dat
 def sales_kpis(t: Tables) -> DataFrame:
     """Monthly orders, revenue, ticket, cancellation rate, assortment and units.
 
-    As in the source, orders left-join their live lines and the order total
+    As the existing report does, orders left-join their live lines and the order total
     is summed over the joined rows, so an order with n live lines counts
     its total n times.
     """
@@ -378,7 +378,7 @@ def _finalised_sales(t: Tables, by_state: bool = True) -> DataFrame:
 def region_ranking(t: Tables) -> DataFrame:
     """The uncut ranking of products by units per month and region.
 
-    Grain is (month, region, state, product), as the source's stored view
+    Grain is (month, region, state, product), as the stored ranking
     has it; ``preco_medio_unitario`` is the plain mean of unit prices.
     """
     sales = materialize(_finalised_sales(t))

@@ -134,7 +134,7 @@ def order_line_sums(t: Tables) -> DataFrame:
 def check_order_totals(t: Tables, tolerance: float = 0.01, cap: int | None = 10) -> DataFrame:
     """Orders whose total is more than ``tolerance`` from their live lines.
 
-    The count is capped at ``cap`` as the source reports it; ``cap=None``
+    The count is capped at ``cap`` as the existing report shows it; ``cap=None``
     reports the full count. A NULL total never mismatches.
     """
     sums = order_line_sums(t)
