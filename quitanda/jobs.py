@@ -323,6 +323,11 @@ def channel_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.channel_monthly_sales(_tables(spark, source_dir))
 
 
+def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finalised orders, revenue, discount, ticket and order share per month and campaign."""
+    return reports.campaign_performance(_tables(spark, source_dir))
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_distinct_customers_by_month(_tables(spark, source_dir))
 

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quitanda.functions.money import line_value, money, round_ratio
+from quitanda.functions.money import line_value, money, percent, round_ratio
 from quitanda.operators.materialize import materialize
 from quitanda.operators.versions import current_orders, distinct_lines, live, month_start
 from quitanda.plans.quality import order_line_sums
@@ -65,6 +65,24 @@ def channel_monthly_sales(t: Tables) -> DataFrame:
                  money(F.coalesce(F.sum("vlr_frete"), zero)).alias("frete")))
 
 
+def campaign_performance(t: Tables) -> DataFrame:
+    """Finalised orders, revenue and discount per month and campaign (NULL
+    for orders without one), with the ticket and the campaign's share of
+    the month's finalised orders. Month totals are a small aggregate joined
+    back, not a window over a whole month."""
+    orders = (current_orders(t.pedido).filter(F.col("status") == "FINALIZADO")
+              .select(month_start("data").alias("mes_ano"), "id_campanha", "vlr_total", "vlr_desconto"))
+    per_campaign = orders.groupBy("mes_ano", "id_campanha").agg(
+        F.count(F.lit(1)).alias("qtd_pedidos"), F.coalesce(F.sum("vlr_total"), F.lit(0)).alias("_r"),
+        F.coalesce(F.sum("vlr_desconto"), F.lit(0)).alias("_d"), F.count("vlr_total").alias("_priced"))
+    months = per_campaign.groupBy("mes_ano").agg(F.sum("qtd_pedidos").alias("_month_orders"))
+    out = per_campaign.join(months, "mes_ano")
+    return out.select("mes_ano", "id_campanha", F.col("qtd_pedidos").cast("bigint"),
+                      money(F.col("_r")).alias("receita"), money(F.col("_d")).alias("desconto"),
+                      round_ratio(F.col("_r"), F.col("_priced")).alias("ticket_medio"),
+                      percent(F.col("qtd_pedidos"), F.col("_month_orders")).alias("pct_pedidos_mes"))
+
+
 # Groups whose sketch estimate is below this are recounted exactly, which
 # makes every small group exact (HyperLogLog is least reliable there).
 EXACT_BELOW = 1000
@@ -214,3 +232,14 @@ SELECT {_q.month('data')} AS mes_ano, id_canal, CAST(COUNT(*) AS BIGINT) AS qtd_
        {_q.money('COALESCE(SUM(vlr_desconto), 0)')} AS desconto,
        {_q.money('COALESCE(SUM(vlr_frete), 0)')} AS frete
 FROM o WHERE status = 'FINALIZADO' GROUP BY 1, 2"""
+
+CAMPAIGN_PERFORMANCE_SQL = f"""WITH {_q.CURRENT_ORDERS},
+c AS (SELECT {_q.month('data')} AS mes_ano, id_campanha, COUNT(*) AS n,
+             COALESCE(SUM(vlr_total), 0) AS r, COALESCE(SUM(vlr_desconto), 0) AS d,
+             COUNT(vlr_total) AS priced
+      FROM o WHERE status = 'FINALIZADO' GROUP BY 1, 2),
+m AS (SELECT mes_ano, SUM(n) AS mn FROM c GROUP BY 1)
+SELECT c.mes_ano, id_campanha, CAST(n AS BIGINT) AS qtd_pedidos, {_q.money('r')} AS receita,
+       {_q.money('d')} AS desconto, {_q.round_ratio('r', 'priced')} AS ticket_medio,
+       {_q.percent('n', 'mn')} AS pct_pedidos_mes
+FROM c JOIN m ON m.mes_ano = c.mes_ano"""

@@ -80,6 +80,7 @@ CASES = {
     "holiday_sales_comparison": reports.HOLIDAY_SALES_COMPARISON_SQL,
     "order_total_discrepancies": reports.ORDER_TOTAL_DISCREPANCIES_SQL,
     "channel_monthly_sales": reports.CHANNEL_MONTHLY_SALES_SQL,
+    "campaign_performance": reports.CAMPAIGN_PERFORMANCE_SQL,
 }
 
 
