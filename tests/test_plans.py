@@ -39,3 +39,11 @@ def test_lines_are_shuffled_once_before_deduplication(spark, small_dir):
     # shuffle keyed on every line column is added for it.
     import re
     assert not re.search(r"Exchange hashpartitioning\([^)]*(qtd_produto|flg_cancelado)", plan)
+
+
+def test_prepared_marts_do_not_rescan_the_lines(spark, small_dir):
+    from quitanda.plans import marts
+    from quitanda.sources.tables import Tables
+    prepared = marts.prepare(Tables(spark, small_dir))
+    plan = _plan(marts.best_sellers_by_state(prepared))
+    assert "pedido_item.parquet" not in plan and "REPARTITION_BY_COL" not in plan
