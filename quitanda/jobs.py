@@ -328,6 +328,11 @@ def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.campaign_performance(_tables(spark, source_dir))
 
 
+def state_share_of_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's share of the month's finalised orders and revenue."""
+    return reports.state_share_of_month(_tables(spark, source_dir))
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_distinct_customers_by_month(_tables(spark, source_dir))
 

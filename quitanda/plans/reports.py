@@ -83,6 +83,23 @@ def campaign_performance(t: Tables) -> DataFrame:
                       percent(F.col("qtd_pedidos"), F.col("_month_orders")).alias("pct_pedidos_mes"))
 
 
+def state_share_of_month(t: Tables) -> DataFrame:
+    """Each delivery state's share of the month's finalised orders and
+    revenue (a NULL state is its own group), to watch regional
+    concentration. Month totals are a small aggregate joined back."""
+    orders = (current_orders(t.pedido).filter(F.col("status") == "FINALIZADO")
+              .select(month_start("data").alias("mes_ano"), "sgl_uf_entrega", "vlr_total"))
+    per_state = orders.groupBy("mes_ano", "sgl_uf_entrega").agg(
+        F.count(F.lit(1)).alias("qtd_pedidos"), F.coalesce(F.sum("vlr_total"), F.lit(0)).alias("_r"))
+    months = per_state.groupBy("mes_ano").agg(F.sum("qtd_pedidos").alias("_mo"),
+                                              F.sum("_r").alias("_mr"))
+    out = per_state.join(months, "mes_ano")
+    return out.select("mes_ano", "sgl_uf_entrega", F.col("qtd_pedidos").cast("bigint"),
+                      money(F.col("_r")).alias("receita"),
+                      percent(F.col("qtd_pedidos"), F.col("_mo")).alias("pct_pedidos"),
+                      F.when(F.col("_mr") != 0, percent(F.col("_r"), F.col("_mr"))).alias("pct_receita"))
+
+
 # Groups whose sketch estimate is below this are recounted exactly, which
 # makes every small group exact (HyperLogLog is least reliable there).
 EXACT_BELOW = 1000
@@ -243,3 +260,13 @@ SELECT c.mes_ano, id_campanha, CAST(n AS BIGINT) AS qtd_pedidos, {_q.money('r')}
        {_q.money('d')} AS desconto, {_q.round_ratio('r', 'priced')} AS ticket_medio,
        {_q.percent('n', 'mn')} AS pct_pedidos_mes
 FROM c JOIN m ON m.mes_ano = c.mes_ano"""
+
+STATE_SHARE_OF_MONTH_SQL = f"""WITH {_q.CURRENT_ORDERS},
+c AS (SELECT {_q.month('data')} AS mes_ano, sgl_uf_entrega, COUNT(*) AS n,
+             COALESCE(SUM(vlr_total), 0) AS r
+      FROM o WHERE status = 'FINALIZADO' GROUP BY 1, 2),
+m AS (SELECT mes_ano, SUM(n) AS mn, SUM(r) AS mr FROM c GROUP BY 1)
+SELECT c.mes_ano, sgl_uf_entrega, CAST(n AS BIGINT) AS qtd_pedidos, {_q.money('r')} AS receita,
+       {_q.percent('n', 'mn')} AS pct_pedidos,
+       CASE WHEN mr <> 0 THEN {_q.percent('r', 'mr')} END AS pct_receita
+FROM c JOIN m ON m.mes_ano = c.mes_ano"""

@@ -81,6 +81,7 @@ CASES = {
     "order_total_discrepancies": reports.ORDER_TOTAL_DISCREPANCIES_SQL,
     "channel_monthly_sales": reports.CHANNEL_MONTHLY_SALES_SQL,
     "campaign_performance": reports.CAMPAIGN_PERFORMANCE_SQL,
+    "state_share_of_month": reports.STATE_SHARE_OF_MONTH_SQL,
 }
 
 
