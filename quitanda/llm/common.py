@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +83,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def worker_memory() -> dict:
+    """A dict that lives as long as the Python worker process, for what its later tasks can use again."""
+    return vars(sys.modules.setdefault("quitanda_worker_memory", ModuleType("quitanda_worker_memory")))
+
+
 def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace links a-b by one link from each linked node to the smallest of its group."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quitanda.llm.common import read_table, slices, tokenizer_path
+from quitanda.llm.common import read_table, slices, tokenizer_path, worker_memory
 
 CAPACITY = 4096
 END_ID = 2
-WINDOWS = 512  # sequences that are balanced together
+WINDOWS = 256  # sequences that are balanced together
 PIECE = 1024  # what is left of a document after its full windows is cut at this length
 SCHEMA = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -35,20 +35,43 @@ class ChunkEncoder:
     are those of its chunks in order. ``remembered`` bounds the chunks held.
     """
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
         self.known: dict[str, bytes] = {"": b""}
+        # A lone zero byte is one token, which no chunk without that byte can contain.
+        self.mark, = self._ids(["\0"])[0].tolist()
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, chunks: list[str]) -> None:
+        odd = [c for c in chunks if "\0" in c]
+        self.known.update(zip(odd, (ids.tobytes() for ids in self._ids(odd)), strict=True))
+        plain = [c for c in chunks if "\0" not in c]
+        groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
+        for group, ids in zip(groups, self._ids([" \0 ".join([*g, ""]) for g in groups]), strict=True):
+            ends, data, start = (np.flatnonzero(ids == self.mark) * 4).tolist(), ids.tobytes(), 0
+            for chunk, end in zip(group, ends, strict=True):
+                self.known[chunk] = data[start:end]
+                start = end + 4
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         parts = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > self.remembered:
             self.known = {"": b""}
-        new = list(set().union(*parts) - self.known.keys())
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        found = [list(map(self.known.get, p)) for p in parts]
+        self._learn(list({c for p, f in zip(parts, found, strict=True) if None in f
+                          for c, ids in zip(p, f, strict=True) if ids is None}))
+        return [b"".join(map(self.known.__getitem__, p) if None in f else f) for p, f in zip(parts, found, strict=True)]
+
+
+def _encoder(path: str) -> ChunkEncoder:
+    memory = worker_memory()
+    if path not in memory:
+        memory[path] = ChunkEncoder(path)
+    return memory[path]
 
 
 def balanced_windows(sizes: list[int], windows: int) -> np.ndarray:
@@ -89,7 +112,7 @@ def fitting_windows(sizes: list[int], capacity: int = CAPACITY) -> np.ndarray:
 
 def _packed(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(path)
+        encoder = _encoder(path)
         end = np.array([END_ID], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 32
         rest: list[tuple] = []
