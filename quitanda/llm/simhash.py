@@ -150,7 +150,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     spark = docs.sparkSession
     pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = (_variants(distinct.select("print")).repartition(pieces, "block", "variant")
+    # Fingerprints are few bytes but have many variants, so they are dealt out before these are made.
+    links = (_variants(distinct.select("print").repartition(pieces, "print")).repartition(pieces, "block", "variant")
              .sortWithinPartitions("block", "variant").mapInArrow(_links, "a long, b long"))
     roots = connected_components(links)
     named = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
