@@ -83,7 +83,7 @@ class SegmentIndex:
                 break
             at, row = self._found(queries[open_], radius)
             query = open_[at]
-            distance = np.bitwise_count(queries[query] ^ self.codes[row]).astype(np.int64)
+            distance = np.bitwise_count((queries[query] ^ self.codes[row]).view(np.uint64)).astype(np.int64)
             query, row, distance = (np.concatenate(x) for x in zip(best, (query, row, distance), strict=True))
             order = np.lexsort((row, self.ids[row], distance, query))
             query, row, distance = query[order], row[order], distance[order]
