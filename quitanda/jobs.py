@@ -23,18 +23,25 @@ def _tables(spark: SparkSession, source_dir: str) -> Tables:
     return Tables(spark, source_dir)
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a result as a new table and return the stored rows."""
+    dst = new_run_folder(spark, name)
+    df.write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)
+
+
 # Marts -------------------------------------------------------------------
 
 def best_sellers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.best_sellers_by_state(_tables(spark, source_dir))
+    return _stored(spark, "best_sellers_by_state", marts.best_sellers_by_state(_tables(spark, source_dir)))
 
 
 def brand_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.brand_performance(_tables(spark, source_dir))
+    return _stored(spark, "brand_performance", marts.brand_performance(_tables(spark, source_dir)))
 
 
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.sales_kpis(_tables(spark, source_dir))
+    return _stored(spark, "sales_kpis", marts.sales_kpis(_tables(spark, source_dir)))
 
 
 def sales_kpis_as_documented(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,15 +49,15 @@ def sales_kpis_as_documented(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cancellation_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.cancellation_analysis(_tables(spark, source_dir))
+    return _stored(spark, "cancellation_analysis", marts.cancellation_analysis(_tables(spark, source_dir)))
 
 
 def category_variation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.category_variation(_tables(spark, source_dir))
+    return _stored(spark, "category_variation", marts.category_variation(_tables(spark, source_dir)))
 
 
 def regional_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.regional_analysis(_tables(spark, source_dir))
+    return _stored(spark, "regional_analysis", marts.regional_analysis(_tables(spark, source_dir)))
 
 
 def top_sellers_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,15 +107,15 @@ def ranking_depth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def state_top(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.state_top(best_sellers_by_state(spark, source_dir), "SP", "2023-11-01", 5)
+    return analyses.state_top(marts.best_sellers_by_state(_tables(spark, source_dir)), "SP", "2023-11-01", 5)
 
 
 def brands_on_target(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.brands_on_target(brand_performance(spark, source_dir), 2023, 11)
+    return analyses.brands_on_target(marts.brand_performance(_tables(spark, source_dir)), 2023, 11)
 
 
 def brands_below_target(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.brands_below_target(brand_performance(spark, source_dir))
+    return analyses.brands_below_target(marts.brand_performance(_tables(spark, source_dir)))
 
 
 def kpi_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,7 +123,7 @@ def kpi_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def yearly_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.yearly_top_products(best_sellers_by_state(spark, source_dir), 2023, 10)
+    return analyses.yearly_top_products(marts.best_sellers_by_state(_tables(spark, source_dir)), 2023, 10)
 
 
 # Quality checks ----------------------------------------------------------
@@ -162,19 +169,19 @@ def check_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_rank_start(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_rank_start(best_sellers_by_state(spark, source_dir))
+    return quality.check_rank_start(marts.best_sellers_by_state(_tables(spark, source_dir)))
 
 
 def check_rank_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_rank_gaps(best_sellers_by_state(spark, source_dir))
+    return quality.check_rank_gaps(marts.best_sellers_by_state(_tables(spark, source_dir)))
 
 
 def check_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_attainment(brand_performance(spark, source_dir))
+    return quality.check_attainment(marts.brand_performance(_tables(spark, source_dir)))
 
 
 def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_non_negative(brand_performance(spark, source_dir))
+    return quality.check_non_negative(marts.brand_performance(_tables(spark, source_dir)))
 
 
 def reconcile_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,11 +195,11 @@ def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_date_range(best_sellers_by_state(spark, source_dir), "2025-01-10")
+    return quality.check_date_range(marts.best_sellers_by_state(_tables(spark, source_dir)), "2025-01-10")
 
 
 def check_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_completeness(best_sellers_by_state(spark, source_dir))
+    return quality.check_completeness(marts.best_sellers_by_state(_tables(spark, source_dir)))
 
 
 def check_brand_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,7 +215,9 @@ def check_marts_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_trusted_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.validate_trusted(spark, _tables(spark, source_dir))
+    """Run the trusted preset and store its results with their run time."""
+    results = quality.validate_trusted(spark, _tables(spark, source_dir))
+    return refresh.store_results(results, new_run_folder(spark, "quality"), dt.datetime.now())
 
 
 # Trusted load ------------------------------------------------------------
@@ -219,6 +228,11 @@ def load_trusted_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return loading.load_trusted(spark, _tables(spark, source_dir), dst)
 
 
+def load_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a folder of CSV extracts into a new trusted layer; one row per expected file."""
+    return loading.load_extracts(spark, _tables(spark, source_dir), new_run_folder(spark, "trusted"))
+
+
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw row the load rejects, with the rules it breaks."""
     dst = new_run_folder(spark, "trusted")
@@ -301,7 +315,8 @@ def pseudonymize_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return governance.data_dictionary({name: t.get(name) for name in SCHEMAS})
+    described = {name: loading.received_table(spark, t, name).schema for name in SCHEMAS}
+    return governance.data_dictionary({name: t.get(name) for name in SCHEMAS}, described=described)
 
 
 def change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,6 +325,18 @@ def change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reports -----------------------------------------------------------------
 
+def brand_cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.brand_cancellation_rate(_tables(spark, source_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.repeat_purchase_rate(_tables(spark, source_dir).pedido)
+
+
+def status_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.status_lead_times(_tables(spark, source_dir).pedido_status_evento)
+
+
 def holiday_sales_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.holiday_sales_comparison(spark, _tables(spark, source_dir),
                                             "2021-01-01", "2024-12-31")

@@ -188,12 +188,13 @@ def relative_gap(a: DataFrame, b: DataFrame, check: str, target: str,
     return as_result(both, check, target, observed, status, detail)
 
 
-def run_isolated(spark: SparkSession, checks: list[tuple[str, str, Callable[[], DataFrame]]]
+def run_isolated(spark: SparkSession, checks: list[tuple[str, str | list[tuple[str, str]], Callable[[], DataFrame]]]
                  ) -> DataFrame:
     """Evaluate checks so that one that fails to build or run becomes an
     ERROR row for its target instead of stopping the others.
 
-    Each entry is (check name, target, builder). The usual case, where
+    Each entry is (check name, target, builder); a builder of several results
+    gives the list of its (check name, target) pairs as target. The usual case, where
     every check runs, is evaluated as one union in a single action; only
     when that fails are the checks run one by one to find the culprit.
     Results are tiny (one row per target), so they are collected and
@@ -211,9 +212,8 @@ def run_isolated(spark: SparkSession, checks: list[tuple[str, str, Callable[[],
             try:
                 rows.extend(tuple(r) for r in build().select(*RESULT_COLUMNS).collect())
             except Exception as exc:  # a broken check must not hide the others
-                first_line = str(exc).splitlines()[0][:300] if str(exc) else ""
-                rows.append((check, target, ERROR, None,
-                             f"check failed: {type(exc).__name__}: {first_line}"))
+                pairs = target if isinstance(target, list) else [(check, target)]
+                rows += [(*pair, ERROR, None, f"check failed: {type(exc).__name__}: {exc}") for pair in pairs]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 

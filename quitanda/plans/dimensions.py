@@ -123,7 +123,7 @@ def _scores(df: DataFrame, group: list[str]) -> DataFrame:
     scored = scored.join(n, group) if group else scored.crossJoin(n)
 
     def score(rank_col: str) -> F.Column:
-        return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank_col) - 1) / F.col("_n"))).cast("int")
+        return (F.lit(1) + F.floor(F.lit(5).cast("bigint") * (F.col(rank_col) - 1) / F.col("_n"))).cast("int")
 
     total = score("_r_rank") + score("_f_rank") + score("_v_rank")
     # Rounded mean of three integers, half up: floor((2 * total + 3) / 6).

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quitanda.plans.loading import customer_hash
 from quitanda.sources.tables import PERSONAL_COLUMNS
@@ -20,11 +21,13 @@ def pseudonymize(pii: DataFrame, salt: str = "") -> DataFrame:
 
 
 def data_dictionary(tables: dict[str, DataFrame],
-                    personal: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+                    personal: dict[str, tuple[str, ...]] | None = None,
+                    described: dict[str, T.StructType] | None = None) -> DataFrame:
     """One row per table and column: type, stored description and an example.
 
     The example is the least non-NULL value as text (strings by code point),
-    withheld for personal data. One aggregate pass per table.
+    withheld for personal data. One aggregate pass per table. Column
+    descriptions come from ``described``, the schemas as stored, if given.
     """
     personal = PERSONAL_COLUMNS if personal is None else personal
     parts = []
@@ -32,9 +35,10 @@ def data_dictionary(tables: dict[str, DataFrame],
         hidden = set(personal.get(table, ()))
         shown = [f.name for f in df.schema.fields if f.name not in hidden]
         mins = df.agg(*[F.min(c).cast("string").alias(c) for c in shown]) if shown else None
+        comments = {f.name: f.metadata.get("comment") for f in (described or {}).get(table, df.schema)}
         rows = []
         for f in df.schema.fields:
-            comment = f.metadata.get("comment") if f.metadata else None
+            comment = comments.get(f.name)
             example = F.col(f.name) if f.name in shown else F.lit(None).cast("string")
             rows.append(F.struct(F.lit(table).alias("tabela"), F.lit(f.name).alias("coluna"),
                                  F.lit(f.dataType.simpleString()).alias("tipo"),

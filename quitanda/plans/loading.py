@@ -20,10 +20,12 @@ from __future__ import annotations
 
 import datetime as dt
 import getpass
+import warnings
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from quitanda.functions import sqltext as _q
 from quitanda.functions.calendar import day_label
@@ -32,14 +34,18 @@ from quitanda.operators import constraints as R
 from quitanda.operators.versions import latest_version
 from quitanda.plans.quality import STATE_PATTERN
 from quitanda.session import shared_folder
-from quitanda.sources.conform import conform
+from quitanda.sources.conform import conform, read_csv
 from quitanda.sources.tables import Tables
 
 # Load order: every table after the tables it refers to.
 LOAD_ORDER = ["marca", "categoria", "produto", "cliente_pii", "calendario", "pedido",
               "pedido_item", "meta"]
 
+# Files that a delivery of extracts should hold; delivery cities are stored as they come.
+EXPECTED_FILES = ["geografia", *LOAD_ORDER]
+
 KEYS = {
+    "geografia": ["id_geografia"],
     "marca": ["id"], "categoria": ["id_categoria"], "produto": ["id"],
     "cliente_pii": ["cliente_id"], "calendario": ["data"], "pedido": ["id"],
     "pedido_item": ["id"], "meta": ["ano", "mes", "id_marca"],
@@ -53,8 +59,11 @@ REQUIRED = {
 
 # Declared text lengths (characters).
 LENGTHS = {
-    "marca": {"nome": 100}, "categoria": {"nome": 100}, "produto": {"nome": 255},
-    "pedido": {"sgl_uf_entrega": 2}, "pedido_item": {"flg_cancelado": 1},
+    "marca": {"nome": 100}, "categoria": {"nome": 100, "caminho_completo": 500},
+    "produto": {"nome": 255}, "calendario": {"descricao": 50},
+    "cliente_pii": {"nome_full": 255, "cpf": 11, "email": 255, "telefone": 50},
+    "pedido": {"status": 50, "sgl_uf_entrega": 2, "cliente_id_hash": 64},
+    "pedido_item": {"flg_cancelado": 1},
 }
 
 # (child column, parent table, parent key column) per table.
@@ -146,6 +155,9 @@ def tag_table(raw: DataFrame, name: str, parents: dict[str, DataFrame], at: dt.d
     if name == "categoria":
         return _cascade_categories(tagged)
     for column, parent, key in REFERENCES.get(name, []):
+        if parent not in parents:
+            warnings.warn(f"{name}.{column} is not checked: {parent} is not part of this load", stacklevel=2)
+            continue
         tagged = R.flag_missing_parent(tagged, column, _accepted_keys(parents[parent], parent, key),
                                        parent, via_distinct=name in FACT_TABLES)
     return R.sorted_reasons(tagged)
@@ -177,26 +189,48 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+def received_table(spark: SparkSession, t: Tables, name: str) -> DataFrame | None:
+    """A raw table with the columns it really has, so that absent ones can get their defaults.
+
+    Reads ``<name>.parquet``, else ``<name>.csv``, of the source folder; None if neither exists.
+    """
+    if t.has(name) or t.folder is None:
+        return t.get(name)
+    base = f"{t.folder.rstrip('/')}/{name}"
+    for read, path in ((spark.read.parquet, f"{base}.parquet"), (lambda p: read_csv(spark, p), f"{base}.csv")):
+        try:
+            return read(path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return None
+
+
 def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | None = None,
                  user: str | None = None, tables: list[str] | None = None) -> DataFrame:
     """Load the raw tables into ``dst``: ``trusted/<table>``,
     ``quarantine/<table>`` and an appended ``log_ingestao``.
 
     Returns one row per table: tabela, lidas, aceitas, rejeitadas,
-    descartadas (lidas = the sum of the other three). Each table is a
+    descartadas (lidas = the sum of the other three). A table without a file
+    is skipped with a warning. Each table is a
     separate Spark job; only the per-table counts reach the driver.
     """
     shared_folder(spark)  # checkpoints need the shared folder registered
     at = at or dt.datetime.now().replace(microsecond=0)
     user = user or getpass.getuser()
-    names = [n for n in LOAD_ORDER if tables is None or n in tables]
+    names = [n for n in EXPECTED_FILES if n in (LOAD_ORDER if tables is None else tables)]
     tagged: dict[str, DataFrame] = {}
     metrics, log_rows = [], []
     for name in names:
         # Count the rows read while the tagged table is computed, instead of
         # scanning the raw table a second time.
+        received = received_table(spark, t, name)
+        if received is None:
+            warnings.warn(f"no file for table {name}; it is skipped", stacklevel=2)
+            continue
         seen = Observation(f"read_{name}")
-        raw = t.get(name).observe(seen, F.count(F.lit(1)).alias("rows"))
+        raw = received.observe(seen, F.count(F.lit(1)).alias("rows"))
         table = tag_table(raw, name, tagged, at)
         if name != "categoria":
             table = table.checkpoint(eager=True)
@@ -218,6 +252,21 @@ def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | Non
     return spark.createDataFrame(metrics, schema)
 
 
+def load_extracts(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | None = None,
+                  user: str | None = None) -> DataFrame:
+    """Load a delivery of extracts and report on every expected file.
+
+    Returns tabela, situacao ('carregado', or 'ausente' for a missing file) and the
+    counts of :func:`load_trusted`, 0 for a missing file.
+    """
+    loaded = load_trusted(spark, t, dst, at, user, EXPECTED_FILES)
+    expected = spark.createDataFrame([(n,) for n in EXPECTED_FILES], "tabela string")
+    counts = [c for c in loaded.columns if c != "tabela"]
+    return expected.join(loaded, "tabela", "left").select(
+        "tabela", F.when(F.col("lidas").isNull(), "ausente").otherwise("carregado").alias("situacao"),
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts))
+
+
 def read_quarantine(spark: SparkSession, dst: str, tables: list[str] | None = None) -> DataFrame:
     """All quarantined rows written by :func:`load_trusted` under ``dst``."""
     names = [n for n in LOAD_ORDER if tables is None or n in tables]
@@ -274,6 +323,7 @@ m AS (SELECT *, {_why(('nome IS NULL', 'not_null:nome'), ('length(nome) > 100',
 c0 AS (SELECT *, {dup('id_categoria')} AS dup FROM (SELECT DISTINCT * FROM categoria)),
 c1 AS (SELECT *, {_why(('nome IS NULL', 'not_null:nome'), ('nivel IS NULL', 'not_null:nivel'),
                        ('length(nome) > 100', 'length:nome'),
+                       ('length(caminho_completo) > 500', 'length:caminho_completo'),
                        ('nivel IS NOT NULL AND NOT nivel BETWEEN 1 AND 3', 'range:nivel'),
                        ('dup', 'duplicate_key'))} AS own FROM c0),
 walk AS (
@@ -297,13 +347,17 @@ p AS (SELECT *, {_why(('nome IS NULL', 'not_null:nome'), ('id_marca IS NULL', 'n
                       (f"id_categoria IS NOT NULL AND id_categoria NOT IN ({accepted['c']})",
                        'foreign_key:categoria'))} AS why FROM p0),
 k0 AS (SELECT *, {dup('cliente_id')} AS dup FROM (SELECT DISTINCT * FROM cliente_pii)),
-k AS (SELECT *, {_why(('dup', 'duplicate_key'))} AS why FROM k0),
+k AS (SELECT *, {_why(('length(nome_full) > 255', 'length:nome_full'), ('length(cpf) > 11', 'length:cpf'),
+                      ('length(email) > 255', 'length:email'), ('length(telefone) > 50', 'length:telefone'),
+                      ('dup', 'duplicate_key'))} AS why FROM k0),
 d0 AS (SELECT *, {dup('data')} AS dup FROM (SELECT DISTINCT * FROM calendario)),
-d AS (SELECT *, {_why(('dup', 'duplicate_key'))} AS why FROM d0),
+d AS (SELECT *, {_why(('length(descricao) > 50', 'length:descricao'), ('dup', 'duplicate_key'))} AS why FROM d0),
 o0 AS (SELECT *, {dup('id')} AS dup FROM (SELECT * FROM (SELECT DISTINCT * FROM pedido)
        QUALIFY row_number() OVER (PARTITION BY id ORDER BY atualizado_em DESC) = 1)),
 o AS (SELECT *, {_why(('data IS NULL', 'not_null:data'),
                       ('length(sgl_uf_entrega) > 2', 'length:sgl_uf_entrega'),
+                      ('length(status) > 50', 'length:status'),
+                      ('length(cliente_id_hash) > 64', 'length:cliente_id_hash'),
                       ("sgl_uf_entrega IS NOT NULL AND NOT regexp_full_match(sgl_uf_entrega, '[A-Z]{2}')",
                        'pattern:sgl_uf_entrega'),
                       ('dup', 'duplicate_key'),

@@ -181,10 +181,16 @@ def validate_trusted(spark: SparkSession, t: Tables) -> DataFrame:
     The row-level rules of each table share one aggregate; the key and
     reference checks run as their own aggregates and anti joins.
     """
-    checks = [(f"row rules of {table}", table,
+    targets = {
+        "check_row_counts": CORE_TABLES,
+        "check_foreign_keys": [_fk_target(*key) for key in FOREIGN_KEYS],
+        "check_unique_keys": [f"{table}.{'.'.join(key)}" for table, key in UNIQUE_KEYS.items()],
+        "check_order_totals": ["pedido.vlr_total"], "check_orders_have_items": ["pedido"],
+    }
+    checks = [(table, [(r.check, f"{table}.{r.suffix}" if r.suffix else table) for r in rules],
                (lambda table=table, rules=rules: C.evaluate_row_rules(t.get(table), table, rules)))
               for table, rules in row_rules().items()]
-    checks += [(name, name, (lambda f=f: f(t))) for name, f in TRUSTED_CHECKS
+    checks += [(name, [(name, target) for target in targets[name]], (lambda f=f: f(t))) for name, f in TRUSTED_CHECKS
                if name not in ROW_RULE_CHECKS]
     return C.quality_report(C.run_isolated(spark, checks), "trusted")
 

@@ -10,6 +10,7 @@ replaced; a month that lost all its rows is overwritten with no rows.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 import time
 import traceback
 from decimal import Decimal
@@ -45,8 +46,8 @@ def rebuild_refined_marts(spark: SparkSession, t: Tables, refined_dir: str,
     builders = builders or marts.REFINED_MARTS
     try:
         t = marts.prepare(t)
-    except Exception:  # the marts can still build from the raw tables
-        pass
+    except Exception as exc:  # the marts can still build from the raw tables
+        warnings.warn(f"marts are built without shared input: {exc}", stacklevel=2)
     rows = []
     for name, build in builders.items():
         path = f"{refined_dir.rstrip('/')}/{name}"
@@ -80,10 +81,11 @@ def check_marts_exist(spark: SparkSession, refined_dir: str,
 
 
 def validate_refined(spark: SparkSession, t: Tables, refined_dir: str,
-                     as_of="2025-01-10") -> DataFrame:
-    """Rebuild the marts into ``refined_dir``, then run the refined preset on
-    the stored marts, plus the summary row."""
-    rebuild_refined_marts(spark, t, refined_dir)
+                     as_of="2025-01-10", rebuild: bool = True) -> DataFrame:
+    """Run the refined preset on the marts stored in ``refined_dir``, plus the
+    summary row. The marts are rebuilt first unless ``rebuild`` is off."""
+    if rebuild:
+        rebuild_refined_marts(spark, t, refined_dir)
 
     def m1() -> DataFrame:
         return read_mart(spark, refined_dir, "best_sellers_by_state")
@@ -92,7 +94,8 @@ def validate_refined(spark: SparkSession, t: Tables, refined_dir: str,
         return read_mart(spark, refined_dir, "brand_performance")
 
     checks = [
-        ("check_marts_exist", "marts", lambda: check_marts_exist(spark, refined_dir)),
+        ("check_marts_exist", [("check_marts_exist", m) for m in ("best_sellers_by_state", "brand_performance")],
+         lambda: check_marts_exist(spark, refined_dir)),
         ("check_marts_not_empty", "best_sellers_by_state",
          lambda: quality.check_marts_not_empty({"best_sellers_by_state": m1()})),
         ("check_marts_not_empty", "brand_performance",
@@ -319,7 +322,7 @@ def daily_sales_run(spark: SparkSession, raw_dir: str, out_dir: str,
 
 
 def _validate_stored(spark: SparkSession, t: Tables, refined_dir: str) -> DataFrame:
-    return validate_refined(spark, t, refined_dir)
+    return validate_refined(spark, t, refined_dir, rebuild=False)
 
 
 def _require_ok(outcome: DataFrame) -> DataFrame:

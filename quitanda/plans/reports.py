@@ -216,13 +216,102 @@ def sales_anomalies(t: Tables, window_days: int = 28, threshold: float = 3.0,
     z = F.when(F.col("desvio") > 0, (F.col("receita") - F.col("media")) / F.col("desvio"))
     return scored.select("dimensao", "chave", "data", money(F.col("receita")).alias("receita"),
                          F.col("media"), F.col("desvio"), z.alias("z"),
-                         (F.coalesce(F.abs(z) > threshold, F.lit(False))
+                         # After a flat history any change stands out, though it has no score.
+                         (F.coalesce(F.abs(z) > threshold, (F.col("desvio") == 0) & (F.col("receita") != F.col("media")),
+                                     F.lit(False))
                           & (F.col("_n") >= min_history)).alias("anomalia"))
 
 
+def brand_cancellation_rate(t: Tables) -> DataFrame:
+    """Cancelled lines and their value as a share of each brand's month.
+
+    A line is cancelled if its order or the line itself is. Lines are summed per
+    order month and product before the product lookup, so a best seller's lines
+    never meet in one task.
+    """
+    orders = current_orders(t.pedido).select(F.col("id").alias("id_pedido"), month_start("data").alias("mes_ano"),
+                                             F.coalesce(F.col("status") == "CANCELADO", F.lit(False)).alias("_off"))
+    lines = distinct_lines(t.pedido_item, "id_produto", "flg_cancelado", "qtd_produto", "vlr_unitario")
+    off = F.col("_off") | F.coalesce(F.col("flg_cancelado") == "S", F.lit(False))
+    value = F.coalesce(line_value(F.col("qtd_produto"), F.col("vlr_unitario")), F.lit(0))
+    by_product = lines.join(orders, "id_pedido").groupBy("mes_ano", "id_produto").agg(
+        F.count("*").alias("_n"), F.count_if(off).alias("_n_off"), F.sum(value).alias("_v"),
+        F.sum(F.when(off, value).otherwise(F.lit(0))).alias("_v_off"))
+    brands = t.produto.select(F.col("id").alias("id_produto"), "id_marca").join(
+        t.marca.select(F.col("id").alias("id_marca"), F.col("nome").alias("nome_marca")), "id_marca")
+    n, n_off, v, v_off = (F.sum(c) for c in ("_n", "_n_off", "_v", "_v_off"))
+    return by_product.join(brands, "id_produto").groupBy("mes_ano", "id_marca", "nome_marca").agg(
+        n.alias("qtd_itens"), n_off.alias("qtd_itens_cancelados"), money(v).alias("vlr_itens"),
+        money(v_off).alias("vlr_cancelado"), percent(n_off, n).alias("pct_itens_cancelados"),
+        F.when(v > 0, percent(v_off, v)).alias("pct_vlr_cancelado"))
+
+
+def repeat_purchase_rate(pedido: DataFrame, days: int = 90) -> DataFrame:
+    """Share of customers who order again within ``days`` of their first finalised order, per first month.
+
+    A customer's orders are counted per day first, so even a shared account brings
+    at most one row per calendar day to its group.
+    """
+    orders = current_orders(pedido).where("status = 'FINALIZADO' AND cliente_id_hash IS NOT NULL")
+    daily = orders.groupBy("cliente_id_hash", "data").agg(F.count("*").alias("n"))
+    dates = F.sort_array(F.collect_list(F.struct("data", "n")))
+    customers = daily.groupBy("cliente_id_hash").agg(dates.alias("_d")).select(
+        F.col("_d")[0]["data"].alias("_first"), F.col("_d")[0]["n"].alias("_n"), F.get("_d", F.lit(1))["data"].alias("_next"))
+    again = (F.col("_n") > 1) | F.coalesce(F.datediff("_next", "_first") <= days, F.lit(False))
+    return customers.groupBy(month_start("_first").alias("mes_coorte")).agg(
+        F.count("*").alias("qtd_clientes"), F.count_if(again).alias("qtd_recompra"),
+        percent(F.count_if(again), F.count("*")).alias("pct_recompra"))
+
+
+def status_lead_times(events: DataFrame) -> DataFrame:
+    """Seconds from creation to delivery of each order, with the 50th, 90th and 99th percentile of its month."""
+    def times(status: str) -> Column:
+        return F.when(F.col("status") == status, F.col("ts_evento"))
+    per_order = events.where("status IN ('CRIADO', 'ENTREGUE')").groupBy("id_pedido").agg(
+        F.min(times("CRIADO")).alias("ts_criado"), F.collect_set(times("ENTREGUE")).alias("_e"))
+    delivered = F.array_min(F.filter("_e", lambda x: x >= F.col("ts_criado")))
+    spans = materialize(per_order.select("id_pedido", month_start("ts_criado").cast("date").alias("mes_ano"), "ts_criado",
+                                         delivered.alias("ts_entregue")).where("ts_entregue IS NOT NULL")
+                        .withColumn("segundos", F.timestamp_diff("SECOND", F.col("ts_criado"), F.col("ts_entregue"))))
+    shares = spans.groupBy("mes_ano").agg(*(
+        F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY segundos)").cast("bigint").alias(f"p{p}_segundos")
+        for p in (50, 90, 99)))
+    return spans.join(shares, "mes_ano").select("id_pedido", "mes_ano", "ts_criado", "ts_entregue", "segundos",
+                                                *(f"p{p}_segundos" for p in (50, 90, 99)))
+
+
 # Reference SQL (DuckDB, over the raw tables) stating what each query returns.
 from quitanda.functions import sqltext as _q
 
+BRAND_CANCELLATION_RATE_SQL = f"""{_q.PRELUDE},
+x AS (SELECT {_q.month('o.data')} AS mes_ano, m.id AS id_marca, m.nome AS nome_marca,
+             coalesce(o.status = 'CANCELADO', false) OR coalesce(l.flg_cancelado = 'S', false) AS off,
+             coalesce(l.qtd_produto * l.vlr_unitario, 0) AS v
+      FROM l JOIN o ON o.id = l.id_pedido JOIN produto p ON p.id = l.id_produto JOIN marca m ON m.id = p.id_marca),
+g AS (SELECT mes_ano, id_marca, nome_marca, COUNT(*) AS n, COUNT(*) FILTER (WHERE off) AS n_off, SUM(v) AS v,
+             coalesce(SUM(v) FILTER (WHERE off), 0) AS v_off FROM x GROUP BY ALL)
+SELECT mes_ano, id_marca, nome_marca, n AS qtd_itens, n_off AS qtd_itens_cancelados, {_q.money('v')} AS vlr_itens,
+       {_q.money('v_off')} AS vlr_cancelado, {_q.percent('n_off', 'n')} AS pct_itens_cancelados,
+       CASE WHEN v > 0 THEN {_q.percent('v_off', 'v')} END AS pct_vlr_cancelado FROM g"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""WITH {_q.CURRENT_ORDERS},
+f AS (SELECT cliente_id_hash AS c, id, data, row_number() OVER (PARTITION BY cliente_id_hash ORDER BY data, id) AS n
+      FROM o WHERE status = 'FINALIZADO' AND cliente_id_hash IS NOT NULL),
+g AS (SELECT a.data, b.data - a.data <= 90 AS again FROM f a LEFT JOIN f b ON b.c = a.c AND b.n = 2 WHERE a.n = 1),
+h AS (SELECT {_q.month('data')} AS mes_coorte, COUNT(*) AS n, COUNT(*) FILTER (WHERE again) AS r FROM g GROUP BY 1)
+SELECT mes_coorte, n AS qtd_clientes, r AS qtd_recompra, {_q.percent('r', 'n')} AS pct_recompra FROM h"""
+
+STATUS_LEAD_TIMES_SQL = f"""WITH a AS (
+  SELECT id_pedido, MIN(ts_evento) AS c FROM pedido_status_evento WHERE status = 'CRIADO' GROUP BY 1),
+b AS (SELECT a.id_pedido, c, MIN(ts_evento) AS e FROM a JOIN pedido_status_evento p
+      ON p.id_pedido = a.id_pedido AND status = 'ENTREGUE' AND ts_evento >= c GROUP BY 1, 2),
+s AS (SELECT *, {_q.month('c')} AS m, datediff('microsecond', c, e) // 1000000 AS s FROM b),
+r AS (SELECT *, cume_dist() OVER (PARTITION BY m ORDER BY s) AS d FROM s)
+SELECT id_pedido, m AS mes_ano, c AS ts_criado, e AS ts_entregue, s AS segundos,
+       MIN(s) FILTER (WHERE d >= 0.5) OVER (PARTITION BY m) AS p50_segundos,
+       MIN(s) FILTER (WHERE d >= 0.9) OVER (PARTITION BY m) AS p90_segundos,
+       MIN(s) FILTER (WHERE d >= 0.99) OVER (PARTITION BY m) AS p99_segundos FROM r"""
+
 HOLIDAY_SALES_COMPARISON_SQL = f"""WITH {_q.CURRENT_ORDERS},
 d AS (SELECT CAST(x AS DATE) AS data FROM range(DATE '2021-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(x)),
 h AS (SELECT DISTINCT data FROM feriado WHERE tipo = 'Nacional'),

@@ -76,11 +76,13 @@ def read_csv(spark: SparkSession, path: str, null_value: str | None = None) -> D
     """Read a comma-separated extract with a header, every column as text.
 
     Columns bind by header name, not position, so reordered files load the
-    same; doubled quotes inside quoted fields are unescaped. Types are
-    applied by :func:`conform`.
+    same; doubled quotes inside quoted fields are unescaped. Texts keep every
+    character, but an empty one reads as NULL. Types are applied by
+    :func:`conform`.
     """
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True) \
         .option("inferSchema", False)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    return reader.csv(path)
+    table = reader.csv(path)
+    return table.select(*(F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in table.columns))

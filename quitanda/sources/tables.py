@@ -95,6 +95,10 @@ class Tables:
             self._frames[name] = read_table(self._spark, self._folder, name)
         return self._frames[name]
 
+    @property
+    def folder(self) -> str | None:
+        return self._folder
+
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 

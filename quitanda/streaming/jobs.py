@@ -64,23 +64,21 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, sink_dir: str, check
 # Current order status from the status feed -----------------------------------
 
 def order_status_updates(spark: SparkSession, landing_dir: str, updates_dir: str,
-                         checkpoint_dir: str, late_limit: str = "30 days",
-                         max_files_per_trigger: int | None = None) -> None:
+                         checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Keep each order's current status from the status feed.
 
-    Events with a NULL status are ignored; an event id seen again within
-    ``late_limit`` of arrival time is a copy and dropped (that state is
-    evicted by the arrival watermark). Per order the stream keeps the event
-    with the greatest (ts_evento, id) and the count of distinct events, so
-    late events take their place by event time. Each micro-batch writes the
+    Events with a NULL status are ignored; an event id seen before is a copy
+    and dropped. Files may overlap in time and come in any order, so no event
+    is ever too late and seen ids are kept for good: with many events, use the
+    RocksDB state store. Per order the stream keeps the event with the greatest
+    (ts_evento, id) and the count of distinct events, so late events take their
+    place by event time. Each micro-batch writes the
     orders it changed into partition ``lote=<batch id>`` of ``updates_dir``,
     overwriting that partition, so a replayed batch rewrites the same rows.
     """
     events = (_source(spark, landing_dir, "pedido_status_evento", max_files_per_trigger)
               .filter(F.col("status").isNotNull())
-              .withColumn("_chegada", F.col("recebido_em").cast("timestamp"))
-              .withWatermark("_chegada", late_limit)
-              .dropDuplicatesWithinWatermark(["id"]))
+              .dropDuplicates(["id"]))
     per_order = events.groupBy("id_pedido").agg(
         F.max(F.struct("ts_evento", "id", "status")).alias("ultimo"),
         F.count(F.lit(1)).alias("qtd_eventos"))

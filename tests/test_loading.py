@@ -8,6 +8,7 @@ import os
 import tempfile
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from quitanda.plans import loading
@@ -103,3 +104,49 @@ def test_labels_fill_only_missing_unless_overwritten(spark):
     assert filled[dt.date(2024, 3, 2)] == "kept as stored"
     redone = {r.data: r.descricao for r in loading.fill_calendar_labels(cal, overwrite=True).collect()}
     assert redone[dt.date(2024, 3, 2)] == "Sábado, 02 Março 2024"
+
+
+def _delivery(t, folder, **changed):
+    for name in loading.LOAD_ORDER:
+        frame_ = changed.get(name, t.get(name))
+        if frame_ is not None:
+            frame_.write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_load_fills_columns_that_files_lack(spark):
+    folder, dst = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="load-")
+    t = _with_parents(spark)
+    _delivery(t, folder, pedido_item=t.pedido_item.drop("flg_cancelado"), pedido=t.pedido.drop("status"),
+              meta=t.meta.withColumnRenamed("vlr_meta", "valor"),
+              produto=t.produto.withColumnRenamed("id_marca", "idMarca"))
+    loading.load_trusted(spark, Tables(spark, folder), dst, AT, "tester")
+
+    def stored(name, column):
+        return {r[0] for r in spark.read.parquet(f"{dst}/trusted/{name}").select(column).collect()}
+    assert stored("pedido_item", "flg_cancelado") == {"N"}
+    assert stored("pedido", "status") == {"FINALIZADO"}
+    assert stored("meta", "valor") == {D("1000.00"), D("0.00")}
+    assert stored("produto", "id_marca") == {1, 2}
+
+
+def test_missing_file_is_reported_and_skipped(spark):
+    folder, dst = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="load-")
+    t = _with_parents(spark)
+    for name in loading.LOAD_ORDER:
+        if name != "meta":
+            t.get(name).write.options(header=True, escape='"').csv(f"{folder}/{name}.csv")
+    with pytest.warns(UserWarning, match="no file for table meta"):
+        rows = {r.tabela: r for r in loading.load_extracts(spark, Tables(spark, folder), dst, AT, "tester").collect()}
+    assert {n for n, r in rows.items() if r.situacao == "ausente"} == {"meta", "geografia"}
+    assert rows["meta"].lidas == 0 and rows["marca"].aceitas == 3
+
+
+def test_long_values_are_quarantined(spark):
+    t = _with_parents(spark)
+    # Made-up customers; the second one's number has marks and is too long.
+    clients = frame(spark, "cliente_pii", [(1, "A", "01234567890", None, None, None, T0),
+                                           (2, "B", "012.345.678-90", None, None, None, T0)])
+    dst = tempfile.mkdtemp(prefix="load-")
+    loading.load_trusted(spark, t.replace(cliente_pii=clients), dst, AT, "tester", ["cliente_pii"])
+    assert [(r.chave, list(r.motivos)) for r in loading.read_quarantine(spark, dst, ["cliente_pii"]).collect()] == [
+        ("2", ["length:cpf"])]
