@@ -24,7 +24,9 @@ WINDOW = 16  # neighbouring grams of which the smallest is picked
 ANCHOR = MIN_WORDS - WINDOW + 1  # a passage's first suffix still has so many words of it ahead
 REACH = MIN_WORDS  # words by which a match is extended on either side
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
-SUFFIX = "anchor long, ahead long, text_key long, place int"
+SUFFIX = "anchor long, ahead long, text_key long, place long"
+ORDER = ["anchor", "ahead", "text_key", "place"]
+NEAR = "text_key long, other_key long, shift long, place long, anchor long, ahead long"
 
 
 class Powers:
@@ -68,21 +70,39 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.repeat(batch.column("text_key").to_numpy(), [len(p) for p, *_ in found])
         yield pa.RecordBatch.from_arrays(
             [pa.array(anchors.view(np.int64)), pa.array(aheads.view(np.int64)), pa.array(keys, pa.int64()),
-             pa.array(places, pa.int32())], ["anchor", "ahead", "text_key", "place"])
+             pa.array(places, pa.int64())], ["anchor", "ahead", "text_key", "place"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours with equal anchors in different texts, from rows in suffix order."""
+    """Pairs of neighbours with equal anchors in different texts, from rows in suffix order.
+
+    The first and the last row are returned too, without other_key: their other
+    neighbours are in the partitions before and after.
+    """
+    names = [c.rsplit(maxsplit=1)[0] for c in NEAR.split(", ")]
     last = [np.empty(0, np.int64)] * 4
+
+    def edge(row: list[np.ndarray]) -> pa.RecordBatch:
+        anchor, ahead, text, place = (pa.array(x) for x in row)
+        return pa.RecordBatch.from_arrays([text, pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), place, anchor, ahead], names)
+
     for batch in batches:
-        rows = [np.concatenate([old, c.to_numpy().astype(np.int64)]) for old, c in zip(last, batch.columns, strict=True)]
+        if not batch.num_rows:
+            continue
+        new = [c.to_numpy().astype(np.int64) for c in batch.columns]
+        if not len(last[0]):
+            yield edge([x[:1] for x in new])
+        rows = [np.concatenate([old, x]) for old, x in zip(last, new, strict=True)]
         anchor, _, text, place = rows
         near = np.flatnonzero((anchor[1:] == anchor[:-1]) & (text[1:] != text[:-1]))
         swap = text[near] > text[near + 1]
         left, right = np.where(swap, near + 1, near), np.where(swap, near, near + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (text[left], text[right], place[left] - place[right], place[left])],
-                                         ["text_key", "other_key", "shift", "place"])
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(x) for x in (text[left], text[right], place[left] - place[right], place[left])),
+             pa.nulls(len(near), pa.int64()), pa.nulls(len(near), pa.int64())], names)
         last = [x[-1:] for x in rows]
+    if len(last[0]):
+        yield edge(last)
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,9 +174,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     pieces = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    pairs = (keyed.select("text_key", "text").mapInArrow(_suffixes, SUFFIX)
-             .repartition(pieces, "anchor").sortWithinPartitions("anchor", "ahead", "text_key", "place")
-             .mapInArrow(_neighbours, "text_key long, other_key long, shift long, place long"))
+    # Ranges of the whole order also split a passage that very many documents share.
+    suffixes = stored(keyed.select("text_key", "text").mapInArrow(_suffixes, SUFFIX), "suffixes")
+    near = stored(suffixes.repartitionByRange(pieces, *ORDER).sortWithinPartitions(*ORDER).mapInArrow(_neighbours, NEAR),
+                  "suffix-neighbours")
+    edges = near.where("other_key IS NULL").select(ORDER).repartition(1).sortWithinPartitions(*ORDER)
+    pairs = near.union(edges.mapInArrow(_neighbours, NEAR)).where("other_key IS NOT NULL")
     pairs = stored(pairs.groupBy("text_key", "other_key", "shift").agg(F.collect_set("place").alias("places")), "suffix-pairs")
     matched = stored(pairs.select("text_key").union(pairs.select("other_key")).distinct(), "matched-texts")
     texts = stored(keyed.join(small_side(matched), "text_key", "left_semi").groupBy("text_key")
