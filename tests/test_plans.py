@@ -6,7 +6,8 @@ from __future__ import annotations
 
 import pytest
 
-from quitanda import jobs
+from quitanda.plans import marts
+from quitanda.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -19,12 +20,12 @@ MARTS = ["best_sellers_by_state", "brand_performance", "sales_kpis", "cancellati
 
 @pytest.mark.parametrize("name", MARTS)
 def test_marts_have_no_python_udf(spark, small_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    plan = _plan(getattr(marts, name)(Tables(spark, small_dir)))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
 def test_live_filter_and_column_pruning_reach_the_scan(spark, small_dir):
-    plan = _plan(jobs.sales_kpis(spark, small_dir))
+    plan = _plan(marts.sales_kpis(Tables(spark, small_dir)))
     assert "EqualTo(flg_cancelado,N)" in plan
     line_scans = [line for line in plan.splitlines() if "pedido_item.parquet" in line]
     assert line_scans and all("vlr_unitario" not in line for line in line_scans)
@@ -33,7 +34,7 @@ def test_live_filter_and_column_pruning_reach_the_scan(spark, small_dir):
 
 
 def test_lines_are_shuffled_once_before_deduplication(spark, small_dir):
-    plan = _plan(jobs.regional_analysis(spark, small_dir))
+    plan = _plan(marts.regional_analysis(Tables(spark, small_dir)))
     assert plan.count("REPARTITION_BY_COL") >= 1
     # The de-duplication aggregate sits on the id_pedido partitioning: no
     # shuffle keyed on every line column is added for it.
@@ -42,8 +43,6 @@ def test_lines_are_shuffled_once_before_deduplication(spark, small_dir):
 
 
 def test_prepared_marts_do_not_rescan_the_lines(spark, small_dir):
-    from quitanda.plans import marts
-    from quitanda.sources.tables import Tables
     prepared = marts.prepare(Tables(spark, small_dir))
     plan = _plan(marts.best_sellers_by_state(prepared))
     assert "pedido_item.parquet" not in plan and "REPARTITION_BY_COL" not in plan
