@@ -83,7 +83,8 @@ def region_top(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compare_regions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.compare_regions(region_ranking(spark, source_dir), month="2023-11-01")
+    return analyses.compare_regions(
+        marts.region_ranking(refresh.tables_of_months(_tables(spark, source_dir), ["2023-11-01"])), month="2023-11-01")
 
 
 def regional_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,11 +108,13 @@ def ranking_depth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def state_top(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.state_top(marts.best_sellers_by_state(_tables(spark, source_dir)), "SP", "2023-11-01", 5)
+    t = refresh.tables_of_months(_tables(spark, source_dir), ["2023-11-01"])
+    return analyses.state_top(marts.best_sellers_by_state(t), "SP", "2023-11-01", 5)
 
 
 def brands_on_target(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.brands_on_target(marts.brand_performance(_tables(spark, source_dir)), 2023, 11)
+    t = refresh.tables_of_target_month(_tables(spark, source_dir), 2023, 11)
+    return analyses.brands_on_target(marts.brand_performance(t), 2023, 11)
 
 
 def brands_below_target(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,7 +126,8 @@ def kpi_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def yearly_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.yearly_top_products(marts.best_sellers_by_state(_tables(spark, source_dir)), 2023, 10)
+    t = refresh.tables_of_months(_tables(spark, source_dir), [dt.date(2023, m, 1) for m in range(1, 13)])
+    return analyses.yearly_top_products(marts.best_sellers_by_state(t), 2023, 10)
 
 
 # Quality checks ----------------------------------------------------------

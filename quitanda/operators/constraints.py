@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quitanda.operators.materialize import stored
+
 REASONS = "motivos"
 
 
@@ -70,7 +72,8 @@ def flag_missing_parent(df: DataFrame, column: str | Column, parent_keys: DataFr
     tables, the child's distinct reference values are checked against the
     parents first (a partial aggregation, so a value carried by many rows
     travels once) and only the values found missing are joined back; that
-    set is usually tiny, so the child rows are not shuffled for the check.
+    set is usually tiny, so the child rows are not shuffled for the check. It
+    is stored, so pass a stored ``df``, or computing it computes ``df`` too.
     """
     ref = F.col(column) if isinstance(column, str) else column
     flag = f"_missing_{parent_table}"
@@ -79,6 +82,7 @@ def flag_missing_parent(df: DataFrame, column: str | Column, parent_keys: DataFr
         values = df.select(ref.alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
         missing = (values.join(keys, F.col("_ref") == F.col("_parent_key"), "left_anti")
                    .select(F.col("_ref").alias("_missing_key"), F.lit(True).alias(flag)))
+        missing = stored(missing, f"missing-{parent_table}")
         joined = df.join(missing, ref == F.col("_missing_key"), "left").drop("_missing_key")
         broken = F.col(flag).isNotNull()
     else:

@@ -12,10 +12,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quitanda.session import shared_folder
+from quitanda.session import new_run_folder, shared_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and read it from there."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Unlike a checkpoint, the copy lets each reader fetch only its columns and
+    rows, and its size is known, so Spark can broadcast a small one.
+    """
+    path = f"{new_run_folder(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

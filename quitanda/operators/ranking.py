@@ -28,20 +28,17 @@ def _bucket_of(value: str, cuts: list[float]) -> Column:
 
 
 def rank_desc(df: DataFrame, group: list[str], value: str, name: str,
-              buckets: int | None = None, bucket_above: int = 0) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """Add ``name``: SQL ``rank()`` by ``value`` descending, NULLs first, per ``group``.
 
     Ties share a rank and the next rank skips, exactly as ``rank()`` does.
     An empty ``group`` ranks over all rows. Group keys and the value may be
     NULL; a NULL group is its own group. ``buckets`` (for numeric values)
-    spreads the histogram over that many ordered buckets, when it holds
-    more than ``bucket_above`` distinct (group, value) pairs (counted first).
+    spreads the histogram over that many ordered buckets; ``name`` is then bigint, else int.
     """
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
     keys = [*group, value]
     renamed = {k: f"_rank_key{i}" for i, k in enumerate(keys)}
-    if buckets and buckets > 1 and bucket_above > 0 and counts.count() <= bucket_above:
-        buckets = None
     if buckets and buckets > 1:
         probes = [i / buckets for i in range(1, buckets)]
         cuts = sorted(set(counts.filter(F.col(value).isNotNull())
@@ -62,6 +59,6 @@ def rank_desc(df: DataFrame, group: list[str], value: str, name: str,
         within = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_first())
     before = F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, -1))
     ranks = counts.select(*[F.col(k).alias(renamed[k]) for k in keys],
-                          (F.col("_off") + F.coalesce(before, F.lit(0)) + 1).cast("int").alias(name))
+                          (F.col("_off") + F.coalesce(before, F.lit(0)) + 1).cast("bigint" if buckets else "int").alias(name))
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     return df.join(ranks, cond, "inner").drop(*renamed.values())

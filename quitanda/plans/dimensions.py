@@ -99,10 +99,6 @@ def _finalised_customer_orders(pedido: DataFrame) -> DataFrame:
             .select("id", "data", "cliente_id_hash", "vlr_total"))
 
 
-# Customer histograms above this many values are ranked in ordered buckets.
-SCORE_BUCKETS, BUCKET_ABOVE = 32, 2_000_000
-
-
 def _scores(df: DataFrame, group: list[str]) -> DataFrame:
     """RFM scores: each measure scores 1 + floor(5 * worse / customers),
     where ``worse`` counts customers strictly worse on it (larger recency,
@@ -114,12 +110,9 @@ def _scores(df: DataFrame, group: list[str]) -> DataFrame:
         .withColumn("_neg_v", -F.col("valor_total"))
     # A customer histogram has about one value per customer, so each rank is
     # spread over ordered buckets instead of one task per snapshot.
-    scored = rank_desc(scored, group, "recencia_dias", "_r_rank", buckets=SCORE_BUCKETS,
-                       bucket_above=BUCKET_ABOVE)
-    scored = rank_desc(scored, group, "_neg_f", "_f_rank", buckets=SCORE_BUCKETS,
-                       bucket_above=BUCKET_ABOVE)
-    scored = rank_desc(scored, group, "_neg_v", "_v_rank", buckets=SCORE_BUCKETS,
-                       bucket_above=BUCKET_ABOVE)
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for value, rank in (("recencia_dias", "_r_rank"), ("_neg_f", "_f_rank"), ("_neg_v", "_v_rank")):
+        scored = rank_desc(scored, group, value, rank, buckets=buckets)
     scored = scored.join(n, group) if group else scored.crossJoin(n)
 
     def score(rank_col: str) -> F.Column:

@@ -9,9 +9,9 @@ Per table, parents first:
    range, state pattern, duplicate key among remaining rows, and a
    reference to a parent row that was not accepted. Rejection therefore
    cascades from parents to children;
-4. checkpoint the tagged table to the shared folder, which both cuts the
-   lineage of the cascade and lets children look up accepted parent keys
-   without recomputing the parent;
+4. keep the table in the shared folder (orders and lines before their
+   references are checked), which both cuts the lineage of the cascade and
+   lets children look up accepted parent keys without recomputing the parent;
 5. write accepted rows, quarantined rows with their reasons, and one
    ingestion-log row per table.
 """
@@ -22,7 +22,7 @@ import datetime as dt
 import getpass
 import warnings
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -31,10 +31,12 @@ from quitanda.functions import sqltext as _q
 from quitanda.functions.calendar import day_label
 from quitanda.functions.money import percent
 from quitanda.operators import constraints as R
+from quitanda.operators.keys import assign_keys
+from quitanda.operators.materialize import stored
 from quitanda.operators.versions import latest_version
 from quitanda.plans.quality import STATE_PATTERN
 from quitanda.session import shared_folder
-from quitanda.sources.conform import conform, read_csv
+from quitanda.sources.conform import conform, read_csv, trusted_schema
 from quitanda.sources.tables import Tables
 
 # Load order: every table after the tables it refers to.
@@ -135,10 +137,17 @@ def _cascade_categories(tagged: DataFrame) -> DataFrame:
 ROW_JSON = "_linha"
 
 
-def row_as_received(df: DataFrame) -> F.Column:
+def received_columns(raw: DataFrame, name: str) -> dict[str, str]:
+    """Where each column as received can be read once the table is conformed: under
+    its own name if conforming leaves it as it is, else under a copy's name."""
+    same = {f.name: f.dataType for f in trusted_schema(name).fields}
+    return {f.name: f.name if same.get(f.name) == f.dataType else f"_recebido_{f.name}" for f in raw.schema.fields}
+
+
+def row_as_received(columns: dict[str, str]) -> F.Column:
     """The row as it arrived, as a JSON object of column to value (as text,
     NULL as null), in the source's column order."""
-    return F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns]),
+    return F.to_json(F.struct(*[F.col(place).cast("string").alias(c) for c, place in columns.items()]),
                      {"ignoreNullFields": "false"})
 
 
@@ -146,21 +155,26 @@ def tag_table(raw: DataFrame, name: str, parents: dict[str, DataFrame], at: dt.d
               ) -> DataFrame:
     """Collapse, conform and tag one table; ``parents`` are tagged parents.
 
-    The collapsed row as received is kept as JSON so quarantined rows can
-    be shown exactly as they came in.
+    Rejected rows also get themselves as received, as JSON. Orders and lines
+    are stored before their references are checked, so that each file is read
+    and shuffled once however many references its rows have.
     """
     collapsed = collapse(raw, name)
-    collapsed = collapsed.withColumn(ROW_JSON, row_as_received(collapsed))
-    tagged = own_rules(conform(collapsed, name, at, keep=(ROW_JSON,)), name)
+    columns = received_columns(collapsed, name)
+    copies = {place: F.col(c) for c, place in columns.items() if place != c}
+    tagged = own_rules(conform(collapsed.withColumns(copies), name, at, keep=tuple(copies)), name)
     if name == "categoria":
-        return _cascade_categories(tagged)
+        tagged = _cascade_categories(tagged)
+    if name in FACT_TABLES:
+        tagged = stored(tagged, f"collapsed-{name}")
     for column, parent, key in REFERENCES.get(name, []):
         if parent not in parents:
             warnings.warn(f"{name}.{column} is not checked: {parent} is not part of this load", stacklevel=2)
             continue
         tagged = R.flag_missing_parent(tagged, column, _accepted_keys(parents[parent], parent, key),
                                        parent, via_distinct=name in FACT_TABLES)
-    return R.sorted_reasons(tagged)
+    tagged = R.sorted_reasons(tagged)
+    return tagged.withColumn(ROW_JSON, F.when(F.size(R.REASONS) > 0, row_as_received(columns))).drop(*copies)
 
 
 def key_text(name: str) -> F.Column:
@@ -223,28 +237,24 @@ def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | Non
     tagged: dict[str, DataFrame] = {}
     metrics, log_rows = [], []
     for name in names:
-        # Count the rows read while the tagged table is computed, instead of
-        # scanning the raw table a second time.
         received = received_table(spark, t, name)
         if received is None:
             warnings.warn(f"no file for table {name}; it is skipped", stacklevel=2)
             continue
-        seen = Observation(f"read_{name}")
-        raw = received.observe(seen, F.count(F.lit(1)).alias("rows"))
-        table = tag_table(raw, name, tagged, at)
-        if name != "categoria":
+        table = tag_table(received, name, tagged, at)
+        if name not in FACT_TABLES:
             table = table.checkpoint(eager=True)
         tagged[name] = table
         good = R.accepted(table).drop(ROW_JSON)
         if name == "calendario":
             good = fill_calendar_labels(good)
-        # Count accepted and rejected rows while writing them.
-        n_good, n_bad = Observation(f"accepted_{name}"), Observation(f"rejected_{name}")
-        good.observe(n_good, F.count(F.lit(1)).alias("rows")) \
-            .write.mode("overwrite").parquet(f"{dst}/trusted/{name}")
-        quarantine_rows(table, name).observe(n_bad, F.count(F.lit(1)).alias("rows")) \
-            .write.mode("overwrite").parquet(f"{dst}/quarantine/{name}")
-        read, accepted_n, rejected_n = seen.get["rows"], n_good.get["rows"], n_bad.get["rows"]
+        good.write.mode("overwrite").parquet(f"{dst}/trusted/{name}")
+        bad = quarantine_rows(table, name)
+        bad.write.mode("overwrite").parquet(f"{dst}/quarantine/{name}")
+        # Parquet files know their row counts, so counting reads no column.
+        read = received.count()
+        accepted_n = spark.read.schema(good.schema).parquet(f"{dst}/trusted/{name}").count()
+        rejected_n = spark.read.schema(bad.schema).parquet(f"{dst}/quarantine/{name}").count()
         metrics.append((name, read, accepted_n, rejected_n, read - accepted_n - rejected_n))
         log_rows.append((f"trusted.{name}", at, user, accepted_n))
     spark.createDataFrame(log_rows, LOG_SCHEMA).write.mode("append").parquet(f"{dst}/log_ingestao")
@@ -252,6 +262,68 @@ def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | Non
     return spark.createDataFrame(metrics, schema)
 
 
+# Tables that later extracts add to, and what orders the versions of a row (None: rows never change).
+GROWING = {"pedido": "atualizado_em", "pedido_item": None}
+
+
+def append_extract(spark: SparkSession, t: Tables, layer: str, at: dt.datetime | None = None,
+                   user: str | None = None) -> DataFrame:
+    """Add a later extract of orders and lines to the trusted layer ``layer``.
+
+    The load's rules judge the extract, but parents are looked up among all
+    stored rows, and a stored key is no duplicate. Both tables only grow: a
+    changed order is appended as a newer version, and readers take each order's
+    latest version, so an append costs as much as the extract and not as much as
+    the layer. Adding an extract again, after a crash too, changes no stored row.
+
+    Returns one row per table: tabela, lidas, novas, atualizadas (newer versions),
+    rejeitadas, descartadas (repeated or older rows), armazenadas (rows stored now).
+    """
+    shared_folder(spark)
+    at = at or dt.datetime.now().replace(microsecond=0)
+    user = user or getpass.getuser()
+    metrics, log_rows = [], []
+    no_reasons = F.array().cast("array<string>")
+    for name, version in GROWING.items():
+        received = received_table(spark, t, name)
+        if received is None:
+            warnings.warn(f"no file for table {name}; it is skipped", stacklevel=2)
+            continue
+        parents = {p: spark.read.parquet(f"{layer}/trusted/{p}").withColumn(R.REASONS, no_reasons)
+                   for _, p, _ in REFERENCES[name]}
+        table = tag_table(received, name, parents, at)
+        bad = stored(quarantine_rows(table, name), f"rejected-{name}")
+        good = stored(R.accepted(table).drop(ROW_JSON), f"accepted-{name}")
+        path, key = f"{layer}/trusted/{name}", KEYS[name]
+        held = (spark.read.parquet(path).join(good.select(*key), key, "left_semi")
+                .groupBy(*key).agg(F.max(version or key[0]).alias("_held")))
+        newer = F.col(version) > F.col("_held") if version else F.lit(False)
+        changes = stored(good.join(held, key, "left").withColumn("_new", F.col("_held").isNull())
+                         .where(F.col("_new") | newer).select(*good.columns, "_new"), f"changes-{name}")
+        added, changed, rejected_n = changes.where("_new").count(), changes.where("NOT _new").count(), bad.count()
+        changes.drop("_new").write.mode("append").parquet(path)
+        bad.write.mode("append").parquet(f"{layer}/quarantine/{name}")
+        now = spark.read.parquet(path)
+        read = received.count()
+        metrics.append((name, read, added, changed, rejected_n, read - added - changed - rejected_n,
+                        (now.select(*key).distinct() if version else now).count()))
+        log_rows.append((f"trusted.{name}", at, user, added + changed))
+    spark.createDataFrame(log_rows, LOG_SCHEMA).write.mode("append").parquet(f"{layer}/log_ingestao")
+    return spark.createDataFrame(metrics, "tabela string, lidas bigint, novas bigint, atualizadas bigint, "
+                                          "rejeitadas bigint, descartadas bigint, armazenadas bigint")
+
+
+def add_lines_without_ids(lines: DataFrame, path: str) -> DataFrame:
+    """Give order lines without an id one above all ids stored at ``path``, append them there and return them.
+
+    Lines that look alike stay separate lines; lines that have an id keep it.
+    """
+    spark = lines.sparkSession
+    keyed = stored(assign_keys(lines, "id", spark.read.schema(lines.schema).parquet(path)), "keyed-lines")
+    keyed.write.mode("append").parquet(path)
+    return keyed
+
+
 def load_extracts(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | None = None,
                   user: str | None = None) -> DataFrame:
     """Load a delivery of extracts and report on every expected file.
@@ -302,7 +374,7 @@ def _why(*rules: tuple[str, str]) -> str:
     return f"list_filter([{items}], lambda x: x IS NOT NULL)"
 
 
-def _load_rules_sql() -> str:
+def load_rules_sql(orders: str = "pedido", lines: str = "pedido_item") -> str:
     """DuckDB CTEs: every collapsed raw row of each table with ``why``, the
     list of rules it breaks, following the load's rules and cascade."""
     def dup(key):
@@ -352,7 +424,7 @@ k AS (SELECT *, {_why(('length(nome_full) > 255', 'length:nome_full'), ('length(
                       ('dup', 'duplicate_key'))} AS why FROM k0),
 d0 AS (SELECT *, {dup('data')} AS dup FROM (SELECT DISTINCT * FROM calendario)),
 d AS (SELECT *, {_why(('length(descricao) > 50', 'length:descricao'), ('dup', 'duplicate_key'))} AS why FROM d0),
-o0 AS (SELECT *, {dup('id')} AS dup FROM (SELECT * FROM (SELECT DISTINCT * FROM pedido)
+o0 AS (SELECT *, {dup('id')} AS dup FROM (SELECT * FROM (SELECT DISTINCT * FROM {orders})
        QUALIFY row_number() OVER (PARTITION BY id ORDER BY atualizado_em DESC) = 1)),
 o AS (SELECT *, {_why(('data IS NULL', 'not_null:data'),
                       ('length(sgl_uf_entrega) > 2', 'length:sgl_uf_entrega'),
@@ -364,7 +436,7 @@ o AS (SELECT *, {_why(('data IS NULL', 'not_null:data'),
                       (f"data IS NOT NULL AND data NOT IN ({accepted['d']})", 'foreign_key:calendario'),
                       (f"cliente_id_hash IS NOT NULL AND cliente_id_hash NOT IN ({accepted['k']})",
                        'foreign_key:cliente_pii'))} AS why FROM o0),
-i0 AS (SELECT *, {dup('id')} AS dup FROM (SELECT DISTINCT * FROM pedido_item)),
+i0 AS (SELECT *, {dup('id')} AS dup FROM (SELECT DISTINCT * FROM {lines})),
 i AS (SELECT *, {_why(('id_pedido IS NULL', 'not_null:id_pedido'),
                       ('id_produto IS NULL', 'not_null:id_produto'),
                       ('length(flg_cancelado) > 1', 'length:flg_cancelado'), ('dup', 'duplicate_key'),
@@ -389,7 +461,7 @@ def _load_outcome_sql() -> str:
         f"SELECT '{name}' AS tabela, (SELECT COUNT(*) FROM {name}) AS lidas, "
         f"COUNT(*) FILTER (WHERE len(why) = 0) AS a, COUNT(*) FILTER (WHERE len(why) > 0) AS r, "
         f"COUNT(*) AS kept FROM {cte}" for name, cte in _CTE.items())
-    return f"WITH RECURSIVE {_load_rules_sql()},\noutcome AS ({counts})"
+    return f"WITH RECURSIVE {load_rules_sql()},\noutcome AS ({counts})"
 
 
 def _quarantine_sql() -> str:
@@ -404,7 +476,7 @@ def _quarantine_sql() -> str:
                " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys))
         parts.append(f"SELECT '{name}' AS tabela, {key} AS chave, list_sort(list_distinct(why)) AS motivos, "
                      f"CAST({row} AS VARCHAR) AS linha FROM {cte} WHERE len(why) > 0")
-    return f"WITH RECURSIVE {_load_rules_sql()}\n" + " UNION ALL ".join(parts)
+    return f"WITH RECURSIVE {load_rules_sql()}\n" + " UNION ALL ".join(parts)
 
 
 QUARANTINE_INVALID_ROWS_SQL = _quarantine_sql()

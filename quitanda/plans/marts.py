@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quitanda.functions.money import line_value, money, percent, round_ratio
-from quitanda.operators.materialize import materialize
+from quitanda.operators.materialize import materialize, stored
 from quitanda.operators.ranking import rank_desc
 from quitanda.operators.versions import current_orders, distinct_lines, live, month_start
 from quitanda.sources.tables import Tables
@@ -36,7 +36,7 @@ ORDER_COLUMNS_USED = ["data", "status", "sgl_uf_entrega", "vlr_total", "id_geogr
 
 
 def prepare(t: Tables) -> Tables:
-    """Materialise the inputs every mart shares, once: the current orders
+    """Store the inputs every mart shares as Parquet, once: the current orders
     and the distinct order lines joined to their order.
 
     Marts built from the returned bundle read these instead of collapsing
@@ -44,10 +44,10 @@ def prepare(t: Tables) -> Tables:
     rebuild of all marts shuffles the line table once instead of once per
     mart. Lines without an order are left out; every mart drops them anyway.
     """
-    orders = materialize(current_orders(t.pedido).select("id", *ORDER_COLUMNS_USED))
+    orders = stored(current_orders(t.pedido).select("id", *ORDER_COLUMNS_USED), "current-orders")
     lines = distinct_lines(t.pedido_item).join(
         orders.withColumnRenamed("id", "id_pedido"), "id_pedido")
-    return t.replace(**{PREPARED_ORDERS: orders, PREPARED_LINES: materialize(lines)})
+    return t.replace(**{PREPARED_ORDERS: orders, PREPARED_LINES: stored(lines, "order-lines")})
 
 
 def _orders(t: Tables, *cols) -> DataFrame:
@@ -172,26 +172,36 @@ def brand_performance(t: Tables, mode: str = AS_CODED) -> DataFrame:
         percent(F.col("vlr_total_vendido"), target).alias("perc_atingimento_meta"))
 
 
-def _order_line_rollup(t: Tables, *order_cols: str) -> DataFrame:
-    """Current orders left-joined to a per-order summary of their live lines.
+def _product_sums(t: Tables, *keys: str) -> DataFrame:
+    """Current orders left-joined to their live lines, summed per ``keys`` and product.
 
-    ``joined_rows`` is how many rows the order contributes to an
-    order-to-live-line left join (at least 1), so per-line sums of order
-    amounts can be taken at order grain.
+    ``receita`` counts an order's total once per joined row, ``_priced_rows``
+    the rows that have one. An order without live lines is one row of product
+    NULL. The lines are read and shuffled once, and what leaves the join is as
+    small as the assortment.
     """
-    per_order = (_lines(t, "qtd_produto", only_live=True)
-                 .groupBy("id_pedido")
-                 .agg(F.count(F.lit(1)).alias("_lines"), F.sum("qtd_produto").alias("units")))
-    orders = _orders(t, *order_cols)
-    return (orders.join(per_order, "id_pedido", "left")
-            .withColumn("joined_rows", F.coalesce(F.col("_lines"), F.lit(1)).cast("bigint"))
-            .drop("_lines"))
+    lines = _lines(t, "id_produto", "qtd_produto", only_live=True)
+    orders = _orders(t, month_start("data").alias("mes_ano"), "sgl_uf_entrega", "vlr_total")
+    return (orders.join(lines, "id_pedido", "left").groupBy(*keys, "id_produto")
+            .agg(F.sum("vlr_total").alias("receita"), F.count("vlr_total").alias("_priced_rows"),
+                 F.sum("qtd_produto").alias("units")))
 
 
-def _distinct_live_products(t: Tables, keys: list, order_cols: list[str]) -> DataFrame:
-    """Distinct (keys, id_produto) over live lines of current orders."""
-    return (_order_lines(t, ["id_produto"], list(order_cols), only_live=True)
-            .select(*keys, "id_produto").distinct())
+def _order_sums(t: Tables, *keys: str) -> DataFrame:
+    """Order counts and totals per ``keys``, each current order once."""
+    orders = _orders(t, month_start("data").alias("mes_ano"), "sgl_uf_entrega", "status", "vlr_total")
+    return orders.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("qtd_pedidos"), F.sum("vlr_total").alias("_order_total"),
+        F.count("vlr_total").alias("_priced_orders"),
+        F.count_if(F.col("status") == "CANCELADO").alias("qtd_cancelamentos"))
+
+
+def _side_by_side(keys: list[str], *parts: DataFrame) -> DataFrame:
+    """Join small aggregates on ``keys`` by adding them up, so that NULL keys meet too."""
+    both = parts[0]
+    for part in parts[1:]:
+        both = both.unionByName(part, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in both.columns if c not in keys])
 
 
 def sales_kpis(t: Tables) -> DataFrame:
@@ -201,42 +211,26 @@ def sales_kpis(t: Tables) -> DataFrame:
     is summed over the joined rows, so an order with n live lines counts
     its total n times.
     """
-    rolled = _order_line_rollup(t, month_start("data").alias("mes_ano"), "status", "vlr_total")
-    joined_total = F.col("vlr_total") * F.col("joined_rows")
-    monthly = rolled.groupBy("mes_ano").agg(
-        F.count(F.lit(1)).alias("qtd_pedidos"),
-        F.sum(joined_total).alias("receita"),
-        F.sum(F.when(F.col("vlr_total").isNotNull(), F.col("joined_rows"))).alias("_priced_rows"),
-        F.count_if(F.col("status") == "CANCELADO").alias("qtd_cancelamentos"),
-        F.sum("units").alias("qtd_itens_vendidos"))
-    return _kpi_columns(t, monthly)
+    return _monthly_kpis(t, "receita", "_priced_rows")
 
 
 def sales_kpis_as_documented(t: Tables) -> DataFrame:
     """Monthly KPIs with each order's total counted once (true revenue and ticket)."""
-    rolled = _order_line_rollup(t, month_start("data").alias("mes_ano"), "status", "vlr_total")
-    monthly = rolled.groupBy("mes_ano").agg(
-        F.count(F.lit(1)).alias("qtd_pedidos"),
-        F.sum("vlr_total").alias("receita"),
-        F.count("vlr_total").alias("_priced_rows"),
-        F.count_if(F.col("status") == "CANCELADO").alias("qtd_cancelamentos"),
-        F.sum("units").alias("qtd_itens_vendidos"))
-    return _kpi_columns(t, monthly)
-
-
-def _kpi_columns(t: Tables, monthly: DataFrame) -> DataFrame:
-    products = (_distinct_live_products(t, ["mes_ano"], [month_start("data").alias("mes_ano")])
-                .groupBy("mes_ano").agg(F.count(F.lit(1)).alias("qtd_produtos_distintos")))
-    out = monthly.join(products, "mes_ano", "left")
-    return out.select(
+    return _monthly_kpis(t, "_order_total", "_priced_orders")
+
+
+def _monthly_kpis(t: Tables, revenue: str, priced: str) -> DataFrame:
+    sold = _product_sums(t, "mes_ano").groupBy("mes_ano").agg(
+        F.sum("receita").alias("receita"), F.sum("_priced_rows").alias("_priced_rows"),
+        F.count("id_produto").alias("produtos"), F.sum("units").alias("units"))
+    return _side_by_side(["mes_ano"], _order_sums(t, "mes_ano"), sold).select(
         "mes_ano", F.col("qtd_pedidos").cast("bigint"),
-        money(F.col("receita")).alias("receita_bruta"),
-        round_ratio(F.col("receita"), F.col("_priced_rows")).alias("ticket_medio"),
+        money(F.col(revenue)).alias("receita_bruta"),
+        round_ratio(F.col(revenue), F.col(priced)).alias("ticket_medio"),
         F.col("qtd_cancelamentos").cast("bigint"),
         percent(F.col("qtd_cancelamentos"), F.col("qtd_pedidos")).alias("pct_cancelamento"),
-        F.coalesce(F.col("qtd_produtos_distintos"), F.lit(0)).cast("bigint")
-        .alias("qtd_produtos_distintos"),
-        F.col("qtd_itens_vendidos").cast("bigint"))
+        F.col("produtos").cast("bigint").alias("qtd_produtos_distintos"),
+        F.col("units").cast("bigint").alias("qtd_itens_vendidos"))
 
 
 def cancellation_analysis(t: Tables, mode: str = AS_CODED) -> DataFrame:
@@ -319,32 +313,21 @@ def regional_analysis(t: Tables, mode: str = AS_CODED) -> DataFrame:
     coded, an order total counts once per live line; as documented, once.
     """
     documented = _check_mode(mode)
-    rolled = _order_line_rollup(t, month_start("data").alias("mes_ano"), "sgl_uf_entrega",
-                                "vlr_total").filter(F.col("sgl_uf_entrega").isNotNull())
-    if documented:
-        rolled = rolled.withColumn("joined_rows", F.lit(1).cast("bigint"))
-    sums = rolled.groupBy("mes_ano", "sgl_uf_entrega").agg(
-        F.count(F.lit(1)).alias("qtd_pedidos"),
-        F.sum(F.col("vlr_total") * F.col("joined_rows")).alias("receita"),
-        F.sum(F.when(F.col("vlr_total").isNotNull(), F.col("joined_rows"))).alias("_priced_rows"),
-        F.sum("units").alias("qtd_itens"))
-    variety = (_distinct_live_products(t, ["mes_ano", "sgl_uf_entrega"],
-                                       [month_start("data").alias("mes_ano"), "sgl_uf_entrega"])
-               .filter(F.col("sgl_uf_entrega").isNotNull())
-               .join(_products(t).select("id_produto", "id_marca"), "id_produto", "left")
-               .groupBy("mes_ano", "sgl_uf_entrega")
-               .agg(F.count(F.lit(1)).alias("qtd_produtos_distintos"),
-                    F.countDistinct("id_marca").alias("qtd_marcas_distintas")))
-    out = sums.join(variety, ["mes_ano", "sgl_uf_entrega"], "left")
-    return out.select(
-        "mes_ano", "sgl_uf_entrega", F.col("qtd_pedidos").cast("bigint"),
-        money(F.col("receita")).alias("receita_total"),
-        round_ratio(F.col("receita"), F.col("_priced_rows")).alias("ticket_medio"),
-        F.col("qtd_itens").cast("bigint"),
-        F.coalesce(F.col("qtd_produtos_distintos"), F.lit(0)).cast("bigint")
-        .alias("qtd_produtos_distintos"),
-        F.coalesce(F.col("qtd_marcas_distintas"), F.lit(0)).cast("bigint")
-        .alias("qtd_marcas_distintas"))
+    revenue, priced = ("_order_total", "_priced_orders") if documented else ("receita", "_priced_rows")
+    keys, known = ["mes_ano", "sgl_uf_entrega"], F.col("sgl_uf_entrega").isNotNull()
+    sold = (_product_sums(t, *keys).filter(known)
+            .join(_products(t).select("id_produto", "id_marca"), "id_produto", "left")
+            .groupBy(*keys).agg(
+                F.sum("receita").alias("receita"), F.sum("_priced_rows").alias("_priced_rows"),
+                F.count("id_produto").alias("produtos"), F.countDistinct("id_marca").alias("marcas"),
+                F.sum("units").alias("units")))
+    return _side_by_side(keys, _order_sums(t, *keys).filter(known), sold).select(
+        *keys, F.col("qtd_pedidos").cast("bigint"),
+        money(F.col(revenue)).alias("receita_total"),
+        round_ratio(F.col(revenue), F.col(priced)).alias("ticket_medio"),
+        F.col("units").cast("bigint").alias("qtd_itens"),
+        F.col("produtos").cast("bigint").alias("qtd_produtos_distintos"),
+        F.col("marcas").cast("bigint").alias("qtd_marcas_distintas"))
 
 
 def _finalised_sales(t: Tables, by_state: bool = True) -> DataFrame:

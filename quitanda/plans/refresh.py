@@ -14,6 +14,8 @@ import warnings
 import time
 import traceback
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from quitanda.functions.calendar import ntz_literal
 from quitanda.operators import checks as C
 from quitanda.operators.versions import month_start
 from quitanda.plans import loading, marts, quality
-from quitanda.sources.conform import trusted_schema
+from quitanda.sources.conform import AUDIT_COLUMNS, trusted_schema
 from quitanda.sources.tables import SCHEMAS, Tables
 
 
@@ -136,14 +138,32 @@ RANKING_ORDER = ["ano", "mes", "mes_referencia", "regiao", "sgl_uf_entrega", "id
                  "receita_total", "preco_medio_unitario"]
 
 
-def orders_touching(pedido: DataFrame, months: list[dt.date]) -> DataFrame:
-    """All versions of the orders that have some version dated in ``months``.
+def in_months(column: str, months: list[dt.date]) -> F.Column:
+    """The date lies in one of ``months`` (first days), as ranges that a file scan can skip by."""
+    def after(m: dt.date) -> dt.date:
+        return dt.date(m.year + m.month // 12, m.month % 12 + 1, 1)
+    return reduce(or_, [(F.col(column) >= F.lit(m)) & (F.col(column) < F.lit(after(m))) for m in months], F.lit(False))
 
-    An order's month comes from its latest version, so the whole id is kept
-    and results outside ``months`` are discarded after computing.
+
+def orders_touching(pedido: DataFrame, dated: F.Column) -> DataFrame:
+    """All versions of the orders that have some version meeting ``dated``.
+
+    An order's date comes from its latest version, so the whole id is kept
+    and results for other dates are discarded after computing.
     """
-    ids = (pedido.filter(month_start("data").isin(*months)).select("id").distinct())
-    return pedido.join(ids, "id", "left_semi")
+    return pedido.join(pedido.filter(dated).select("id").distinct(), "id", "left_semi").select(pedido.columns)
+
+
+def tables_of_months(t: Tables, months) -> Tables:
+    """The tables with only the orders that touch ``months``, for questions about these months alone."""
+    return t.replace(pedido=orders_touching(t.pedido, in_months("data", _as_dates(months))))
+
+
+def tables_of_target_month(t: Tables, year: int, month: int) -> Tables:
+    """The tables with only the calendar days that belong to the month, and the orders that touch them."""
+    days = t.calendario.filter((F.col("ano") == year) & (F.col("mes") == month))
+    dated = F.col("data").isin([r[0] for r in days.select("data").distinct().collect()])
+    return t.replace(calendario=days, pedido=orders_touching(t.pedido, dated))
 
 
 def _write_months(df: DataFrame, path: str, column: str, months: list[dt.date] | None) -> None:
@@ -177,7 +197,7 @@ def refresh_region_ranking(spark: SparkSession, t: Tables, path: str, months=Non
         _write_months(ranking, path, "mes_referencia", None)
     else:
         months = _as_dates(months)
-        scoped = t.replace(pedido=orders_touching(t.pedido, months))
+        scoped = tables_of_months(t, months)
         ranking = marts.region_ranking(scoped).filter(F.col("mes_referencia").isin(*months))
         _write_months(ranking, path, "mes_referencia", months)
     return read_ranking(spark, path)
@@ -207,7 +227,7 @@ def refresh_kpi_months(spark: SparkSession, t: Tables, path: str, cutoff) -> Dat
     months = [r[0] for r in touched_months(t.pedido, cutoff).collect()]
     if not months:
         return spark.createDataFrame([], spark.read.parquet(path).select(*KPI_ORDER).schema)
-    scoped = t.replace(pedido=orders_touching(t.pedido, months))
+    scoped = tables_of_months(t, months)
     rows = marts.sales_kpis(scoped).filter(F.col("mes_ano").isin(*months))
     _write_months(rows, path, "mes_ano", months)
     return spark.read.parquet(path).filter(F.col("mes_ano").isin(*months)).select(*KPI_ORDER)
@@ -248,6 +268,48 @@ def merge_order_versions(current: DataFrame | None, changes: DataFrame) -> DataF
     return merged if untouched is None else untouched.select(*ORDER_COLUMNS).unionByName(merged)
 
 
+# Catalog changes -------------------------------------------------------------
+
+CATALOG_KEYS = {"marca": ["id"], "produto": ["id"], "meta": ["ano", "mes", "id_marca"]}
+
+
+def merge_rows(current: DataFrame, changes: DataFrame, key: list[str], at: dt.datetime) -> DataFrame:
+    """Merge changed and new rows into a stored table with creation and update times.
+
+    A change with a stored key replaces the values, keeps the creation time and is
+    updated at ``at``. A new key comes with its own times, or ``at`` where ``changes``
+    has no such column. Keys are unique on both sides and not NULL.
+    """
+    held, merged_at = F.col("_held").isNotNull(), ntz_literal(at)
+    before = current.select(*key, F.col("criado_em").alias("_created"), F.lit(True).alias("_held"))
+    own = {c: F.col(c) if c in changes.columns else merged_at for c in AUDIT_COLUMNS}
+    merged = changes.join(before, key, "left").withColumns({
+        "criado_em": F.when(held, F.col("_created")).otherwise(own["criado_em"]),
+        "atualizado_em": F.when(held, merged_at).otherwise(own["atualizado_em"])})
+    untouched = current.join(changes.select(*key), key, "left_anti")
+    return untouched.select(current.columns).unionByName(merged.select(current.columns))
+
+
+def merge_catalog(spark: SparkSession, t: Tables, changes: Tables, dst: str, at: dt.datetime) -> DataFrame:
+    """Write new versions of brands, products and targets with ``changes`` merged in.
+
+    Returns all stored rows in one shape: tabela, id (the brand for targets), ano, mes,
+    nome, valor, criado_em, atualizado_em.
+    """
+    parts = []
+    for name, key in CATALOG_KEYS.items():
+        path = f"{dst}/{name}"
+        merge_rows(t.get(name), changes.get(name), key, at).write.parquet(path)
+        rows = spark.read.parquet(path)
+        target = marts.target_column(rows) if name == "meta" else None
+        shape = {"id": "id_marca", "ano": "ano", "mes": "mes", "valor": target} if target else {"id": "id", "nome": "nome"}
+        kinds = {"id": "bigint", "ano": "int", "mes": "int", "nome": "string", "valor": "decimal(20,2)"}
+        parts.append(rows.select(F.lit(name).alias("tabela"), *(
+            (F.col(shape[c]) if c in shape else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()),
+            *AUDIT_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Daily run -------------------------------------------------------------------
 
 def trusted_tables(spark: SparkSession, raw_dir: str, trusted_dir: str) -> Tables:

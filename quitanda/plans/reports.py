@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quitanda.functions.money import line_value, money, percent, round_ratio
-from quitanda.operators.materialize import materialize
+from quitanda.operators.materialize import materialize, stored
 from quitanda.operators.versions import current_orders, distinct_lines, live, month_start
 from quitanda.plans.quality import order_line_sums
 from quitanda.sources.tables import Tables
@@ -146,36 +146,24 @@ def order_value_quantiles_by_state(t: Tables, accuracy: int = 10000) -> DataFram
 
 
 def approx_regional_analysis(t: Tables) -> DataFrame:
-    """The regional analysis with estimated distinct orders, products and
-    brands. Sums are exact; order counts come from the per-order roll-up
-    (exact at no extra cost), products and brands from sketches."""
-    from quitanda.plans.marts import _order_line_rollup, _products
-    rolled = _order_line_rollup(t, month_start("data").alias("mes_ano"), "sgl_uf_entrega",
-                                "vlr_total").filter(F.col("sgl_uf_entrega").isNotNull())
-    sums = rolled.groupBy("mes_ano", "sgl_uf_entrega").agg(
-        F.count(F.lit(1)).alias("qtd_pedidos"),
-        F.sum(F.col("vlr_total") * F.col("joined_rows")).alias("receita"),
-        F.sum("units").alias("qtd_itens"))
-    orders = (current_orders(t.pedido).filter(F.col("sgl_uf_entrega").isNotNull())
-              .select(F.col("id").alias("id_pedido"), month_start("data").alias("mes_ano"),
-                      "sgl_uf_entrega"))
-    # Distinct products per month and state before the product lookup, so a
-    # best-selling product meets the lookup once per group, not once per line.
-    lines = (distinct_lines(t.pedido_item.filter(live()), "id_produto").select("id_pedido", "id_produto")
-             .join(orders, "id_pedido")
-             .select("mes_ano", "sgl_uf_entrega", "id_produto").distinct()
-             .join(_products(t).select("id_produto", "id_marca"), "id_produto", "left"))
-    # Four branches read these (month, state, product) rows: compute them once.
-    lines = materialize(lines)
-    keys = ["mes_ano", "sgl_uf_entrega"]
-    products = approx_distinct(lines, keys, "id_produto", "qtd_produtos_distintos")
-    brands = approx_distinct(lines, keys, "id_marca", "qtd_marcas_distintas")
-    out = sums.join(products, keys, "left").join(brands, keys, "left")
-    return out.select(
+    """The regional analysis with estimated distinct products and brands.
+
+    Sums and order counts are exact. One pass over the lines sums them per month,
+    state and product; the sketches read that small table.
+    """
+    from quitanda.plans.marts import _order_sums, _product_sums, _products, _side_by_side
+    keys, known = ["mes_ano", "sgl_uf_entrega"], F.col("sgl_uf_entrega").isNotNull()
+    rows = stored(_product_sums(t, *keys).filter(known)
+                  .join(_products(t).select("id_produto", "id_marca"), "id_produto", "left"), "product-sums")
+    sums = _side_by_side(keys, _order_sums(t, *keys).filter(known),
+                         rows.groupBy(*keys).agg(F.sum("receita").alias("receita"), F.sum("units").alias("units")))
+    products = approx_distinct(rows, keys, "id_produto", "qtd_produtos_distintos")
+    brands = approx_distinct(rows, keys, "id_marca", "qtd_marcas_distintas")
+    return sums.join(products, keys, "left").join(brands, keys, "left").select(
         *keys, F.col("qtd_pedidos").cast("double"), money(F.col("receita")).alias("receita_total"),
-        F.col("qtd_itens").cast("bigint"),
-        F.coalesce(F.col("qtd_produtos_distintos"), F.lit(0.0)).alias("qtd_produtos_distintos"),
-        F.coalesce(F.col("qtd_marcas_distintas"), F.lit(0.0)).alias("qtd_marcas_distintas"))
+        F.col("units").cast("bigint").alias("qtd_itens"),
+        F.coalesce("qtd_produtos_distintos", F.lit(0.0)).alias("qtd_produtos_distintos"),
+        F.coalesce("qtd_marcas_distintas", F.lit(0.0)).alias("qtd_marcas_distintas"))
 
 
 def sales_anomalies(t: Tables, window_days: int = 28, threshold: float = 3.0,

@@ -11,6 +11,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from quitanda.operators.versions import current_orders
 from quitanda.plans import loading
 from quitanda.sources.conform import conform, read_csv
 from quitanda.sources.tables import Tables
@@ -150,3 +151,43 @@ def test_long_values_are_quarantined(spark):
     loading.load_trusted(spark, t.replace(cliente_pii=clients), dst, AT, "tester", ["cliente_pii"])
     assert [(r.chave, list(r.motivos)) for r in loading.read_quarantine(spark, dst, ["cliente_pii"]).collect()] == [
         ("2", ["length:cpf"])]
+
+
+def test_load_reads_the_lines_once_and_writes_json_for_rejected_rows_only(spark, small_dir):
+    t = Tables(spark, small_dir)
+    parents = {n: loading.tag_table(t.get(n), n, {}, AT) for n in ("produto", "pedido")}
+    table = loading.tag_table(t.pedido_item, "pedido_item", parents, AT)
+    assert "pedido_item.parquet" not in table._jdf.queryExecution().executedPlan().toString()
+    rows = table.groupBy(F.size("motivos") > 0, F.col(loading.ROW_JSON).isNotNull()).count().collect()
+    assert {(r[0], r[1]) for r in rows} <= {(True, True), (False, False)}
+
+
+def test_later_extract_is_appended_once(spark):
+    t = _with_parents(spark)
+    dst = tempfile.mkdtemp(prefix="load-")
+    loading.load_trusted(spark, t, dst, AT, "tester")
+    later = dt.datetime(2024, 4, 1)
+    base = t.pedido.filter("id IN (100, 101)")
+    orders = (base.filter("id = 100").withColumns({"atualizado_em": F.lit("2024-04-01").cast("timestamp_ntz"),
+                                                   "status": F.lit("CANCELADO")})
+              .unionByName(base.filter("id = 101"))  # stored already
+              .unionByName(base.filter("id = 101").withColumn("id", F.lit(200).cast("bigint")))
+              .unionByName(base.filter("id = 101").withColumns({"id": F.lit(201).cast("bigint"), "sgl_uf_entrega": F.lit("x1")})))
+    lines = frame(spark, "pedido_item", [
+        (1, 100, 10, "N", 2, D("100.00")), (50, 103, 10, "N", 1, D("1.00")), (51, 200, 10, "N", 1, D("1.00")),
+        (51, 200, 10, "N", 1, D("1.00")), (52, 201, 10, "N", 1, D("1.00"))])
+    extract = t.replace(pedido=orders, pedido_item=lines)
+    counts = {r.tabela: tuple(r)[1:] for r in loading.append_extract(spark, extract, dst, AT, "tester").collect()}
+    assert counts == {"pedido": (4, 1, 1, 1, 1, 6), "pedido_item": (5, 2, 0, 1, 2, 8)}
+    current = {r.id: r for r in current_orders(spark.read.parquet(f"{dst}/trusted/pedido")).collect()}
+    assert len(current) == 6 and (current[100].status, current[100].atualizado_em) == ("CANCELADO", later)
+    again = {r.tabela: tuple(r)[1:] for r in loading.append_extract(spark, extract, dst, AT, "tester").collect()}
+    assert again == {"pedido": (4, 0, 0, 1, 3, 6), "pedido_item": (5, 0, 0, 1, 4, 8)}
+
+
+def test_lines_without_ids_get_new_ones(spark):
+    path = f"{tempfile.mkdtemp(prefix='lines-')}/pedido_item"
+    frame(spark, "pedido_item", [(7, 1, 1, "N", 1, D("1.00"))]).write.parquet(path)
+    twins = frame(spark, "pedido_item", [(None, 2, 1, "N", 1, D("1.00"))] * 3)
+    new = [r.id for r in loading.add_lines_without_ids(twins, path).collect()]
+    assert len(set(new)) == 3 and min(new) > 7 and spark.read.parquet(path).count() == 4

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from quitanda.plans import marts
+from quitanda.plans import marts, refresh
 from quitanda.sources.tables import Tables
 
 
@@ -46,3 +46,14 @@ def test_prepared_marts_do_not_rescan_the_lines(spark, small_dir):
     prepared = marts.prepare(Tables(spark, small_dir))
     plan = _plan(marts.best_sellers_by_state(prepared))
     assert "pedido_item.parquet" not in plan and "REPARTITION_BY_COL" not in plan
+
+
+@pytest.mark.parametrize("name", ["sales_kpis", "sales_kpis_as_documented", "regional_analysis"])
+def test_lines_are_read_once(spark, small_dir, name):
+    plan = _plan(getattr(marts, name)(Tables(spark, small_dir)))
+    assert sum("pedido_item.parquet" in line for line in plan.splitlines()) == 1
+
+
+def test_month_questions_skip_other_months_in_the_scan(spark, small_dir):
+    scoped = refresh.tables_of_months(Tables(spark, small_dir), ["2023-11-01"])
+    assert "GreaterThanOrEqual(data,2023-11-01)" in _plan(scoped.pedido)

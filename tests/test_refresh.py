@@ -106,3 +106,12 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for build, a, b in zip(builders, few, many):
         assert_same_rows(a, b, build.__name__)
+
+
+def test_merged_rows_keep_creation_and_renew_update_times(spark):
+    at = dt.datetime(2025, 1, 1)
+    t1 = dt.datetime(2024, 5, 1)
+    current = frame(spark, "marca", [(1, "Alfa", T0, T0), (2, "Beta", T0, T0)])
+    changes = frame(spark, "marca", [(2, "Beta", t1, t1), (3, "Gama ", t1, t1)])
+    merged = {tuple(r) for r in refresh.merge_rows(current, changes, ["id"], at).collect()}
+    assert merged == {(1, "Alfa", T0, T0), (2, "Beta", T0, at), (3, "Gama ", t1, t1)}
