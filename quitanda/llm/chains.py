@@ -57,6 +57,35 @@ class Lanes:
         earlier = np.arange(later, len(scores)) - np.repeat(self.width[:-1], self.width[1:])
         return alpha * beta, step * (alpha[earlier].T @ ahead[later:]), scale
 
+    def expected(self, scores: np.ndarray, first: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state probabilities and expected transitions of ``marginals``, in the precision of ``scores``.
+
+        Scores and probabilities are states by rows here: with few states and many
+        sequences, each operation then runs over long stretches of memory.
+        """
+        first, step = first.astype(scores.dtype)[:, None], step.astype(scores.dtype)
+        back, chances, moves = np.ascontiguousarray(step.T), np.empty_like(scores), np.zeros(step.shape)
+        scale = np.empty(scores.shape[1], scores.dtype)
+        spans = list(zip(self.start.tolist(), self.width.tolist(), strict=False))
+        before = None
+        for low, width in spans:
+            now = scores[:, low:low + width] * (first if before is None else back @ before[:, :width])
+            total = now.sum(0)
+            now /= total
+            chances[:, low:low + width], scale[low:low + width], before = now, total, now
+        ahead = None
+        for low, width in reversed(spans):
+            rows = slice(low, low + width)
+            later = scores[:, rows] / scale[rows]
+            if ahead is not None:
+                longer = ahead.shape[1]
+                moves += chances[:, low:low + longer] @ ahead.T
+                beta = step @ ahead
+                chances[:, low:low + longer] *= beta
+                later[:, :longer] *= beta
+            ahead = later
+        return chances, moves * step
+
     def log_likelihood(self, scale: np.ndarray) -> np.ndarray:
         """Natural log-likelihood of each sequence."""
         return np.bincount(self.owner, np.log(scale)[self.place], len(self.sizes))

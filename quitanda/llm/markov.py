@@ -10,7 +10,7 @@ Spark adds them up.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
@@ -28,8 +28,7 @@ STATES = 8
 OWN_CLASS = 4096  # most frequent words with a class of their own
 SHARED = 1024  # classes of all other words
 KNOWN_HERE = 65_536  # most frequent words whose counts every task holds; the rest are joined
-START_SHARE = 64  # the first rounds read one training document in so many
-START_ROUNDS = 8
+ROUNDS = 9
 END = b" "  # no word contains a blank
 
 
@@ -126,24 +125,39 @@ def _encoded(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[in
         yield i, flat, ids, classes, lanes
 
 
-def retrained(docs: DataFrame, vocabulary: Vocabulary, model: Model) -> Model:
-    """One Baum-Welch round: expected counts of each task, added up by Spark, become the new model."""
+def _classes(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The word classes of each text, two bytes a word, so that no round has to split texts again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, step, emit = (np.zeros_like(x) for x in (model.first, model.step, model.emit))
         for batch in batches:
-            for *_, classes, lanes in _encoded(batch, vocabulary):
-                ordered = np.empty_like(classes)
+            rows = [vocabulary.encode([*ascii_words(t), END])[1].astype("<u2").tobytes() for t in text_bytes(batch)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["classes"])
+    return run
+
+
+def retrained(encoded: DataFrame, model: Model) -> Model:
+    """One Baum-Welch round over ``encoded`` (classes): expected counts of each task, added up by Spark, become the new model."""
+    # Only the ratio between states matters here, so each class is scaled to keep single precision exact enough.
+    scores = np.ascontiguousarray((model.emit / model.emit.max(1, keepdims=True)).T, np.float32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, step, emit = np.zeros_like(model.first), np.zeros_like(model.step), np.zeros_like(model.emit.T)
+        for batch in batches:
+            texts = batch.column("classes").to_pylist()
+            for i, j in slices([len(t) for t in texts], 1 << 21):
+                classes = np.frombuffer(b"".join(texts[i:j]), "<u2")
+                lanes = Lanes(np.array([len(t) // 2 for t in texts[i:j]]))
+                ordered = np.empty(len(classes), np.int64)
                 ordered[lanes.place] = classes
-                states, moves, _ = lanes.marginals(model.emit[ordered], model.first, model.step)
-                first += states[:lanes.width[0]].sum(0)
+                states, moves = lanes.expected(scores[:, ordered], model.first, model.step)
+                first += states[:, :lanes.width[0]].sum(1)
                 step += moves
                 for k in range(STATES):
-                    emit[:, k] += np.bincount(ordered, states[:, k], len(emit))
-        every = np.concatenate([first, step.ravel(), emit.ravel()])
+                    emit[k] += np.bincount(ordered, states[k], emit.shape[1])
+        every = np.concatenate([first, step.ravel(), emit.T.ravel()])
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(every)), pa.array(every[every > 0])], ["at", "value"])
 
     sums = np.zeros(model.first.size + model.step.size + model.emit.size)
-    for row in docs.select("text").mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value")).collect():
+    for row in encoded.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value")).collect():
         sums[row[0]] = row[1]
     first, step, emit = np.split(sums, np.cumsum([STATES, STATES * STATES]))
     step, emit = step.reshape(STATES, STATES) + 0.1, emit.reshape(-1, STATES)
@@ -153,12 +167,12 @@ def retrained(docs: DataFrame, vocabulary: Vocabulary, model: Model) -> Model:
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> Model:
-    """Tell the states apart on a share of the documents, then count over all of them."""
+    """Baum-Welch with every round over all documents."""
     model = first_model()
-    part = stored(docs.where(F.pmod(F.xxhash64("text"), F.lit(START_SHARE)) == 0).select("text"), "training-start")
-    for _ in range(START_ROUNDS):
-        model = retrained(part, vocabulary, model)
-    return retrained(docs, vocabulary, model)
+    encoded = stored(docs.select("text").mapInArrow(_classes(vocabulary), "classes binary"), "training-classes")
+    for _ in range(ROUNDS):
+        model = retrained(encoded, model)
+    return model
 
 
 SCORES = ("row long, doc_id long, n_tokens long, known_here long, log_counts double, log_classes double, "

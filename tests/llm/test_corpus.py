@@ -161,6 +161,18 @@ def test_forward_matches_enumeration():
         total_moves += sum((weight * (paths[:, t] == 0) * (paths[:, t + 1] == 1)).sum() for t in range(n - 1)) / weight.sum()
         start += n
     assert moves[0, 1] == pytest.approx(total_moves)
+    by_state, same_moves = lanes.expected(np.ascontiguousarray(ordered.T), first, step)
+    assert np.allclose(by_state.T, chances) and np.allclose(same_moves, moves)
+
+
+def test_states_differ_when_few_texts_are_distinct(spark):
+    rng = random.Random(10)
+    texts = [" ".join(rng.choices(half, k=300)) for half in (WORDS[:60], WORDS[60:])] * 40
+    table = docs(spark, texts)
+    _, vocabulary = markov.count_words(table)
+    emit = markov.train(table, vocabulary).emit
+    seen = emit[:len(vocabulary.known)]
+    assert (seen.max(1) > 2 * seen.min(1)).mean() > 0.9
 
 
 def test_language_model_counts_and_beats_word_counts(spark):
