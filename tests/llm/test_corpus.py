@@ -226,3 +226,12 @@ def test_quotes_rebuild_conversations(spark):
     assert got == {1: (None, 1, 0, rows[0][1]), 2: (None, 2, 0, "Thanks"), 3: (None, 3, 0, ""), 4: (1, 1, 1, "Use a pin."),
                    5: (2, 2, 1, "Welcome"), 6: (4, 1, 2, "A pin?"), 7: (None, 7, 0, "Thanks"), 8: (7, 7, 1, "Sure"),
                    9: (None, 9, 0, "Hm")}
+
+
+def test_common_lines_do_not_choose_the_parent(spark):
+    rows = [(1, "Hello,\nwhere is the key?\nBye"), (2, "Hello,\nlunch at noon?"), (3, "> Hello,\n> where is the key?\n> Bye\nUnder the mat."),
+            (4, "Hello,\nis it raining?"), (5, "> Hello,\n> where is the key?\nI have it."),
+            (6, "> Bob wrote:\n> > Hello,\n> > is it raining?\n> Under the mat.\nThanks")]
+    rows += [(i, f"Hello,\nnumber {i}") for i in range(7, 130)] + [(130, "> Hello,\n> where is the key?\nFound it?")]
+    got = {r.message_id: r.parent_id for r in quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert {k: v for k, v in got.items() if v} == {3: 1, 5: 1, 6: 3, 130: 1}
