@@ -24,7 +24,7 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 KEYWORDS = (b"passw", b"secret", b"token", b"api")
-STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+STRING = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")  # a name before "=" is no part of its value
 LONG = 16
 # Encodings from the narrowest alphabet to the widest.
 ENCODINGS = (("decimal", "0123456789"), ("hex", "0123456789abcdef"), ("hex", "0123456789ABCDEF"),

@@ -235,3 +235,11 @@ def test_common_lines_do_not_choose_the_parent(spark):
     rows += [(i, f"Hello,\nnumber {i}") for i in range(7, 130)] + [(130, "> Hello,\n> where is the key?\nFound it?")]
     got = {r.message_id: r.parent_id for r in quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert {k: v for k, v in got.items() if v} == {3: 1, 5: 1, 6: 3, 130: 1}
+
+
+def test_random_value_after_its_name(spark):
+    rng = random.Random(11)
+    keys = [base64.b64encode(rng.randbytes(30)).decode() for _ in range(30)]  # made up for the test
+    texts = [f"export AWS_SECRET_ACCESS_KEY={k}" for k in keys]
+    clean = [r.text for r in secrets.redact_secrets(docs(spark, texts)).collect()]
+    assert clean.count("export AWS_SECRET_ACCESS_KEY=[secret]") >= 27
