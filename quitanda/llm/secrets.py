@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,24 +121,24 @@ def tested_strings(text: str) -> Iterator[tuple[int, int, float]]:
             yield at + m.start(), at + m.end(), randomness(m[0]) or 0.0
 
 
-def _histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
+def _tests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash, length class and histogram bin of each batch's distinct long strings."""
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            counts.update((length_class(end - start), _bin(score)) for start, end, score in tested_strings(text or ""))
-    if counts:
-        rows = [(a, b, n) for (a, b), n in counts.items()]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["length", "bin", "strings"])
+        rows = {(xxhash.xxh64_intdigest(text[start:end].encode()) - (1 << 63), length_class(end - start), _bin(score))
+                for text in batch.column("text").to_pylist() if text for start, end, score in tested_strings(text)}
+        columns = list(zip(*rows, strict=True)) or [()] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["string", "length", "bin"])
 
 
 def discovery_limits(docs: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, int]:
     """Benjamini-Hochberg over all tested strings of ``docs``: the least accepted histogram bin per length class.
 
+    Each distinct string is one test, however often it is copied.
     The histogram has at most 32 x 241 cells, however large the corpus.
     """
-    table = docs.select("text").mapInArrow(_histogram, "length long, bin long, strings long")
+    table = docs.select("text").mapInArrow(_tests, "string long, length long, bin long").distinct()
     counts: dict[int, dict[int, int]] = {}
-    for row in table.groupBy("length", "bin").agg(F.sum("strings").alias("strings")).collect():
+    for row in table.groupBy("length", "bin").agg(F.count("*").alias("strings")).collect():
         counts.setdefault(row["length"], {})[row["bin"]] = row["strings"]
     limits = {}
     for length, bins in counts.items():

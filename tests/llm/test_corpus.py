@@ -243,3 +243,10 @@ def test_random_value_after_its_name(spark):
     texts = [f"export AWS_SECRET_ACCESS_KEY={k}" for k in keys]
     clean = [r.text for r in secrets.redact_secrets(docs(spark, texts)).collect()]
     assert clean.count("export AWS_SECRET_ACCESS_KEY=[secret]") >= 27
+
+
+def test_copies_do_not_move_the_limits(spark):
+    rng = random.Random(12)
+    keys = [base64.b64encode(rng.randbytes(18)).decode() for _ in range(10)]  # made up for the test
+    once = secrets.discovery_limits(docs(spark, [*keys, "internationalization"]))
+    assert once and secrets.discovery_limits(docs(spark, [*keys, *["internationalization"] * 9000])) == once
