@@ -4,11 +4,14 @@ Only suffixes that start at minimisers are kept: where the hash of a few words i
 smallest nearby. Equal passages have equal minimisers, so they keep the same suffixes.
 Sorting puts suffixes with a common beginning next to each other; neighbours from
 different texts are compared and their match is extended to the left and right.
+The order is one of hashes, and a passage's other holder need not be a neighbour. So
+the 50-word windows around shared suffixes are also grouped by hash, which finds every
+shared window at every place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +46,9 @@ class Powers:
             self.up, self.down = (np.cumprod(f, dtype=np.uint64) for f in factors)
 
 
-def suffix_places(words: list[bytes], powers: Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Kept suffixes of a text: place, hash of their first ``ANCHOR`` words, and of four times as many."""
+def word_runs(words: list[bytes], powers: Powers) -> tuple[Callable[..., np.ndarray], np.ndarray]:
+    """A function that hashes runs of ``words`` by place and size, and the minimiser of each ``WINDOW`` grams."""
     n = len(words)
-    if n < MIN_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     powers.reach(n)
     hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers.up[:n], dtype=np.uint64)])
@@ -55,9 +56,17 @@ def suffix_places(words: list[bytes], powers: Powers) -> tuple[np.ndarray, np.nd
     def run_hash(at: np.ndarray, size: int | np.ndarray) -> np.ndarray:
         mixed = (sums[at + size] - sums[at]) * powers.down[at]
         return (mixed ^ mixed >> np.uint64(32)) * np.uint64(BASE)
-    grams = run_hash(np.arange(n - GRAM + 1), GRAM)
-    nearby = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)
-    places = np.unique(np.arange(len(nearby)) + nearby.argmin(1))
+    nearby = np.lib.stride_tricks.sliding_window_view(run_hash(np.arange(n - GRAM + 1), GRAM), WINDOW)
+    return run_hash, np.arange(len(nearby)) + nearby.argmin(1)
+
+
+def suffix_places(words: list[bytes], powers: Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Kept suffixes of a text: place, hash of their first ``ANCHOR`` words, and of four times as many."""
+    n = len(words)
+    if n < MIN_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+    run_hash, minimisers = word_runs(words, powers)
+    places = np.unique(minimisers)
     places = places[places + ANCHOR <= n]
     return places, run_hash(places, ANCHOR), run_hash(places, np.minimum(4 * ANCHOR, n - places))
 
@@ -73,6 +82,20 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(places, pa.int64())], ["anchor", "ahead", "text_key", "place"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the windows of ``MIN_WORDS`` words whose first minimiser is one of the text's shared places."""
+    powers = Powers()
+    for batch in batches:
+        for text, key, places in zip(text_bytes(batch), batch.column("text_key").to_pylist(),
+                                     batch.column("places").to_pylist(), strict=True):
+            words = ascii_words(text)
+            run_hash, minimisers = word_runs(words, powers)
+            starts = np.flatnonzero(np.isin(minimisers[:len(words) - MIN_WORDS + 1], places))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(run_hash(starts, MIN_WORDS).view(np.int64)), pa.array(np.full(len(starts), key, np.int64)),
+                 pa.array(starts)], ["window", "text_key", "start"])
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of neighbours with equal anchors in different texts, from rows in suffix order.
 
@@ -181,19 +204,29 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     edges = near.where("other_key IS NULL").select(ORDER).repartition(1).sortWithinPartitions(*ORDER)
     pairs = near.union(edges.mapInArrow(_neighbours, NEAR)).where("other_key IS NOT NULL")
     pairs = stored(pairs.groupBy("text_key", "other_key", "shift").agg(F.collect_set("place").alias("places")), "suffix-pairs")
-    matched = stored(pairs.select("text_key").union(pairs.select("other_key")).distinct(), "matched-texts")
-    texts = stored(keyed.join(small_side(matched), "text_key", "left_semi").groupBy("text_key")
+    several = F.min("text_key") < F.max("text_key")
+    anchors = stored(suffixes.groupBy("anchor").agg(several.alias("several")).where("several").select("anchor"), "shared-anchors")
+    matched = stored(suffixes.join(small_side(anchors), "anchor").groupBy("text_key")
+                     .agg(F.collect_set("place").alias("places")), "matched-texts")
+    texts = stored(keyed.join(small_side(matched.select("text_key")), "text_key", "left_semi").groupBy("text_key")
                    .agg(F.first("text").alias("text")), "texts")
     around = "text_key long, other_key long, shift long, start long, end long, before binary, after binary"
     spans = (pairs.join(texts, "text_key").mapInArrow(_matches, around)
              .join(texts.withColumnRenamed("text_key", "other_key"), "other_key")
              .mapInArrow(_extended, "text_key long, other_key long, start long, end long"))
+    windows = stored(texts.join(matched, "text_key").select("text_key", "text", "places")
+                     .mapInArrow(_windows, "window long, text_key long, start long"), "windows")
+    holders = stored(windows.groupBy("window").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+                     .where("low < high"), "shared-windows")
+    shared = windows.join(small_side(holders), "window").select(
+        "text_key", F.when(F.col("text_key") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other_key"),
+        "start", (F.col("start") + MIN_WORDS).alias("end"))
     words = F.size(F.expr(r"array_remove(split(text, '[ \\t\\n\\x0B\\f\\r]+'), '')"))
     copies = stored(keyed.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"),
                                                   F.max("doc_id").alias("last_id"), F.max(words).alias("words")), "text-copies")
     whole = copies.where((F.col("copies") > 1) & (F.col("words") >= MIN_WORDS)).select(
         "text_key", F.col("text_key").alias("other_key"), F.lit(0).cast("long").alias("start"), F.col("words").cast("long").alias("end"))
-    found = (spans.union(whole).groupBy("text_key")
+    found = (spans.union(shared).union(whole).groupBy("text_key")
              .agg(F.collect_set(F.struct("start", "end", "other_key")).alias("spans"))
              .mapInArrow(_merged, "text_key long, start long, end long, other_key long"))
     named = stored(found.join(copies.select(F.col("text_key").alias("other_key"), "first_id", "last_id"), "other_key"), "passages")

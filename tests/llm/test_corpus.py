@@ -250,3 +250,13 @@ def test_copies_do_not_move_the_limits(spark):
     keys = [base64.b64encode(rng.randbytes(18)).decode() for _ in range(10)]  # made up for the test
     once = secrets.discovery_limits(docs(spark, [*keys, "internationalization"]))
     assert once and secrets.discovery_limits(docs(spark, [*keys, *["internationalization"] * 9000])) == once
+
+
+def test_passage_among_many_with_the_same_beginning(spark):
+    rng = random.Random(13)
+    start = prose(rng, 45)
+    passages = [f"{start} {prose(rng, 10)}" for _ in range(20)]
+    texts = [f"{prose(rng, 20)} {p} {i} {prose(rng, 20)}" for p in passages for i in range(2)]
+    texts += [f"{prose(rng, 20)} {start} {i} {prose(rng, 30)}" for i in range(300)]
+    got = {(r.doc_id, r.other_doc_id) for r in suffixes.repeated_passages(docs(spark, texts)).collect()}
+    assert got == {(i, i ^ 1) for i in range(40)}
