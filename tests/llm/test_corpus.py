@@ -260,3 +260,11 @@ def test_passage_among_many_with_the_same_beginning(spark):
     texts += [f"{prose(rng, 20)} {start} {i} {prose(rng, 30)}" for i in range(300)]
     got = {(r.doc_id, r.other_doc_id) for r in suffixes.repeated_passages(docs(spark, texts)).collect()}
     assert got == {(i, i ^ 1) for i in range(40)}
+
+
+def test_every_occurrence_in_one_document(spark):
+    rng = random.Random(14)
+    passage = prose(rng, 60)
+    texts = [" ".join(f"{prose(rng, 30)} {passage}" for _ in range(20)), f"{prose(rng, 10)} {passage} {prose(rng, 10)}"]
+    got = {(r.doc_id, r.start, r.end) for r in suffixes.repeated_passages(docs(spark, texts)).collect()}
+    assert got == {(1, 10, 70), *((0, 90 * i + 30, 90 * i + 90) for i in range(20))}
