@@ -13,8 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quitanda.plans import (analyses, dimensions, governance, loading, marts, quality, refresh,
-                            reports)
+from quitanda.plans import (analyses, assortment, dimensions, governance, identities, loading, marts, quality,
+                            refresh, reports)
 from quitanda.session import new_run_folder, shared_folder
 from quitanda.sources.tables import SCHEMAS, Tables
 
@@ -380,6 +380,24 @@ def sales_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_anomalies(_tables(spark, source_dir))
 
 
+# Assortment and customers ------------------------------------------------
+
+def list_price_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assortment.list_price_deviation(_tables(spark, source_dir))
+
+
+def product_abc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assortment.product_abc_curve(_tables(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assortment.products_bought_together(_tables(spark, source_dir))
+
+
+def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identities.resolve_customer_identities(_tables(spark, source_dir).cliente_pii)
+
+
 # Stored tables and pipelines ---------------------------------------------
 
 def rebuild_refined_marts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,57 +8,35 @@ built with partial aggregation, is as small as the number of distinct
 values, and joins back to the rows on (group, value).
 
 When even the histogram of a group can be large (a rank over all customers
-by spend has about one distinct value per customer), ``buckets`` splits
-the value range into ordered buckets at approximate quantiles: each bucket
-is ranked in its own task, and exact per-bucket counts give each bucket's
-offset. Equal values always fall in the same bucket, so ranks stay exact.
+by spend has about one distinct value per customer), ``spread`` reads the
+ranks off running totals instead, which no single task computes alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quitanda.operators.totals import totals_before
 
-def _bucket_of(value: str, cuts: list[float]) -> Column:
-    """Bucket index in descending value order, NULLs first (-1)."""
-    col = F.col(value)
-    ascending = sum((F.when(col >= F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
-    return F.when(col.isNull(), F.lit(-1)).otherwise(F.lit(len(cuts)) - ascending)
 
-
-def rank_desc(df: DataFrame, group: list[str], value: str, name: str,
-              buckets: int | None = None) -> DataFrame:
+def rank_desc(df: DataFrame, group: list[str], value: str, name: str, spread: bool = False) -> DataFrame:
     """Add ``name``: SQL ``rank()`` by ``value`` descending, NULLs first, per ``group``.
 
     Ties share a rank and the next rank skips, exactly as ``rank()`` does.
     An empty ``group`` ranks over all rows. Group keys and the value may be
-    NULL; a NULL group is its own group. ``buckets`` (for numeric values)
-    spreads the histogram over that many ordered buckets; ``name`` is then bigint, else int.
+    NULL; a NULL group is its own group. ``spread`` suits values that are
+    nearly all distinct; ``name`` is then bigint, else int.
     """
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
     keys = [*group, value]
-    renamed = {k: f"_rank_key{i}" for i, k in enumerate(keys)}
-    if buckets and buckets > 1:
-        probes = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(counts.filter(F.col(value).isNotNull())
-                          .approxQuantile(value, probes, 0.001)))
-        counts = counts.withColumn("_bucket", _bucket_of(value, cuts))
-        sizes = counts.groupBy(*group, "_bucket").agg(F.sum("_n").alias("_bn"))
-        earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, -1)
-        offsets = sizes.select(*group, "_bucket",
-                               F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_off"))
-        off_keys = [*group, "_bucket"]
-        offsets = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in off_keys], "_off")
-        counts = counts.join(offsets, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in off_keys]) \
-            .drop(*[f"_o_{k}" for k in off_keys])
-        within = Window.partitionBy(*group, "_bucket").orderBy(F.col(value).desc_nulls_first())
+    if spread:
+        ranks = totals_before(df, group, value, {"_n": F.count(F.lit(1))}).withColumn(name, F.col("_n_before") + 1)
     else:
-        counts = counts.withColumn("_off", F.lit(0))
-        within = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_first())
-    before = F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.select(*[F.col(k).alias(renamed[k]) for k in keys],
-                          (F.col("_off") + F.coalesce(before, F.lit(0)) + 1).cast("bigint" if buckets else "int").alias(name))
-    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
+        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        before = (Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_first())
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        ranks = counts.withColumn(name, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int"))
+    renamed = {k: f"_rank_key{i}" for i, k in enumerate(keys)}
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()]
+    ranks = ranks.select(*[F.col(k).alias(r) for k, r in renamed.items()], name)
     return df.join(ranks, cond, "inner").drop(*renamed.values())

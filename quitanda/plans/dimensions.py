@@ -108,11 +108,10 @@ def _scores(df: DataFrame, group: list[str]) -> DataFrame:
         df.agg(F.count(F.lit(1)).alias("_n"))
     scored = df.withColumn("_neg_f", -F.col("frequencia_compras")) \
         .withColumn("_neg_v", -F.col("valor_total"))
-    # A customer histogram has about one value per customer, so each rank is
-    # spread over ordered buckets instead of one task per snapshot.
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for value, rank in (("recencia_dias", "_r_rank"), ("_neg_f", "_f_rank"), ("_neg_v", "_v_rank")):
-        scored = rank_desc(scored, group, value, rank, buckets=buckets)
+    # Days and purchase counts have few distinct values; nearly every spend differs.
+    for value, rank, spread in (("recencia_dias", "_r_rank", False), ("_neg_f", "_f_rank", False),
+                                ("_neg_v", "_v_rank", True)):
+        scored = rank_desc(scored, group, value, rank, spread)
     scored = scored.join(n, group) if group else scored.crossJoin(n)
 
     def score(rank_col: str) -> F.Column:

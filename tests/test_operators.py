@@ -86,7 +86,7 @@ def test_bucketed_rank_equals_window_rank(spark):
             for _ in range(800)]
     df = spark.createDataFrame(rows, "g string, v int").withColumn("rid", F.monotonically_increasing_id())
     for group in (["g"], []):
-        ours = rank_desc(df, group, "v", "r", buckets=7).select("rid", "r")
+        ours = rank_desc(df, group, "v", "r", spread=True).select("rid", "r")
         w = Window.partitionBy(*group).orderBy(F.col("v").desc_nulls_first())
         theirs = df.select("rid", F.rank().over(w).alias("r"))
         assert sorted(ours.collect()) == sorted(theirs.collect()), group
