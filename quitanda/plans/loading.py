@@ -2,9 +2,9 @@
 
 Per table, parents first:
 
-1. collapse exact repeated rows (and, for orders, keep each id's latest
+1. conform to the trusted schema (aliases, types, defaults);
+2. collapse exact repeated rows (and, for orders, keep each id's latest
    version); what is dropped is counted as ``descartadas``;
-2. conform to the trusted schema (aliases, types, defaults);
 3. tag each remaining row with every rule it breaks: NOT NULL, length,
    range, state pattern, duplicate key among remaining rows, and a
    reference to a parent row that was not accepted. Rejection therefore
@@ -33,6 +33,7 @@ from quitanda.functions.money import percent
 from quitanda.operators import constraints as R
 from quitanda.operators.keys import assign_keys
 from quitanda.operators.materialize import stored
+from quitanda.operators.parts import merge_into_parts, write_parts
 from quitanda.operators.versions import latest_version
 from quitanda.plans.quality import STATE_PATTERN
 from quitanda.session import shared_folder
@@ -82,13 +83,16 @@ FACT_TABLES = {"pedido", "pedido_item"}
 
 
 def collapse(df: DataFrame, name: str) -> DataFrame:
-    """Exact repeats count once; orders keep each id's latest version.
+    """Rows with equal values count once; orders keep each id's latest version.
+
+    Values are compared as typed in the trusted schema; columns beyond it do not count.
 
     Fact tables are first hash-partitioned on their key, so removing
     repeats, keeping the latest version and counting key duplicates all run
     on that one partitioning instead of shuffling the table for each.
     """
-    out = (df.repartition(*KEYS[name]) if name in FACT_TABLES else df).distinct()
+    df = df.repartition(*KEYS[name]) if name in FACT_TABLES else df
+    out = df.dropDuplicates(trusted_schema(name).names)
     if name == "pedido":
         out = latest_version(out, "id")
     return out
@@ -153,16 +157,15 @@ def row_as_received(columns: dict[str, str]) -> F.Column:
 
 def tag_table(raw: DataFrame, name: str, parents: dict[str, DataFrame], at: dt.datetime
               ) -> DataFrame:
-    """Collapse, conform and tag one table; ``parents`` are tagged parents.
+    """Conform, collapse and tag one table; ``parents`` are tagged parents.
 
     Rejected rows also get themselves as received, as JSON. Orders and lines
     are stored before their references are checked, so that each file is read
     and shuffled once however many references its rows have.
     """
-    collapsed = collapse(raw, name)
-    columns = received_columns(collapsed, name)
+    columns = received_columns(raw, name)
     copies = {place: F.col(c) for c, place in columns.items() if place != c}
-    tagged = own_rules(conform(collapsed.withColumns(copies), name, at, keep=tuple(copies)), name)
+    tagged = own_rules(collapse(conform(raw.withColumns(copies), name, at, keep=tuple(copies)), name), name)
     if name == "categoria":
         tagged = _cascade_categories(tagged)
     if name in FACT_TABLES:
@@ -248,7 +251,7 @@ def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | Non
         good = R.accepted(table).drop(ROW_JSON)
         if name == "calendario":
             good = fill_calendar_labels(good)
-        good.write.mode("overwrite").parquet(f"{dst}/trusted/{name}")
+        write_table(good, f"{dst}/trusted/{name}", name)
         bad = quarantine_rows(table, name)
         bad.write.mode("overwrite").parquet(f"{dst}/quarantine/{name}")
         # Parquet files know their row counts, so counting reads no column.
@@ -266,17 +269,25 @@ def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | Non
 GROWING = {"pedido": "atualizado_em", "pedido_item": None}
 
 
+def write_table(good: DataFrame, path: str, name: str) -> None:
+    """Store a table's accepted rows; rows that later versions may replace lie in parts by key."""
+    if GROWING.get(name):
+        write_parts(good, path, *KEYS[name])
+    else:
+        good.write.mode("overwrite").parquet(path)
+
+
 def append_extract(spark: SparkSession, t: Tables, layer: str, at: dt.datetime | None = None,
                    user: str | None = None) -> DataFrame:
     """Add a later extract of orders and lines to the trusted layer ``layer``.
 
     The load's rules judge the extract, but parents are looked up among all
-    stored rows, and a stored key is no duplicate. Both tables only grow: a
-    changed order is appended as a newer version, and readers take each order's
-    latest version, so an append costs as much as the extract and not as much as
-    the layer. Adding an extract again, after a crash too, changes no stored row.
+    stored rows, and a stored key is no duplicate. New lines are appended. A later
+    version of an order replaces the stored one, and only the parts of the table that
+    hold new or changed orders are rewritten. Adding an extract again, after a crash
+    too, changes no stored row.
 
-    Returns one row per table: tabela, lidas, novas, atualizadas (newer versions),
+    Returns one row per table: tabela, lidas, novas, atualizadas (replaced),
     rejeitadas, descartadas (repeated or older rows), armazenadas (rows stored now).
     """
     shared_folder(spark)
@@ -289,24 +300,26 @@ def append_extract(spark: SparkSession, t: Tables, layer: str, at: dt.datetime |
         if received is None:
             warnings.warn(f"no file for table {name}; it is skipped", stacklevel=2)
             continue
-        parents = {p: spark.read.parquet(f"{layer}/trusted/{p}").withColumn(R.REASONS, no_reasons)
+        parents = {p: spark.read.schema(trusted_schema(p)).parquet(f"{layer}/trusted/{p}").withColumn(R.REASONS, no_reasons)
                    for _, p, _ in REFERENCES[name]}
         table = tag_table(received, name, parents, at)
         bad = stored(quarantine_rows(table, name), f"rejected-{name}")
         good = stored(R.accepted(table).drop(ROW_JSON), f"accepted-{name}")
         path, key = f"{layer}/trusted/{name}", KEYS[name]
-        held = (spark.read.parquet(path).join(good.select(*key), key, "left_semi")
+        held = (spark.read.schema(good.schema).parquet(path).join(good.select(*key), key, "left_semi")
                 .groupBy(*key).agg(F.max(version or key[0]).alias("_held")))
         newer = F.col(version) > F.col("_held") if version else F.lit(False)
         changes = stored(good.join(held, key, "left").withColumn("_new", F.col("_held").isNull())
                          .where(F.col("_new") | newer).select(*good.columns, "_new"), f"changes-{name}")
         added, changed, rejected_n = changes.where("_new").count(), changes.where("NOT _new").count(), bad.count()
-        changes.drop("_new").write.mode("append").parquet(path)
+        if version:
+            merge_into_parts(changes.drop("_new"), path, *key)
+        else:
+            changes.drop("_new").write.mode("append").parquet(path)
         bad.write.mode("append").parquet(f"{layer}/quarantine/{name}")
-        now = spark.read.parquet(path)
         read = received.count()
         metrics.append((name, read, added, changed, rejected_n, read - added - changed - rejected_n,
-                        (now.select(*key).distinct() if version else now).count()))
+                        spark.read.schema(good.schema).parquet(path).count()))
         log_rows.append((f"trusted.{name}", at, user, added + changed))
     spark.createDataFrame(log_rows, LOG_SCHEMA).write.mode("append").parquet(f"{layer}/log_ingestao")
     return spark.createDataFrame(metrics, "tabela string, lidas bigint, novas bigint, atualizadas bigint, "

@@ -4,6 +4,7 @@ reasons, rejections cascade, and CSV extracts keep every value."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from decimal import Decimal as D
@@ -11,8 +12,8 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from quitanda.operators.versions import current_orders
-from quitanda.plans import loading
+from quitanda.operators.parts import merge_into_parts, write_parts
+from quitanda.plans import loading, quality
 from quitanda.sources.conform import conform, read_csv
 from quitanda.sources.tables import Tables
 from tests.fixtures import T0, frame, golden_tables
@@ -130,6 +131,33 @@ def test_load_fills_columns_that_files_lack(spark):
     assert stored("produto", "id_marca") == {1, 2}
 
 
+def test_orders_without_times_and_numbers_written_differently_load(spark):
+    folder, dst = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="load-")
+    t = _with_parents(spark)
+    orders = t.pedido.dropDuplicates(["id"]).drop("atualizado_em", "criado_em")
+    lines = t.pedido_item.select(*(F.col(c).cast("string").alias(c) for c in t.pedido_item.columns))
+    _delivery(t, folder, pedido=orders, pedido_item=lines.unionByName(lines.withColumn("id", F.concat(F.lit("0"), "id"))))
+    counts = {r.tabela: r for r in loading.load_trusted(spark, Tables(spark, folder), dst, AT, "tester").collect()}
+    assert counts["pedido"].aceitas > 0 and counts["pedido"].descartadas == 0
+    assert {r[0] for r in spark.read.parquet(f"{dst}/trusted/pedido").select("atualizado_em").collect()} == {AT}
+    plain = tempfile.mkdtemp(prefix="load-")
+    once = {r.tabela: r for r in loading.load_trusted(spark, t, plain, AT, "tester").collect()}
+    assert counts["pedido_item"].aceitas == once["pedido_item"].aceitas > 0
+
+
+def test_merge_rewrites_only_the_parts_it_touches(spark):
+    path = f"{tempfile.mkdtemp(prefix='parts-')}/orders"
+    table = spark.range(40).selectExpr("id", "'old' AS status")
+    write_parts(table, path, "id", 10)
+    before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/*/*.parquet")}
+    merge_into_parts(spark.createDataFrame([(13, "new"), (40, "new")], "id long, status string"), path, "id", 10)
+    after = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/*/*.parquet")}
+    same = {f for f in before if after.get(f) == before[f]}
+    assert {os.path.basename(os.path.dirname(f)) for f in same} == {"faixa=0", "faixa=2", "faixa=3"}
+    rows = {r.id: r.status for r in spark.read.parquet(path).collect()}
+    assert rows == {i: "new" if i in (13, 40) else "old" for i in range(41)} and spark.read.parquet(path).count() == 41
+
+
 def test_missing_file_is_reported_and_skipped(spark):
     folder, dst = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="load-")
     t = _with_parents(spark)
@@ -179,8 +207,10 @@ def test_later_extract_is_appended_once(spark):
     extract = t.replace(pedido=orders, pedido_item=lines)
     counts = {r.tabela: tuple(r)[1:] for r in loading.append_extract(spark, extract, dst, AT, "tester").collect()}
     assert counts == {"pedido": (4, 1, 1, 1, 1, 6), "pedido_item": (5, 2, 0, 1, 2, 8)}
-    current = {r.id: r for r in current_orders(spark.read.parquet(f"{dst}/trusted/pedido")).collect()}
-    assert len(current) == 6 and (current[100].status, current[100].atualizado_em) == ("CANCELADO", later)
+    stored = spark.read.parquet(f"{dst}/trusted/pedido")
+    assert not quality.check_unique_keys(t.replace(pedido=stored)).filter("target = 'pedido.id' AND observed > 0").count()
+    current = {r.id: r for r in stored.collect()}
+    assert stored.count() == len(current) == 6 and (current[100].status, current[100].atualizado_em) == ("CANCELADO", later)
     again = {r.tabela: tuple(r)[1:] for r in loading.append_extract(spark, extract, dst, AT, "tester").collect()}
     assert again == {"pedido": (4, 0, 0, 1, 3, 6), "pedido_item": (5, 0, 0, 1, 4, 8)}
 
