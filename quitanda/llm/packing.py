@@ -10,6 +10,7 @@ dealt over more windows.
 from __future__ import annotations
 
 import heapq
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,11 @@ from quitanda.llm.common import read_table, slices, tokenizer_path, worker_memor
 CAPACITY = 4096
 END_ID = 2
 WINDOWS = 256  # sequences that are balanced together
+TINY = 512  # neighbouring pieces are balanced as one up to this length
+LEAST = 16  # a piece counts as so many ids at least when pieces are gathered
+MARKS = ".,;:!?"  # marks that often end a word
+# The merge rules know bytes as letters: these stand for the bytes 127 to 160 and 173, all others above 32 for themselves.
+BYTES = {b: 289 + i for i, b in enumerate([*range(127, 161), 173])}
 PIECE = 1024  # what is left of a document after its full windows is cut at this length
 SCHEMA = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -32,25 +38,47 @@ class ChunkEncoder:
     """Token ids of texts, encoding each distinct chunk between blanks once.
 
     The vocabulary's pre-tokenizer never joins across white space, so a text's ids
-    are those of its chunks in order. ``remembered`` bounds the chunks held.
+    are those of its chunks in order. It also parts a word from the mark behind it, so
+    plain words go straight to the merge rules. ``remembered`` bounds the chunks held:
+    when it is reached, those not seen since the last time are forgotten.
     """
 
-    def __init__(self, path: str, remembered: int = 800_000):
+    def __init__(self, path: str, remembered: int = 150_000):
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
         self.remembered = remembered
         self.known: dict[str, bytes] = {"": b""}
+        self.before: dict[str, bytes] = {}
         # A lone zero byte is one token, which no chunk without that byte can contain.
         self.mark, = self._ids(["\0"])[0].tolist()
+        self.ends = dict(zip(MARKS, (ids.tobytes() for ids in self._ids(list(MARKS))), strict=True)) | {"": b""}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: list[str]) -> None:
-        odd = [c for c in chunks if "\0" in c]
+    def _learn(self, chunks: set[str]) -> None:
+        plain = []
+        for chunk in chunks:
+            ids = self.before.get(chunk)
+            if ids is None:
+                end = chunk[-1] if chunk[-1] in MARKS else ""
+                word = chunk[:len(chunk) - len(end)]
+                if not word.isalpha() or max(word) > "\xff" or len(word) > 64:
+                    plain.append(chunk)
+                    continue
+                word = word.lower()
+                ids = self.known.get(word) or self.before.get(word)
+                if ids is None:
+                    merged = [t.id for t in self.merge(word if word.isascii() else word.encode().decode("latin-1").translate(BYTES))]
+                    ids = self.known[word] = struct.pack(f"<{len(merged)}I", *merged)
+                ids += self.ends[end]
+            self.known[chunk] = ids
+        odd = [c for c in plain if "\0" in c]
         self.known.update(zip(odd, (ids.tobytes() for ids in self._ids(odd)), strict=True))
-        plain = [c for c in chunks if "\0" not in c]
+        plain = [c for c in plain if "\0" not in c]
         groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
-        for group, ids in zip(groups, self._ids([" \0 ".join([*g, ""]) for g in groups]), strict=True):
+        for group in groups:
+            ids, = self._ids([" \0 ".join([*group, ""])])
             ends, data, start = (np.flatnonzero(ids == self.mark) * 4).tolist(), ids.tobytes(), 0
             for chunk, end in zip(group, ends, strict=True):
                 self.known[chunk] = data[start:end]
@@ -58,13 +86,11 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > self.remembered:
-            self.known = {"": b""}
-        found = [list(map(self.known.get, p)) for p in parts]
-        self._learn(list({c for p, f in zip(parts, found, strict=True) if None in f
-                          for c, ids in zip(p, f, strict=True) if ids is None}))
-        return [b"".join(map(self.known.__getitem__, p) if None in f else f) for p, f in zip(parts, found, strict=True)]
+            self.before, self.known = self.known, {"": b""}
+        parts = [t.replace("\n", " ").split(" ") for t in texts]
+        self._learn(set().union(*parts) - self.known.keys())
+        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
 def _encoder(path: str) -> ChunkEncoder:
@@ -110,6 +136,13 @@ def fitting_windows(sizes: list[int], capacity: int = CAPACITY) -> np.ndarray:
         windows = max(windows + 1, windows * most // capacity)
 
 
+def places_of_pieces(sizes: list[int], capacity: int = CAPACITY) -> np.ndarray:
+    """The window of each piece. Neighbours that are tiny stay together, so their number does not matter."""
+    blocks = list(slices(sizes, min(TINY, capacity)))
+    places = fitting_windows([sum(sizes[i:j]) for i, j in blocks], capacity)
+    return np.repeat(places, [j - i for i, j in blocks])
+
+
 def _packed(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path)
@@ -127,7 +160,7 @@ def _packed(path: str, capacity: int):
 
         def balanced(pieces: list[tuple]) -> pa.RecordBatch:
             nonlocal sequence
-            places = fitting_windows([len(p[2]) // 4 for p in pieces], capacity)
+            places = places_of_pieces([len(p[2]) // 4 for p in pieces], capacity)
             filled: dict[int, int] = {}
             offsets = []
             for place, piece in zip(places.tolist(), pieces, strict=True):
@@ -153,7 +186,7 @@ def _packed(path: str, capacity: int):
                     sequence += len(full)
                 if not rest:
                     continue
-                *ready, (last, _) = slices([len(p[2]) // 4 for p in rest], WINDOWS * capacity)
+                *ready, (last, _) = slices([max(LEAST, len(p[2]) // 4) for p in rest], WINDOWS * capacity)
                 for k, m in ready:
                     yield balanced(rest[k:m])
                 rest = rest[last:]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -70,6 +71,28 @@ def test_windows_are_near_equal():
     assert totals.max() <= 4096 and totals.max() - totals.min() < 150
 
 
+def test_many_tiny_texts_are_balanced_in_little_memory():
+    sizes = [2] * 500_000
+    tracemalloc.start()
+    places = packing.places_of_pieces(sizes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    totals = np.bincount(places, weights=sizes)
+    assert len(places) == len(sizes) and totals.max() <= 4096 and totals.sum() == 1_000_000 and totals.min() > 3000
+    assert peak < 100e6
+
+
+def test_remembered_chunks_are_bounded_and_ids_stay_right():
+    rng = random.Random(12)
+    encoder = packing.ChunkEncoder(tokenizer_path("word_bpe_49k.json"), 300)
+    letters = [chr(i) for i in range(33, 0x180)]
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 9))) + rng.choice(["", ".", "'s"]) for _ in range(90)) for _ in range(60)]
+    for i in range(0, len(texts), 5):
+        ids = encoder.tokenizer.encode_batch(texts[i:i + 5], add_special_tokens=False)
+        assert encoder.encode(texts[i:i + 5]) == [np.array(e.ids, "<u4").tobytes() for e in ids]
+        assert len(encoder.known) < 1500
+
+
 def test_known_secrets_and_random_strings(spark):
     rng = random.Random(3)
     keys = [base64.b64encode(rng.randbytes(36)).decode() for _ in range(30)]
