@@ -9,6 +9,7 @@ from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label", "part")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``most`` bytes of text, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for i, j in slices(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist(), most):
+            yield batch.slice(i, j - i)
+
+
 def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The texts of a batch as UTF-8 bytes; null reads as empty."""
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]

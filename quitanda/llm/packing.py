@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quitanda.llm.common import read_table, slices, tokenizer_path, worker_memory
+from quitanda.llm.common import read_table, slices, small_batches, tokenizer_path, worker_memory
 
 CAPACITY = 4096
 END_ID = 2
@@ -170,7 +170,7 @@ def _packed(path: str, capacity: int):
             sequence += int(places.max()) + 1
             return rows(pieces, sequences, offsets)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             doc_ids = batch.column("doc_id").to_pylist()
             for i, j in slices([len(t) for t in texts], 1 << 20):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quitanda.llm.common import fold, labelled_sample, read_table, slices, text_bytes
+from quitanda.llm.common import fold, labelled_sample, read_table, slices, small_batches, text_bytes
 
 DIMS = 32
 BUCKETS = 1 << 13  # words share this many vectors by hash, so the table has a fixed size
@@ -48,9 +48,9 @@ def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     places, signs = index_vectors()
     sums = np.zeros(BUCKETS * DIMS)
     seen = np.zeros(BUCKETS)
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = text_bytes(batch)
-        for i, j in slices([len(t) for t in texts], 1 << 23):
+        for i, j in slices([len(t) for t in texts], 1 << 19):
             gap = np.full(NEIGHBOURS, -1)
             words = np.concatenate([x for t in texts[i:j] for x in (tokens(t), gap)])
             seen += np.bincount(words[words >= 0], minlength=BUCKETS)
@@ -79,7 +79,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 def features(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
     """Mean and spread of each text's word vectors, and its length on a log scale."""
     out = np.zeros((len(texts), 2 * DIMS + 1), np.float32)
-    for i, j in slices([len(t) for t in texts], 1 << 20):
+    for i, j in slices([len(t) for t in texts], 1 << 18):
         ids = [tokens(t) for t in texts[i:j]]
         sizes = np.array([len(x) for x in ids])
         full = i + np.flatnonzero(sizes)
@@ -152,7 +152,7 @@ def quality_model(docs: DataFrame, labels: DataFrame, usable: Column, sample: in
     vectors = word_vectors(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), batch.column("part"), pa.array(list(features(text_bytes(batch), vectors)))],
                 ["label", "part", "x"])
@@ -173,7 +173,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: in
     rest = docs.drop("quality_score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = net.predict(features(text_bytes(batch), vectors))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              [*batch.schema.names, "quality_score"])
