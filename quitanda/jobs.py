@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quitanda.plans import (analyses, assortment, dimensions, governance, identities, loading, marts, quality,
-                            refresh, reports)
+                            refresh, reports, star)
 from quitanda.session import new_run_folder, shared_folder
 from quitanda.sources.tables import SCHEMAS, Tables
 
@@ -398,6 +398,11 @@ def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFra
     return identities.resolve_customer_identities(_tables(spark, source_dir).cliente_pii)
 
 
+def sales_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the sales star schema and read each fact back through its keys."""
+    return star.sales_star_schema(spark, _tables(spark, source_dir), f"{new_run_folder(spark, 'star')}/tables")
+
+
 # Stored tables and pipelines ---------------------------------------------
 
 def rebuild_refined_marts(spark: SparkSession, source_dir: str) -> DataFrame:
