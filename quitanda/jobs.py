@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quitanda.plans import (analyses, assortment, dimensions, governance, identities, loading, marts, quality,
+from quitanda.plans import (analyses, assortment, backlog, dimensions, governance, identities, loading, marts, quality,
                             refresh, reports, star)
 from quitanda.session import new_run_folder, shared_folder
 from quitanda.sources.tables import SCHEMAS, Tables
@@ -294,6 +294,10 @@ def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(dst)
 
 
+def status_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return backlog.status_backlog(_tables(spark, source_dir).pedido_status_evento)
+
+
 def status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimensions.status_history(_tables(spark, source_dir).pedido_status_evento)
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from quitanda import jobs
-from quitanda.plans import (analyses, assortment, dimensions, governance, identities, loading, marts, quality,
+from quitanda.plans import (analyses, assortment, backlog, dimensions, governance, identities, loading, marts, quality,
                             refresh, reports)
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -86,6 +86,7 @@ CASES = {
     "channel_monthly_sales": reports.CHANNEL_MONTHLY_SALES_SQL,
     "campaign_performance": reports.CAMPAIGN_PERFORMANCE_SQL,
     "state_share_of_month": reports.STATE_SHARE_OF_MONTH_SQL,
+    "status_backlog": backlog.STATUS_BACKLOG_SQL,
     "list_price_deviation": assortment.LIST_PRICE_DEVIATION_SQL,
     "product_abc_curve": assortment.PRODUCT_ABC_CURVE_SQL,
     "products_bought_together": assortment.PRODUCTS_BOUGHT_TOGETHER_SQL,
