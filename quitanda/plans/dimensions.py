@@ -14,7 +14,7 @@ from quitanda.functions.calendar import day_label
 from quitanda.functions.money import line_value, money, percent, round_ratio
 from quitanda.operators.hierarchy import ancestor_closure, bounded_paths
 from quitanda.operators.history import change_runs, split_amount
-from quitanda.operators.materialize import materialize
+from quitanda.operators.materialize import materialize, stored
 from quitanda.operators.ranking import rank_desc
 from quitanda.operators.versions import current_orders, distinct_lines, live, month_start
 from quitanda.plans.marts import target_column
@@ -262,52 +262,51 @@ def monthly_brand_targets(meta: DataFrame) -> DataFrame:
 TARGET_DIMENSIONS = ["id_marca", "id_categoria", "id_canal", "id_geografia"]
 
 
-def target_attainment(targets: DataFrame, t: Tables) -> DataFrame:
-    """Sales against period targets whose dimensions may be NULL (matching
-    everything); period ends are inclusive.
-
-    Targets are grouped by which dimensions they name. For each such shape,
-    finalised sales are summed per (day, named dimensions) and joined to
-    the targets on (month, named dimensions) with the day inside the
-    period, so every join is an equi-join and no target meets a sale it
-    cannot match.
+def attainment_by_target(targets: DataFrame, t: Tables) -> DataFrame:
+    """``targets`` (id_meta, the target dimensions, period and valor) with vlr_realizado and perc_atingimento.
+
+    A NULL dimension matches every sale, also one where it is unknown; a category
+    covers its descendants; both period ends are inclusive. Periods may overlap, and a
+    sale counts in full for each target it matches.
+
+    The order lines are read once: sales per day and dimensions are stored. Targets are then
+    grouped by which dimensions they name. Each such shape sums the stored sales to its own
+    grain and joins them on (month, named dimensions), so no target meets a sale it cannot match.
     """
     # Sum per day, product, channel and city first, so the product lookup
     # joins aggregated rows, not every line of a best-selling product.
-    sales = (finalised_line_sales(t)
-             .groupBy("data", "id_produto", "id_canal", "id_geografia")
+    sales = (finalised_line_sales(t).groupBy("data", "id_produto", "id_canal", "id_geografia")
              .agg(F.sum("valor").alias("valor"))
-             .join(t.produto.select(F.col("id").alias("id_produto"), "id_marca", "id_categoria"),
-                   "id_produto"))
+             .join(t.produto.select(F.col("id").alias("id_produto"), "id_marca", "id_categoria"), "id_produto", "left")
+             .groupBy("data", *TARGET_DIMENSIONS).agg(F.sum("valor").alias("valor")))
+    sales = stored(sales, "daily-sales")
     shaped = targets.withColumn(
         "_shape", F.concat_ws(",", *[F.when(F.col(d).isNotNull(), F.lit(d)) for d in TARGET_DIMENSIONS]))
-    shapes = [r["_shape"] for r in shaped.select("_shape").distinct().collect()]
     months = F.explode(F.sequence(F.trunc("periodo_inicio", "month"),
                                   F.trunc("periodo_fim", "month"), F.expr("INTERVAL 1 MONTH")))
-    parts = []
-    for shape in shapes:
+    realised = targets.select("id_meta", F.lit(None).cast("decimal(38,2)").alias("_v")).limit(0)
+    for shape in [r["_shape"] for r in shaped.select("_shape").distinct().collect()]:
         dims = [d for d in shape.split(",") if d]
-        daily = (sales.groupBy("data", *dims).agg(F.sum("valor").alias("_v"))
-                 .withColumn("_mes", month_start("data")))
+        daily = sales.groupBy("data", *dims).agg(F.sum("valor").alias("_v"))
+        if "id_categoria" in dims:
+            closure = ancestor_closure(t.categoria, "id_categoria", "id_categoria_pai")
+            daily = (daily.join(closure, F.col("id_categoria") == F.col("descendente"))
+                     .withColumn("id_categoria", F.col("ancestral")).groupBy("data", *dims).agg(F.sum("_v").alias("_v")))
         tgt = (shaped.filter(F.col("_shape") == shape)
                .select("id_meta", "periodo_inicio", "periodo_fim", *dims, months.alias("_mes")))
-        matched = (tgt.join(daily, ["_mes", *dims])
-                   .filter(F.col("data").between(F.col("periodo_inicio"), F.col("periodo_fim")))
-                   .groupBy("id_meta").agg(F.sum("_v").alias("_v")))
-        parts.append(matched)
-    out = targets.select("id_meta", "valor")
-    if parts:
-        realised = parts[0]
-        for p in parts[1:]:
-            realised = realised.unionByName(p)
-        out = out.join(realised, "id_meta", "left")
-    else:
-        out = out.withColumn("_v", F.lit(None).cast("decimal(20,2)"))
+        realised = realised.unionByName(
+            tgt.join(daily.withColumn("_mes", month_start("data")), ["_mes", *dims])
+            .filter(F.col("data").between(F.col("periodo_inicio"), F.col("periodo_fim")))
+            .groupBy("id_meta").agg(F.sum("_v").alias("_v")))
     done = F.coalesce(F.col("_v"), F.lit(0))
-    return out.select("id_meta", money(F.col("valor")).alias("valor"),
-                      money(done).alias("vlr_realizado"),
-                      F.when(F.col("valor") > 0, percent(done, F.col("valor")))
-                      .alias("perc_atingimento"))
+    return targets.join(realised, "id_meta", "left").select(
+        "id_meta", *TARGET_DIMENSIONS, "periodo_inicio", "periodo_fim", money(F.col("valor")).alias("valor"),
+        money(done).alias("vlr_realizado"), F.when(F.col("valor") > 0, percent(done, F.col("valor"))).alias("perc_atingimento"))
+
+
+def target_attainment(targets: DataFrame, t: Tables) -> DataFrame:
+    """The figures of :func:`attainment_by_target` alone."""
+    return attainment_by_target(targets, t).select("id_meta", "valor", "vlr_realizado", "perc_atingimento")
 
 
 # Reference SQL (DuckDB, over the raw tables) stating what each query returns.
