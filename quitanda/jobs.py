@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quitanda.plans import (analyses, assortment, backlog, dimensions, governance, identities, loading, marts, quality,
-                            refresh, reports, star)
+                            reach, refresh, reports, star)
 from quitanda.session import new_run_folder, shared_folder
 from quitanda.sources.tables import SCHEMAS, Tables
 
@@ -402,6 +402,13 @@ def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFra
     return identities.resolve_customer_identities(_tables(spark, source_dir).cliente_pii)
 
 
+def customers_trailing_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the monthly customer summaries, then count each twelve months from them."""
+    path = f"{new_run_folder(spark, 'customer-summaries')}/table"
+    reach.store_customer_summaries(_tables(spark, source_dir).pedido, path)
+    return reach.customers_trailing_year(spark, path)
+
+
 def sales_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the sales star schema and read each fact back through its keys."""
     return star.sales_star_schema(spark, _tables(spark, source_dir), f"{new_run_folder(spark, 'star')}/tables")
