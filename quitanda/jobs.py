@@ -13,8 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quitanda.plans import (analyses, assortment, backlog, dimensions, governance, identities, loading, marts, quality,
-                            reach, refresh, reports, star)
+from quitanda.operators.materialize import intermediate_folder, removes_intermediate_tables
+from quitanda.plans import (analyses, assortment, backlog, dimensions, forecasts, governance, identities, loading, marts,
+                            privacy, quality, reach, refresh, reports, revisions, star)
 from quitanda.session import new_run_folder, shared_folder
 from quitanda.sources.tables import SCHEMAS, Tables
 
@@ -321,6 +322,26 @@ def pseudonymize_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(dst)
 
 
+def purge_inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a new version of the customer table without the personal data of those inactive since 2023."""
+    t = _tables(spark, source_dir)
+    return _stored(spark, "cliente_pii", privacy.purge_inactive_customers(t.cliente_pii, t.pedido, "2023-01-01"))
+
+
+@removes_intermediate_tables
+def erase_customers(spark: SparkSession, source_dir: str, requests: DataFrame) -> DataFrame:
+    """Load customers and orders, erase the people in ``requests`` (cliente_id) and list what is stored then.
+
+    The layer from before the erasure is removed at the end.
+    """
+    t = _tables(spark, source_dir)
+    layer, erased = intermediate_folder(spark, "trusted"), new_run_folder(spark, "trusted")
+    loading.load_trusted(spark, t, layer, tables=["cliente_pii", "calendario", "pedido"])
+    governance.pseudonymize(t.cliente_pii).write.parquet(f"{layer}/{privacy.PSEUDONYMS}")
+    privacy.erase_customers(spark, layer, requests, erased)
+    return privacy.customers_and_orders_held(spark, erased)
+
+
 def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     described = {name: loading.received_table(spark, t, name).schema for name in SCHEMAS}
@@ -368,6 +389,10 @@ def state_share_of_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.state_share_of_month(_tables(spark, source_dir))
 
 
+def monthly_revenue_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revisions.monthly_revenue_revisions(_tables(spark, source_dir).pedido)
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_distinct_customers_by_month(_tables(spark, source_dir))
 
@@ -402,6 +427,14 @@ def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFra
     return identities.resolve_customer_identities(_tables(spark, source_dir).cliente_pii)
 
 
+def customer_purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecasts.customer_purchase_propensity(_tables(spark, source_dir).pedido, "2024-10-01")
+
+
+def brand_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecasts.brand_sales_forecast(_tables(spark, source_dir), "2024-01-01")
+
+
 def customers_trailing_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the monthly customer summaries, then count each twelve months from them."""
     path = f"{new_run_folder(spark, 'customer-summaries')}/table"

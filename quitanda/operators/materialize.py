@@ -10,10 +10,18 @@ once to the shared checkpoint folder, which also survives lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 
 from quitanda.session import new_run_folder, shared_folder
 
+# Folders made within the innermost intermediate_tables block.
+_made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and read it from there."""
@@ -21,12 +29,47 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def intermediate_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared folder, removed at the end of the :func:`intermediate_tables` block around it, if any."""
+    path = new_run_folder(spark, name)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     Unlike a checkpoint, the copy lets each reader fetch only its columns and
     rows, and its size is known, so Spark can broadcast a small one.
     """
-    path = f"{new_run_folder(df.sparkSession, name)}/table"
+    path = f"{intermediate_folder(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made within the block when it ends, also if it fails.
+
+    Results that are read after the block must be written elsewhere within it.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def removes_intermediate_tables(job: Callable) -> Callable:
+    """Run ``job(spark, ...)``, whose result reads no intermediate table, in an :func:`intermediate_tables` block."""
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        with intermediate_tables(spark):
+            return job(spark, *args, **kwargs)
+    return run

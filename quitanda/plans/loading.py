@@ -32,7 +32,7 @@ from quitanda.functions.calendar import day_label
 from quitanda.functions.money import percent
 from quitanda.operators import constraints as R
 from quitanda.operators.keys import assign_keys
-from quitanda.operators.materialize import stored
+from quitanda.operators.materialize import removes_intermediate_tables, stored
 from quitanda.operators.parts import merge_into_parts, write_parts
 from quitanda.operators.versions import latest_version
 from quitanda.plans.quality import STATE_PATTERN
@@ -223,6 +223,7 @@ def received_table(spark: SparkSession, t: Tables, name: str) -> DataFrame | Non
     return None
 
 
+@removes_intermediate_tables
 def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | None = None,
                  user: str | None = None, tables: list[str] | None = None) -> DataFrame:
     """Load the raw tables into ``dst``: ``trusted/<table>``,
@@ -242,11 +243,11 @@ def load_trusted(spark: SparkSession, t: Tables, dst: str, at: dt.datetime | Non
     for name in names:
         received = received_table(spark, t, name)
         if received is None:
-            warnings.warn(f"no file for table {name}; it is skipped", stacklevel=2)
+            warnings.warn(f"no file for table {name}; it is skipped", stacklevel=3)
             continue
         table = tag_table(received, name, tagged, at)
         if name not in FACT_TABLES:
-            table = table.checkpoint(eager=True)
+            table = stored(table, f"tagged-{name}")
         tagged[name] = table
         good = R.accepted(table).drop(ROW_JSON)
         if name == "calendario":
@@ -277,6 +278,7 @@ def write_table(good: DataFrame, path: str, name: str) -> None:
         good.write.mode("overwrite").parquet(path)
 
 
+@removes_intermediate_tables
 def append_extract(spark: SparkSession, t: Tables, layer: str, at: dt.datetime | None = None,
                    user: str | None = None) -> DataFrame:
     """Add a later extract of orders and lines to the trusted layer ``layer``.
@@ -298,7 +300,7 @@ def append_extract(spark: SparkSession, t: Tables, layer: str, at: dt.datetime |
     for name, version in GROWING.items():
         received = received_table(spark, t, name)
         if received is None:
-            warnings.warn(f"no file for table {name}; it is skipped", stacklevel=2)
+            warnings.warn(f"no file for table {name}; it is skipped", stacklevel=3)
             continue
         parents = {p: spark.read.schema(trusted_schema(p)).parquet(f"{layer}/trusted/{p}").withColumn(R.REASONS, no_reasons)
                    for _, p, _ in REFERENCES[name]}

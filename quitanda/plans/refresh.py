@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from quitanda.functions.calendar import ntz_literal
 from quitanda.operators import checks as C
+from quitanda.operators.materialize import removes_intermediate_tables
 from quitanda.operators.versions import month_start
 from quitanda.plans import loading, marts, quality
 from quitanda.sources.conform import AUDIT_COLUMNS, trusted_schema
@@ -35,6 +36,7 @@ def _as_dates(values) -> list[dt.date]:
 
 # Refined marts -------------------------------------------------------------
 
+@removes_intermediate_tables
 def rebuild_refined_marts(spark: SparkSession, t: Tables, refined_dir: str,
                           builders: dict | None = None) -> DataFrame:
     """Rebuild each mart in full under ``refined_dir/<mart>``, replacing any
@@ -184,6 +186,7 @@ def _write_months(df: DataFrame, path: str, column: str, months: list[dt.date] |
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={m.isoformat()}")
 
 
+@removes_intermediate_tables
 def refresh_region_ranking(spark: SparkSession, t: Tables, path: str, months=None) -> DataFrame:
     """Store the uncut regional ranking partitioned by month at ``path``.
 

@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from quitanda import jobs
-from quitanda.plans import (analyses, assortment, backlog, dimensions, governance, identities, loading, marts, quality,
-                            refresh, reports)
+from quitanda.plans import (analyses, assortment, backlog, dimensions, governance, identities, loading, marts, privacy,
+                            quality, refresh, reports, revisions)
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -90,6 +90,8 @@ CASES = {
     "list_price_deviation": assortment.LIST_PRICE_DEVIATION_SQL,
     "product_abc_curve": assortment.PRODUCT_ABC_CURVE_SQL,
     "products_bought_together": assortment.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "purge_inactive_customers": privacy.PURGE_INACTIVE_CUSTOMERS_SQL,
+    "monthly_revenue_revisions": revisions.MONTHLY_REVENUE_REVISIONS_SQL,
     "resolve_customer_identities": identities.RESOLVE_CUSTOMER_IDENTITIES_SQL,
 }
 
