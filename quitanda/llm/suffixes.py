@@ -2,11 +2,10 @@
 
 Only suffixes that start at minimisers are kept: where the hash of a few words is the
 smallest nearby. Equal passages have equal minimisers, so they keep the same suffixes.
-Sorting puts suffixes with a common beginning next to each other; neighbours from
-different texts are compared and their match is extended to the left and right.
-The order is one of hashes, and a passage's other holder need not be a neighbour. So
-the 50-word windows around shared suffixes are also grouped by hash, which finds every
-shared window at every place.
+Sorting puts suffixes with a common beginning next to each other, and neighbours from
+different texts are matches. Each match is extended to the left and right, as far as the
+50 words around it are found in another text too. All holders of a match are extended,
+not just neighbours, so no shared window of 50 words is lost.
 """
 
 from __future__ import annotations
@@ -25,11 +24,10 @@ MIN_WORDS = 50
 GRAM = 5  # words hashed to pick minimisers
 WINDOW = 16  # neighbouring grams of which the smallest is picked
 ANCHOR = MIN_WORDS - WINDOW + 1  # a passage's first suffix still has so many words of it ahead
-REACH = MIN_WORDS  # words by which a match is extended on either side
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
-SUFFIX = "anchor long, ahead long, text_key long, place long"
-ORDER = ["anchor", "ahead", "text_key", "place"]
-NEAR = "text_key long, other_key long, shift long, place long, anchor long, ahead long"
+SUFFIX = "anchor long, text_key long, place long"
+ORDER = ["anchor", "text_key", "place"]
+MATCH = "anchor long, text_key long, place long, shared boolean"
 
 
 class Powers:
@@ -60,30 +58,28 @@ def word_runs(words: list[bytes], powers: Powers) -> tuple[Callable[..., np.ndar
     return run_hash, np.arange(len(nearby)) + nearby.argmin(1)
 
 
-def suffix_places(words: list[bytes], powers: Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Kept suffixes of a text: place, hash of their first ``ANCHOR`` words, and of four times as many."""
-    n = len(words)
-    if n < MIN_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+def suffix_places(words: list[bytes], powers: Powers) -> tuple[np.ndarray, np.ndarray]:
+    """Kept suffixes of a text: their places and the hashes of their first ``ANCHOR`` words."""
+    if len(words) < MIN_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     run_hash, minimisers = word_runs(words, powers)
     places = np.unique(minimisers)
-    places = places[places + ANCHOR <= n]
-    return places, run_hash(places, ANCHOR), run_hash(places, np.minimum(4 * ANCHOR, n - places))
+    places = places[places + ANCHOR <= len(words)]
+    return places, run_hash(places, ANCHOR)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     powers = Powers()
     for batch in batches:
         found = [suffix_places(ascii_words(t), powers) for t in text_bytes(batch)]
-        places, anchors, aheads = (np.concatenate(x) for x in zip(*found, strict=True)) if found else [np.empty(0)] * 3
+        places, anchors = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64), np.empty(0, np.uint64))
         keys = np.repeat(batch.column("text_key").to_numpy(), [len(p) for p, *_ in found])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchors.view(np.int64)), pa.array(aheads.view(np.int64)), pa.array(keys, pa.int64()),
-             pa.array(places, pa.int64())], ["anchor", "ahead", "text_key", "place"])
+            [pa.array(anchors.view(np.int64)), pa.array(keys, pa.int64()), pa.array(places, pa.int64())], ORDER)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the windows of ``MIN_WORDS`` words whose first minimiser is one of the text's shared places."""
+    """Extend matches: hashes of the ``MIN_WORDS`` words from each place on whose first minimiser is a match."""
     powers = Powers()
     for batch in batches:
         for text, key, places in zip(text_bytes(batch), batch.column("text_key").to_pylist(),
@@ -97,75 +93,30 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours with equal anchors in different texts, from rows in suffix order.
+    """Anchors that neighbours from different texts have in common, from rows in suffix order.
 
-    The first and the last row are returned too, without other_key: their other
+    The first and the last row are returned too, with shared false: their other
     neighbours are in the partitions before and after.
     """
-    names = [c.rsplit(maxsplit=1)[0] for c in NEAR.split(", ")]
-    last = [np.empty(0, np.int64)] * 4
-
-    def edge(row: list[np.ndarray]) -> pa.RecordBatch:
-        anchor, ahead, text, place = (pa.array(x) for x in row)
-        return pa.RecordBatch.from_arrays([text, pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), place, anchor, ahead], names)
+    def rows(columns: list[np.ndarray], shared: bool) -> pa.RecordBatch:
+        arrays = [pa.array(c) for c in columns]
+        return pa.RecordBatch.from_arrays([*arrays, pa.array(np.full(len(arrays[0]), shared))], [*ORDER, "shared"])
 
+    last = [np.empty(0, np.int64)] * 3
     for batch in batches:
         if not batch.num_rows:
             continue
         new = [c.to_numpy().astype(np.int64) for c in batch.columns]
         if not len(last[0]):
-            yield edge([x[:1] for x in new])
-        rows = [np.concatenate([old, x]) for old, x in zip(last, new, strict=True)]
-        anchor, _, text, place = rows
+            yield rows([x[:1] for x in new], False)
+        both = [np.concatenate([old, x]) for old, x in zip(last, new, strict=True)]
+        anchor, text, _ = both
         near = np.flatnonzero((anchor[1:] == anchor[:-1]) & (text[1:] != text[:-1]))
-        swap = text[near] > text[near + 1]
-        left, right = np.where(swap, near + 1, near), np.where(swap, near, near + 1)
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(x) for x in (text[left], text[right], place[left] - place[right], place[left])),
-             pa.nulls(len(near), pa.int64()), pa.nulls(len(near), pa.int64())], names)
-        last = [x[-1:] for x in rows]
+        near = near[np.unique(anchor[near], return_index=True)[1]]
+        yield rows([x[near] for x in both], True)
+        last = [x[-1:] for x in both]
     if len(last[0]):
-        yield edge(last)
-
-
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of overlapping anchors become matches, sent on with the words around them."""
-    names = ["text_key", "other_key", "shift", "start", "end", "before", "after"]
-    types = [*[pa.int64()] * 5, pa.binary(), pa.binary()]
-    for batch in batches:
-        out = []
-        for text, key, other, shift, places in zip(text_bytes(batch), *(batch.column(c).to_pylist() for c in (
-                "text_key", "other_key", "shift", "places")), strict=True):
-            words, places = ascii_words(text), np.unique(places)
-            breaks = np.flatnonzero(np.diff(places) > ANCHOR) + 1
-            for run in np.split(places, breaks):
-                start, end = int(run[0]), int(run[-1]) + ANCHOR
-                out.append((key, other, shift, start, end, b" ".join(words[max(0, start - REACH):start]),
-                            b" ".join(words[end:end + REACH])))
-        columns = list(zip(*out, strict=True)) or [()] * 7
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-
-def _common(a: list[bytes], b: list[bytes]) -> int:
-    return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-
-
-def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extend each match against the other text; long enough ones are returned for both texts."""
-    names = ["text_key", "other_key", "start", "end"]
-    for batch in batches:
-        out = []
-        for text, key, other, shift, start, end, before, after in zip(
-                text_bytes(batch), *(batch.column(c).to_pylist() for c in (
-                    "text_key", "other_key", "shift", "start", "end", "before", "after")), strict=True):
-            words = ascii_words(text)
-            there = start - shift
-            end += _common(after.split(), words[end - shift:end - shift + REACH])
-            start -= _common(before.split()[::-1], words[max(0, there - REACH):there][::-1])
-            if end - start >= MIN_WORDS:
-                out += [(key, other, start, end), (other, key, start - shift, end - shift)]
-        columns = list(zip(*out, strict=True)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+        yield rows(last, False)
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,25 +148,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     pieces = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    # Ranges of the whole order also split a passage that very many documents share.
     suffixes = stored(keyed.select("text_key", "text").mapInArrow(_suffixes, SUFFIX), "suffixes")
-    near = stored(suffixes.repartitionByRange(pieces, *ORDER).sortWithinPartitions(*ORDER).mapInArrow(_neighbours, NEAR),
+    # Ranges of the whole order also split a passage that very many documents share.
+    near = stored(suffixes.repartitionByRange(pieces, *ORDER).sortWithinPartitions(*ORDER).mapInArrow(_neighbours, MATCH),
                   "suffix-neighbours")
-    edges = near.where("other_key IS NULL").select(ORDER).repartition(1).sortWithinPartitions(*ORDER)
-    pairs = near.union(edges.mapInArrow(_neighbours, NEAR)).where("other_key IS NOT NULL")
-    pairs = stored(pairs.groupBy("text_key", "other_key", "shift").agg(F.collect_set("place").alias("places")), "suffix-pairs")
-    several = F.min("text_key") < F.max("text_key")
-    anchors = stored(suffixes.groupBy("anchor").agg(several.alias("several")).where("several").select("anchor"), "shared-anchors")
+    edges = near.where("NOT shared").select(ORDER).repartition(1).sortWithinPartitions(*ORDER)
+    anchors = stored(near.union(edges.mapInArrow(_neighbours, MATCH)).where("shared").select("anchor").distinct(), "shared-anchors")
     matched = stored(suffixes.join(small_side(anchors), "anchor").groupBy("text_key")
                      .agg(F.collect_set("place").alias("places")), "matched-texts")
-    texts = stored(keyed.join(small_side(matched.select("text_key")), "text_key", "left_semi").groupBy("text_key")
-                   .agg(F.first("text").alias("text")), "texts")
-    around = "text_key long, other_key long, shift long, start long, end long, before binary, after binary"
-    spans = (pairs.join(texts, "text_key").mapInArrow(_matches, around)
-             .join(texts.withColumnRenamed("text_key", "other_key"), "other_key")
-             .mapInArrow(_extended, "text_key long, other_key long, start long, end long"))
-    windows = stored(texts.join(matched, "text_key").select("text_key", "text", "places")
-                     .mapInArrow(_windows, "window long, text_key long, start long"), "windows")
+    windows = stored(keyed.select("text_key", "text").join(matched, "text_key").dropDuplicates(["text_key"])
+                     .select("text_key", "text", "places").mapInArrow(_windows, "window long, text_key long, start long"), "windows")
     holders = stored(windows.groupBy("window").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
                      .where("low < high"), "shared-windows")
     shared = windows.join(small_side(holders), "window").select(
@@ -226,7 +168,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                                                   F.max("doc_id").alias("last_id"), F.max(words).alias("words")), "text-copies")
     whole = copies.where((F.col("copies") > 1) & (F.col("words") >= MIN_WORDS)).select(
         "text_key", F.col("text_key").alias("other_key"), F.lit(0).cast("long").alias("start"), F.col("words").cast("long").alias("end"))
-    found = (spans.union(shared).union(whole).groupBy("text_key")
+    found = (shared.union(whole).groupBy("text_key")
              .agg(F.collect_set(F.struct("start", "end", "other_key")).alias("spans"))
              .mapInArrow(_merged, "text_key long, start long, end long, other_key long"))
     named = stored(found.join(copies.select(F.col("text_key").alias("other_key"), "first_id", "last_id"), "other_key"), "passages")
