@@ -69,14 +69,12 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _originals(lines: DataFrame, pieces: int) -> DataFrame:
-    """The latest earlier message with each quoted line or block as its own: message_id, level, whole, original.
+    """The latest earlier message with each quoted ``hash`` as its own: message_id, level, original.
 
-    A common line may stand in a third of all messages, so its rows are cut into
+    A common text may stand in a third of all messages, so its rows are cut into
     ranges of message ids; the last original before a range is carried into it.
     """
-    cuts = lines.agg(F.percentile_approx("message_id", [i / pieces for i in range(1, pieces)], 1000)).first()[0] or []
-    lines = lines.withColumn("range", sum((F.when(F.col("message_id") > c, 1).otherwise(0) for c in sorted(set(cuts))),
-                                          F.lit(0)))
+    lines = stored(lines.repartitionByRange(pieces, "message_id").withColumn("range", F.spark_partition_id()), "message-ranges")
     own = F.when(F.col("level") == 0, F.col("message_id"))
     order = Window.partitionBy("hash", "range").orderBy("message_id")
     near = F.last(own, ignorenulls=True).over(order.rangeBetween(Window.unboundedPreceding, -1))
@@ -85,17 +83,35 @@ def _originals(lines: DataFrame, pieces: int) -> DataFrame:
             Window.partitionBy("hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)))
     return (lines.withColumn("near", near).where("level > 0")
             .join(carried.select("hash", "range", "carried"), ["hash", "range"])
-            .select("message_id", "level", "whole", F.coalesce("near", "carried").alias("original"))
+            .select("message_id", "level", F.coalesce("near", "carried").alias("original"))
             .where("original IS NOT NULL"))
 
 
+def _sharing_common_lines(quoted: DataFrame, own: DataFrame, common: DataFrame, pieces: int) -> DataFrame:
+    """The latest earlier messages with the most common lines of each quoted block: message_id, level, original.
+
+    Messages with the same set of common lines differ in age alone. So blocks are held
+    against the distinct sets, and only then is the latest message of the best ones looked up.
+    """
+    common = small_side(common)
+    sets = stored(own.join(common, "hash").groupBy("original").agg(F.array_sort(F.collect_set("hash")).alias("lines"))
+                  .withColumn("kind", F.xxhash64("lines")), "common-line-sets")
+    kinds = sets.groupBy("kind").agg(F.min("original").alias("first"), F.first("lines").alias("lines")).select(
+        "kind", "first", F.explode("lines").alias("hash"))
+    alike = (quoted.join(common, "hash").join(kinds, "hash").where("first < message_id")
+             .groupBy("message_id", "level", "kind").agg(F.count("*").alias("lines")))
+    most = F.max("lines").over(Window.partitionBy("message_id", "level"))
+    best = alike.withColumn("most", most).where("lines = most").select("message_id", "level", F.col("kind").alias("hash"))
+    return _originals(best.union(sets.select("original", F.lit(0), "kind")), pieces)
+
+
 def _parents(lines: DataFrame, pieces: int) -> DataFrame:
     """The message that each message answers: message_id, parent_id."""
-    latest = stored(_originals(lines, pieces), "latest-originals")
-    whole = latest.where("whole").groupBy("message_id").agg(F.min(F.struct("level", "original")).alias("best")).select(
-        "message_id", "best.*")
+    latest = _originals(lines.where("whole").select("message_id", "level", "hash"), pieces)
+    whole = stored(latest.groupBy("message_id").agg(F.min(F.struct("level", "original")).alias("best")).select(
+        "message_id", "best.*"), "quoted-whole")
     single = lines.where("NOT whole").select("message_id", "level", "hash")
-    # A block that is nobody's whole text is held against every message with one of its rarer lines.
+    # A block that is nobody's whole text is held against every message with one of its rarer lines, and every set of common lines.
     quoted = stored(single.where("level > 0").join(whole.select("message_id", F.col("level").alias("settled")), "message_id", "left")
                     .where("settled IS NULL OR level < settled").drop("settled"), "partly-quoted")
     own = single.where("level = 0").select(F.col("message_id").alias("original"), "hash")
@@ -103,8 +119,7 @@ def _parents(lines: DataFrame, pieces: int) -> DataFrame:
                     "common-lines")
     rare = own.join(small_side(common), "hash", "left_anti")
     found = (quoted.join(rare, "hash").where("original < message_id").select("message_id", "level", "original")
-             .union(latest.where("NOT whole").drop("whole").join(quoted.select("message_id", "level").distinct(),
-                                                                 ["message_id", "level"], "left_semi")).distinct())
+             .union(_sharing_common_lines(quoted, own, common, pieces)).distinct())
     shared = (found.join(quoted, ["message_id", "level"]).join(own, ["original", "hash"])
               .groupBy("message_id", "level", "original").agg(F.count("*").alias("lines")))
     return (shared.union(whole.select("message_id", "level", "original", F.lit(0).cast("long").alias("lines")))
@@ -119,7 +134,6 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     id it gives the reply order) and text without quotes. The outermost quote level that
     matches anything decides. The parent is the latest message whose own lines are just the
     quoted ones, or else the one that shares the most of them; ties go to the latest message.
-    Of the messages that share only common lines (``COMMON``), the latest with each line are compared.
     Null texts are empty and unlinked. Rows without message_id are left out; of a repeated
     message_id one row is kept. Extra columns are ignored.
     """

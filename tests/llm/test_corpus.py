@@ -260,6 +260,31 @@ def test_common_lines_do_not_choose_the_parent(spark):
     assert {k: v for k, v in got.items() if v} == {3: 1, 5: 1, 6: 3, 130: 1}
 
 
+@pytest.mark.parametrize("partitions", ["4", "2000"])
+def test_parents_match_brute_force(spark, partitions, monkeypatch):
+    """Partly quoted blocks of common lines only, and of both kinds."""
+    monkeypatch.setattr(quotes, "COMMON", 5)
+    rng = random.Random(14)
+    common, sent, rows, truth = [f"common line {c}" for c in "abcdefg"], [], [], {}
+    for i in range(150):
+        own = rng.sample(common, rng.randint(1, 4)) + [f"message {i} {n}" for n in range(2)]
+        block = []
+        if i % 3 == 2:
+            source = rng.choice(sent)
+            block = rng.sample(source[:-2], rng.randint(1, len(source) - 2)) + source[-1:] * rng.randint(0, 1) + ["cut off"]
+            truth[i] = max(range(i), key=lambda j: (len(set(block) & set(sent[j])), j))
+        rows.append((i, "\n".join([*(f"> {line}" for line in block), *own])))
+        sent.append(own)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        lines = spark.createDataFrame(rows, "message_id long, text string").mapInArrow(quotes._parse, quotes.LINE)
+        parents = quotes._parents(lines.where("hash IS NOT NULL").drop("own"), int(partitions) // 20 + 1)
+        assert {r.message_id: r.parent_id for r in parents.collect()} == truth
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_random_value_after_its_name(spark):
     rng = random.Random(11)
     keys = [base64.b64encode(rng.randbytes(30)).decode() for _ in range(30)]  # made up for the test
