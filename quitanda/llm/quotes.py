@@ -143,16 +143,15 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     parents = _parents(parsed.where("hash IS NOT NULL").drop("own"), int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = parsed.where("hash IS NULL").select("message_id", F.col("own").alias("text"))
     linked = stored(texts.join(parents, "message_id", "left"), "linked-messages")
-    # Each round doubles how far a message sees along its chain of parents.
-    chains = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("first"),
-                           F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"))
-    while True:
-        chains = materialize(chains)
-        ahead = chains.where("depth > 0").select(F.col("message_id").alias("first"), F.col("first").alias("next"),
-                                                 F.col("depth").alias("more"))
-        if chains.join(ahead, "first", "left_semi").isEmpty():
-            break
-        chains = chains.join(ahead, "first", "left").select(
-            "message_id", F.coalesce("next", "first").alias("first"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+    # Each round doubles how far a message sees along its chain; those that see its start leave the search.
+    going = materialize(linked.where("parent_id IS NOT NULL").select("message_id", F.col("parent_id").alias("first"), F.lit(1).alias("depth")))
+    settled = going.limit(0)
+    while not going.isEmpty():
+        ahead = settled.union(going).select(F.col("message_id").alias("first"), F.col("first").alias("next"), F.col("depth").alias("more"))
+        seen = materialize(going.join(ahead, "first", "left"))
+        settled = settled.union(seen.where("next IS NULL").select("message_id", "first", "depth"))
+        going = seen.where("next IS NOT NULL").select("message_id", F.col("next").alias("first"), (F.col("depth") + F.col("more")).alias("depth"))
+    starts = linked.where("parent_id IS NULL").select("message_id", F.col("message_id").alias("first"), F.lit(0).alias("depth"))
+    chains = starts.union(settled)
     return linked.join(chains, "message_id").select(
         "message_id", "parent_id", F.col("first").alias("conversation_id"), "depth", "text")

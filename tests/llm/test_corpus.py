@@ -285,6 +285,12 @@ def test_parents_match_brute_force(spark, partitions, monkeypatch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_long_chain_of_replies(spark):
+    rows = [(0, "turn 0")] + [(i, f"> turn {i - 1}\nturn {i}") for i in range(1, 40)]
+    got = quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {(r.message_id, r.conversation_id, r.depth) for r in got} == {(i, 0, i) for i in range(40)}
+
+
 def test_random_value_after_its_name(spark):
     rng = random.Random(11)
     keys = [base64.b64encode(rng.randbytes(30)).decode() for _ in range(30)]  # made up for the test
