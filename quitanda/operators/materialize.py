@@ -19,14 +19,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quitanda.session import new_run_folder, shared_folder
 
+ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+TASK_BYTES = 12 << 20  # shuffled bytes that one task takes
+
 # Folders made within the innermost intermediate_tables block.
 _made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, merge shuffle partitions up to ``TASK_BYTES`` only.
+
+    Shuffled rows of ids and dates are packed to a few bytes each, while a task that removes
+    repeats, joins and groups them holds them unpacked several times over. Spark's
+    default of 64 MB then takes gigabytes of memory a task. A smaller setting of the session holds.
+    """
+    before = spark.conf.get(ADVISORY, None)
+    if before and spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before) <= TASK_BYTES:
+        yield
+        return
+    spark.conf.set(ADVISORY, str(TASK_BYTES))
+    try:
+        yield
+    finally:
+        if before:
+            spark.conf.set(ADVISORY, before)
+        else:
+            spark.conf.unset(ADVISORY)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and read it from there."""
     shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with small_tasks(df.sparkSession):
+        return df.checkpoint(eager=True)
 
 
 def intermediate_folder(spark: SparkSession, name: str) -> str:
@@ -45,7 +71,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     rows, and its size is known, so Spark can broadcast a small one.
     """
     path = f"{intermediate_folder(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    with small_tasks(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

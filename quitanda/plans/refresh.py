@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from quitanda.functions.calendar import ntz_literal
 from quitanda.operators import checks as C
-from quitanda.operators.materialize import removes_intermediate_tables
+from quitanda.operators.materialize import materialize, removes_intermediate_tables, small_tasks
 from quitanda.operators.versions import month_start
 from quitanda.plans import loading, marts, quality
 from quitanda.sources.conform import AUDIT_COLUMNS, trusted_schema
@@ -56,7 +56,8 @@ def rebuild_refined_marts(spark: SparkSession, t: Tables, refined_dir: str,
     for name, build in builders.items():
         path = f"{refined_dir.rstrip('/')}/{name}"
         try:
-            build(t).write.mode("overwrite").parquet(path)
+            with small_tasks(spark):
+                build(t).write.mode("overwrite").parquet(path)
             rows.append((name, spark.read.parquet(path).count(), "OK"))
         except Exception:  # one mart's failure must not stop the others
             rows.append((name, None, "ERRO"))
@@ -176,7 +177,7 @@ def _write_months(df: DataFrame, path: str, column: str, months: list[dt.date] |
         return
     # Materialise the recomputed months once: both the write and the list of
     # months that still have rows read it, instead of computing it twice.
-    df = df.checkpoint(eager=True)
+    df = materialize(df)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(column).parquet(path)
     present = {r[0] for r in df.select(column).distinct().collect()}
@@ -371,7 +372,8 @@ def daily_sales_run(spark: SparkSession, raw_dir: str, out_dir: str,
         if not loaded:
             report.append((name, 0, "PULADA", 0.0, "load failed"))
             continue
-        row, value = _stage(name, fn)
+        with small_tasks(spark):
+            row, value = _stage(name, fn)
         if row[2] == "OK" and isinstance(value, DataFrame) and "status" in value.columns \
                 and name.startswith("validate") and failed(value):
             # A failed quality verdict is a result, not a transient error: it

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quitanda.functions.money import percent, round_ratio
+from quitanda.operators import materialize
 from quitanda.operators.ranking import rank_desc
 from quitanda.operators.versions import latest_version
 
@@ -90,3 +91,25 @@ def test_bucketed_rank_equals_window_rank(spark):
         w = Window.partitionBy(*group).orderBy(F.col("v").desc_nulls_first())
         theirs = df.select("rid", F.rank().over(w).alias("r"))
         assert sorted(ours.collect()) == sorted(theirs.collect()), group
+
+
+def test_stored_steps_merge_fewer_shuffled_bytes_into_a_task(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name, None)
+    seen = []
+
+    class Watched:  # notes the setting at the time of the write
+        sparkSession = spark
+
+        def checkpoint(self, eager):
+            seen.append(int(spark.conf.get(name).rstrip("b")))
+
+    try:
+        for held in (None, "64m", "1048576"):
+            spark.conf.set(name, held) if held else spark.conf.unset(name)
+            materialize.materialize(Watched())
+            assert spark.conf.get(name, None) == held
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
+    assert seen == [materialize.TASK_BYTES, materialize.TASK_BYTES, 1 << 20]
+    assert materialize.TASK_BYTES < 64 << 20
