@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quitanda.functions.money import percent, round_ratio
 from quitanda.operators import materialize
+from quitanda.operators.asof import as_of
 from quitanda.operators.ranking import rank_desc
 from quitanda.operators.versions import latest_version
 
@@ -113,3 +115,17 @@ def test_stored_steps_merge_fewer_shuffled_bytes_into_a_task(spark):
         spark.conf.set(name, before) if before else spark.conf.unset(name)
     assert seen == [materialize.TASK_BYTES, materialize.TASK_BYTES, 1 << 20]
     assert materialize.TASK_BYTES < 64 << 20
+
+
+def test_as_of_deals_rows_without_a_key_over_tasks(spark):
+    day = dt.date(2024, 1, 5)
+    rows = spark.createDataFrame([(i, None, day) for i in range(400)] + [(400, "a", day), (401, "a", None)], "id int, k string, d date")
+    versions = spark.createDataFrame([("a", dt.date(2024, 1, 1), 7)], "k string, since date, v int")
+    found = as_of(rows, versions, ["k"], "d", "since", "_v", dt.date(2024, 2, 1), 366)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = found.select("id", "_v.v", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r.id: r.v for r in got} == {i: 7 if i == 400 else None for i in range(402)}
+    assert len({r.task for r in got if r.id < 400}) > 1
