@@ -21,6 +21,8 @@ from quitanda.session import new_run_folder, shared_folder
 
 ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 TASK_BYTES = 12 << 20  # shuffled bytes that one task takes
+INITIAL = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SHUFFLED_PARTS = 1000  # parts of a shuffle before small ones are merged
 
 # Folders made within the innermost intermediate_tables block.
 _made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
@@ -28,24 +30,27 @@ _made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
 
 @contextmanager
 def small_tasks(spark: SparkSession) -> Iterator[None]:
-    """Within the block, merge shuffle partitions up to ``TASK_BYTES`` only.
+    """Within the block, cut shuffles finely and merge their partitions up to ``TASK_BYTES`` only.
 
     Shuffled rows of ids and dates are packed to a few bytes each, while a task that removes
     repeats, joins and groups them holds them unpacked several times over. Spark's
-    default of 64 MB then takes gigabytes of memory a task. A smaller setting of the session holds.
+    default of 64 MB then takes gigabytes of memory a task. Partitions are merged but never
+    split, so with few of them a task would grow with the tables: there are at least
+    ``SHUFFLED_PARTS``. Session settings that make smaller tasks hold.
     """
-    before = spark.conf.get(ADVISORY, None)
-    if before and spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before) <= TASK_BYTES:
-        yield
-        return
-    spark.conf.set(ADVISORY, str(TASK_BYTES))
+    before = {name: spark.conf.get(name, None) for name in (ADVISORY, INITIAL)}
+    size, parts = before[ADVISORY], before[INITIAL] or spark.conf.get("spark.sql.shuffle.partitions")
+    if not size or spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size) > TASK_BYTES:
+        spark.conf.set(ADVISORY, str(TASK_BYTES))
+    spark.conf.set(INITIAL, str(max(int(parts), SHUFFLED_PARTS)))
     try:
         yield
     finally:
-        if before:
-            spark.conf.set(ADVISORY, before)
-        else:
-            spark.conf.unset(ADVISORY)
+        for name, value in before.items():
+            if value:
+                spark.conf.set(name, value)
+            else:
+                spark.conf.unset(name)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -129,3 +129,9 @@ def test_as_of_deals_rows_without_a_key_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert {r.id: r.v for r in got} == {i: 7 if i == 400 else None for i in range(402)}
     assert len({r.task for r in got if r.id < 400}) > 1
+
+
+def test_tasks_of_stored_steps_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(materialize, "TASK_BYTES", 1 << 20)
+    keys = spark.range(2_000_000).select(F.xxhash64("id").alias("k")).distinct()  # over 16 MB when shuffled
+    assert materialize.materialize(keys).rdd.getNumPartitions() > 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
