@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quitanda.llm.common import read_table, slices, stored, text_bytes
+from quitanda.operators.materialize import at_most, settings, small_tasks
 
 LEAST = 100  # occurrences of a phrase
 LONGEST = 5  # words
@@ -27,6 +29,8 @@ LISTED = 2000  # phrases reported for each language
 RANKED = 1 << 18  # words, and phrases of each length, that every task knows by rank
 TILE = 1024  # ids on each side of a tile
 HELD = 1 << 21  # pairs that a task gathers before it counts them
+READ = {"spark.sql.files.maxPartitionBytes": 32 << 20,  # bytes of files that a task reads
+        "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}  # bytes that a task hands to Python at once
 NONE = -1  # id of what is too rare, and of the gap between pieces
 PIECE_ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"." * 10)
 
@@ -258,6 +262,16 @@ def _read_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.frombuffer(ids, np.int64)
 
 
+@contextmanager
+def _small_reads(spark: SparkSession) -> Iterator[None]:
+    """Within the block, tasks read, count and merge little at a time, however large the corpus.
+
+    A task holds the distinct pairs of all it reads, which in a large corpus are millions.
+    """
+    with small_tasks(spark), settings(spark, {name: at_most(spark, name, most) for name, most in READ.items()}):
+        yield
+
+
 def _part(first: int, size: int) -> F.Column:
     return F.array_join(F.slice("words", first, size), " ")
 
@@ -275,8 +289,9 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, li
     A null language is ``und``; null and empty texts hold no words; repeated rows count each
     time; other columns are ignored; an empty table gives no rows.
     """
-    found, totals = frequent_phrases(docs, least, longest, ranked)
-    phrases = stored(found, "phrases")
+    with _small_reads(docs.sparkSession):
+        found, totals = frequent_phrases(docs, least, longest, ranked)
+        phrases = stored(found, "phrases")
     long = phrases.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).where("size > 1")
     cuts = F.explode(F.transform(F.sequence(F.lit(1), F.col("size") - 1), lambda k: F.struct(
         k.alias("cut"), _part(1, k).alias("first"), _part(k + 1, F.col("size") - k).alias("rest")))).alias("c")

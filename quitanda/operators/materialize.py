@@ -28,6 +28,28 @@ SHUFFLED_PARTS = 1000  # parts of a shuffle before small ones are merged
 _made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Give settings of the session these values within the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value:
+                spark.conf.set(name, value)
+            else:
+                spark.conf.unset(name)
+
+
+def at_most(spark: SparkSession, name: str, most: int) -> str:
+    """The session's value of a setting in bytes, or ``most`` if it is larger or not set."""
+    now = spark.conf.get(name, None)
+    return now if now and 0 < spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(now) <= most else str(most)
+
+
 @contextmanager
 def small_tasks(spark: SparkSession) -> Iterator[None]:
     """Within the block, cut shuffles finely and merge their partitions up to ``TASK_BYTES`` only.
@@ -38,19 +60,9 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
     split, so with few of them a task would grow with the tables: there are at least
     ``SHUFFLED_PARTS``. Session settings that make smaller tasks hold.
     """
-    before = {name: spark.conf.get(name, None) for name in (ADVISORY, INITIAL)}
-    size, parts = before[ADVISORY], before[INITIAL] or spark.conf.get("spark.sql.shuffle.partitions")
-    if not size or spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size) > TASK_BYTES:
-        spark.conf.set(ADVISORY, str(TASK_BYTES))
-    spark.conf.set(INITIAL, str(max(int(parts), SHUFFLED_PARTS)))
-    try:
+    parts = spark.conf.get(INITIAL, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    with settings(spark, {ADVISORY: at_most(spark, ADVISORY, TASK_BYTES), INITIAL: str(max(int(parts), SHUFFLED_PARTS))}):
         yield
-    finally:
-        for name, value in before.items():
-            if value:
-                spark.conf.set(name, value)
-            else:
-                spark.conf.unset(name)
 
 
 def materialize(df: DataFrame) -> DataFrame:

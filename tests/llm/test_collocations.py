@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from quitanda.llm import collocations as mine
+from quitanda.operators.materialize import INITIAL
 
 SCHEMA = "doc_id long, text string, lang string, score string, rank int"
 
@@ -66,3 +67,17 @@ def test_full_and_sparse_tiles_count_alike():
 
 def test_empty_table(spark):
     assert mine.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_tasks_read_and_hand_on_little_at_once(spark, monkeypatch):
+    seen, stored = [], mine.stored
+
+    def watched(df, name):
+        seen.append({c: spark.conf.get(c) for c in mine.READ} | {"parts": spark.conf.get(INITIAL)})
+        return stored(df, name)
+    monkeypatch.setattr(mine, "stored", watched)
+    before = {c: spark.conf.get(c) for c in mine.READ}
+    mine.collocations(spark.createDataFrame([(1, "one two", "en", "x", 1)], SCHEMA), 1, 2)
+    assert {c: spark.conf.get(c) for c in mine.READ} == before
+    assert len(seen) > 3 and all(int(s[c]) <= 32 << 20 for s in seen for c in mine.READ)
+    assert all(int(s["parts"]) >= 1000 for s in seen)
