@@ -171,15 +171,21 @@ def tables_of_target_month(t: Tables, year: int, month: int) -> Tables:
 
 def _write_months(df: DataFrame, path: str, column: str, months: list[dt.date] | None) -> None:
     """Replace the ``months`` partitions of a month-partitioned table (all
-    when ``months`` is None); named months left without rows are cleared."""
+    when ``months`` is None); named months left without rows are cleared.
+
+    Rows are dealt by month first, and large months over several tasks. So no task sorts
+    rows of many months, and a month has few files however many tasks made its rows.
+    """
     if months is None:
-        df.write.mode("overwrite").partitionBy(column).parquet(path)
+        with small_tasks(df.sparkSession):
+            df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
         return
     # Materialise the recomputed months once: both the write and the list of
     # months that still have rows read it, instead of computing it twice.
     df = materialize(df)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(column).parquet(path)
+    with small_tasks(df.sparkSession):
+        df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(column).parquet(path)
     present = {r[0] for r in df.select(column).distinct().collect()}
     empty = df.drop(column).limit(0)
     for m in months:

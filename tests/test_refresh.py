@@ -116,3 +116,12 @@ def test_merged_rows_keep_creation_and_renew_update_times(spark):
     changes = frame(spark, "marca", [(2, "Beta", t1, t1), (3, "Gama ", t1, t1)])
     merged = {tuple(r) for r in refresh.merge_rows(current, changes, ["id"], at).collect()}
     assert merged == {(1, "Alfa", T0, T0), (2, "Beta", T0, at), (3, "Gama ", t1, t1)}
+
+
+def test_month_has_one_file_however_many_tasks_made_its_rows(spark):
+    month = F.expr("add_months(DATE '2024-01-01', CAST(id % 3 AS INT))").alias("mes_ano")
+    path = tempfile.mkdtemp(prefix="months-") + "/m"
+    refresh._write_months(spark.range(600).repartition(6).select("id", month), path, "mes_ano", None)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 600
+    assert stored.select("mes_ano", F.input_file_name()).distinct().count() == 3
