@@ -64,12 +64,12 @@ def products_bought_together(t: Tables) -> DataFrame:
     every = baskets.select(F.count_distinct("id_pedido").alias("_all"))
     holding = baskets.groupBy("id_produto").agg(F.count(F.lit(1)).alias("_n"))
     a, b = (holding.select(F.col("id_produto").alias(f"id_produto_{s}"), F.col("_n").cast("double").alias(f"_{s}")) for s in "ab")
-    pairs = stored(count_pairs(baskets, "id_pedido", "id_produto"), "pairs").select(
+    pairs = count_pairs(baskets, "id_pedido", "id_produto").select(
         F.col("a").alias("id_produto_a"), F.col("b").alias("id_produto_b"), F.col("n").alias("qtd_pedidos"))
-    return (pairs.join(a, "id_produto_a").join(b, "id_produto_b").crossJoin(F.broadcast(every)).select(
+    return stored(pairs.join(a, "id_produto_a").join(b, "id_produto_b").crossJoin(F.broadcast(every)).select(
         "id_produto_a", "id_produto_b", "qtd_pedidos", (F.col("qtd_pedidos") * 100.0 / F.col("_a")).alias("pct_a"),
         (F.col("qtd_pedidos") * 100.0 / F.col("_b")).alias("pct_b"),
-        (F.col("qtd_pedidos") * F.col("_all") / (F.col("_a") * F.col("_b"))).alias("lift")))
+        (F.col("qtd_pedidos") * F.col("_all") / (F.col("_a") * F.col("_b"))).alias("lift")), "pairs")
 
 
 # Reference SQL (DuckDB, over the raw tables) stating what each query returns.

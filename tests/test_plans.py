@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from quitanda.plans import marts, refresh
+from quitanda.plans import assortment, marts, refresh
 from quitanda.sources.tables import Tables
 
 
@@ -57,3 +57,8 @@ def test_lines_are_read_once(spark, small_dir, name):
 def test_month_questions_skip_other_months_in_the_scan(spark, small_dir):
     scoped = refresh.tables_of_months(Tables(spark, small_dir), ["2023-11-01"])
     assert "GreaterThanOrEqual(data,2023-11-01)" in _plan(scoped.pedido)
+
+
+def test_counted_pairs_are_stored_with_their_shares(spark, small_dir):
+    plan = _plan(assortment.products_bought_together(Tables(spark, small_dir)))
+    assert "Exchange" not in plan and "Join" not in plan
