@@ -9,6 +9,9 @@ Codes: ``not_null:<col>``, ``length:<col>``, ``range:<col>``,
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +20,16 @@ from quitanda.operators.materialize import stored
 REASONS = "motivos"
 
 
-def _code_if(cond: Column, code: str) -> Column:
-    return F.when(F.coalesce(cond, F.lit(False)), F.lit(code))
-
-
 def with_reasons(df: DataFrame, checks: list[tuple[Column, str]]) -> DataFrame:
-    """Add (or extend) the ``motivos`` array with the codes of broken rules."""
-    new = F.array_compact(F.array(*[_code_if(cond, code) for cond, code in checks])) \
-        if checks else F.array().cast("array<string>")
+    """Add (or extend) the ``motivos`` array with the codes of broken rules.
+
+    Few rows break a rule, so codes are gathered for these rows only.
+    """
+    new = F.array().cast("array<string>")
+    if checks:
+        broken = [F.coalesce(cond, F.lit(False)) for cond, _ in checks]
+        codes = F.array(*[F.when(b, F.lit(code)) for b, (_, code) in zip(broken, checks, strict=True)])
+        new = F.when(reduce(or_, broken), F.array_except(codes, F.array(F.lit(None).cast("string")))).otherwise(new)
     if REASONS in df.columns:
         return df.withColumn(REASONS, F.concat(F.col(REASONS), new))
     return df.withColumn(REASONS, new)
@@ -94,7 +99,8 @@ def flag_missing_parent(df: DataFrame, column: str | Column, parent_keys: DataFr
 
 def sorted_reasons(df: DataFrame) -> DataFrame:
     """Make ``motivos`` a sorted list of distinct codes."""
-    return df.withColumn(REASONS, F.array_sort(F.array_distinct(F.col(REASONS))))
+    reasons = F.col(REASONS)
+    return df.withColumn(REASONS, F.when(F.size(reasons) > 1, F.sort_array(F.array_distinct(reasons))).otherwise(reasons))
 
 
 def accepted(df: DataFrame) -> DataFrame:

@@ -92,10 +92,9 @@ def collapse(df: DataFrame, name: str) -> DataFrame:
     on that one partitioning instead of shuffling the table for each.
     """
     df = df.repartition(*KEYS[name]) if name in FACT_TABLES else df
-    out = df.dropDuplicates(trusted_schema(name).names)
-    if name == "pedido":
-        out = latest_version(out, "id")
-    return out
+    if name == "pedido":  # one version per id leaves no repeats
+        return latest_version(df, "id")
+    return df.dropDuplicates(trusted_schema(name).names)
 
 
 def own_rules(df: DataFrame, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from quitanda.plans import assortment, marts, refresh
+from quitanda.plans import assortment, loading, marts, refresh
 from quitanda.sources.tables import Tables
 
 
@@ -62,3 +62,8 @@ def test_month_questions_skip_other_months_in_the_scan(spark, small_dir):
 def test_counted_pairs_are_stored_with_their_shares(spark, small_dir):
     plan = _plan(assortment.products_bought_together(Tables(spark, small_dir)))
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_orders_are_collapsed_by_their_version_alone(spark, small_dir):
+    plan = _plan(loading.collapse(Tables(spark, small_dir).pedido, "pedido"))
+    assert "Window" in plan and "Aggregate" not in plan
