@@ -134,6 +134,13 @@ def _classes(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
+def by_length(texts: list[bytes], most: int) -> Iterator[list[bytes]]:
+    """Slices of texts of like length: a slice takes as many steps as its longest text has words."""
+    texts = sorted(texts, key=len)
+    for i, j in slices([len(t) for t in texts], most):
+        yield texts[i:j]
+
+
 def retrained(encoded: DataFrame, model: Model) -> Model:
     """One Baum-Welch round over ``encoded`` (classes): expected counts of each task, added up by Spark, become the new model."""
     # Only the ratio between states matters here, so each class is scaled to keep single precision exact enough.
@@ -142,10 +149,9 @@ def retrained(encoded: DataFrame, model: Model) -> Model:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, step, emit = np.zeros_like(model.first), np.zeros_like(model.step), np.zeros_like(model.emit.T)
         for batch in batches:
-            texts = batch.column("classes").to_pylist()
-            for i, j in slices([len(t) for t in texts], 1 << 21):
-                classes = np.frombuffer(b"".join(texts[i:j]), "<u2")
-                lanes = Lanes(np.array([len(t) // 2 for t in texts[i:j]]))
+            for texts in by_length(batch.column("classes").to_pylist(), 1 << 21):
+                classes = np.frombuffer(b"".join(texts), "<u2")
+                lanes = Lanes(np.array([len(t) // 2 for t in texts]))
                 ordered = np.empty(len(classes), np.int64)
                 ordered[lanes.place] = classes
                 states, moves = lanes.expected(scores[:, ordered], model.first, model.step)

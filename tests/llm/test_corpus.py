@@ -322,3 +322,10 @@ def test_every_occurrence_in_one_document(spark):
     texts = [" ".join(f"{prose(rng, 30)} {passage}" for _ in range(20)), f"{prose(rng, 10)} {passage} {prose(rng, 10)}"]
     got = {(r.doc_id, r.start, r.end) for r in suffixes.repeated_passages(docs(spark, texts)).collect()}
     assert got == {(1, 10, 70), *((0, 90 * i + 30, 90 * i + 90) for i in range(20))}
+
+
+def test_long_texts_share_slices():
+    texts = [b"a" * 100, *[b"b" * 10] * 10] * 3
+    slices = [*markov.by_length(texts, 200)]
+    assert sorted(t for part in slices for t in part) == sorted(texts)
+    assert sum(max(map(len, part)) for part in slices) == 210  # 300 in the order given
