@@ -30,65 +30,84 @@ LEAST = 16  # a piece counts as so many ids at least when pieces are gathered
 MARKS = ".,;:!?"  # marks that often end a word
 # The merge rules know bytes as letters: these stand for the bytes 127 to 160 and 173, all others above 32 for themselves.
 BYTES = {b: 289 + i for i, b in enumerate([*range(127, 161), 173])}
+# Each Latin-1 character in such letters, in lower case with blanks for line ends, and which of them are letters.
+SPELT = [chr(c).encode().decode("latin-1").translate(BYTES) for c in range(256)]
+LOWER = "".join(map(chr, range(256))).lower().replace("\n", " ").encode("latin-1")
+LETTERS = bytes(c for c in range(256) if chr(c).isalpha())
 PIECE = 1024  # what is left of a document after its full windows is cut at this length
 SCHEMA = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def lowered(text: str) -> bytes | None:
+    """A text as lower-case Latin-1 with blanks for line ends; None if it has other characters or may name a special token."""
+    try:
+        return None if "<|" in text else text.encode("latin-1").translate(LOWER)
+    except UnicodeEncodeError:
+        return None
+
+
 class ChunkEncoder:
     """Token ids of texts, encoding each distinct chunk between blanks once.
 
     The vocabulary's pre-tokenizer never joins across white space, so a text's ids
     are those of its chunks in order. It also parts a word from the mark behind it, so
-    plain words go straight to the merge rules. ``remembered`` bounds the chunks held:
+    plain words go straight to the merge rules. Case does not matter to the vocabulary, so
+    Latin-1 texts are lowered whole, before they are cut. ``remembered`` bounds the chunks held:
     when it is reached, those not seen since the last time are forgotten.
     """
 
-    def __init__(self, path: str, remembered: int = 150_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
         self.remembered = remembered
-        self.known: dict[str, bytes] = {"": b""}
-        self.before: dict[str, bytes] = {}
+        self.known: dict[bytes | str, bytes] = {b"": b"", "": b""}
+        self.before: dict[bytes | str, bytes] = {}
         # A lone zero byte is one token, which no chunk without that byte can contain.
         self.mark, = self._ids(["\0"])[0].tolist()
-        self.ends = dict(zip(MARKS, (ids.tobytes() for ids in self._ids(list(MARKS))), strict=True)) | {"": b""}
+        self.ends = dict(zip((m.encode() for m in MARKS), (ids.tobytes() for ids in self._ids(list(MARKS))), strict=True))
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: set[str]) -> None:
-        plain = []
+    def _word(self, chunk: bytes) -> bytes | None:
+        """Ids of a lower-case word with or without a mark behind it; None for any other chunk."""
+        end = self.ends.get(chunk[-1:])
+        word = chunk[:-1] if end else chunk
+        if not word or len(word) > 64 or not word.isalpha() and word.translate(None, LETTERS):
+            return None
+        ids = self.known.get(word) or self.before.get(word)
+        if ids is None:
+            merged = self.merge(word.decode() if word.isascii() else "".join([SPELT[c] for c in word]))
+            ids = self.known[word] = struct.pack(f"<{len(merged)}I", *[t.id for t in merged])
+        return ids + end if end else ids
+
+    def _learn(self, chunks: set[bytes | str]) -> None:
+        odd = []
         for chunk in chunks:
             ids = self.before.get(chunk)
             if ids is None:
-                end = chunk[-1] if chunk[-1] in MARKS else ""
-                word = chunk[:len(chunk) - len(end)]
-                if not word.isalpha() or max(word) > "\xff" or len(word) > 64:
-                    plain.append(chunk)
-                    continue
-                word = word.lower()
-                ids = self.known.get(word) or self.before.get(word)
+                plain = chunk if type(chunk) is bytes else lowered(chunk)
+                ids = self._word(plain) if plain else None
                 if ids is None:
-                    merged = [t.id for t in self.merge(word if word.isascii() else word.encode().decode("latin-1").translate(BYTES))]
-                    ids = self.known[word] = struct.pack(f"<{len(merged)}I", *merged)
-                ids += self.ends[end]
+                    odd.append((chunk, chunk if type(chunk) is str else chunk.decode("latin-1")))
+                    continue
             self.known[chunk] = ids
-        odd = [c for c in plain if "\0" in c]
-        self.known.update(zip(odd, (ids.tobytes() for ids in self._ids(odd)), strict=True))
-        plain = [c for c in plain if "\0" not in c]
-        groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
-        for group in groups:
-            ids, = self._ids([" \0 ".join([*group, ""])])
+        zeros = [(chunk, text) for chunk, text in odd if "\0" in text]
+        self.known.update((chunk, ids.tobytes()) for (chunk, _), ids in zip(zeros, self._ids([t for _, t in zeros]), strict=True))
+        odd = [(chunk, text) for chunk, text in odd if "\0" not in text]
+        for i in range(0, len(odd), 256):
+            group = odd[i:i + 256]
+            ids, = self._ids([" \0 ".join([*(text for _, text in group), ""])])
             ends, data, start = (np.flatnonzero(ids == self.mark) * 4).tolist(), ids.tobytes(), 0
-            for chunk, end in zip(group, ends, strict=True):
+            for (chunk, _), end in zip(group, ends, strict=True):
                 self.known[chunk] = data[start:end]
                 start = end + 4
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         if len(self.known) > self.remembered:
-            self.before, self.known = self.known, {"": b""}
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
+            self.before, self.known = self.known, {b"": b"", "": b""}
+        parts = [t.replace("\n", " ").split(" ") if (plain := lowered(t)) is None else plain.split(b" ") for t in texts]
         self._learn(set().union(*parts) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
@@ -173,7 +192,7 @@ def _packed(path: str, capacity: int):
         for batch in small_batches(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             doc_ids = batch.column("doc_id").to_pylist()
-            for i, j in slices([len(t) for t in texts], 1 << 20):
+            for i, j in slices([len(t) for t in texts], 1 << 21):
                 full = []
                 for doc_id, ids in zip(doc_ids[i:j], encoder.encode(texts[i:j]), strict=True):
                     ids += end

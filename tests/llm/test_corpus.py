@@ -93,6 +93,19 @@ def test_remembered_chunks_are_bounded_and_ids_stay_right():
         assert len(encoder.known) < 1500
 
 
+def test_words_in_any_case_are_encoded_once():
+    encoder = packing.ChunkEncoder(tokenizer_path("word_bpe_49k.json"))
+    rng = random.Random(13)
+    # Made up for the test: Latin-1 noise, marks behind other marks, special tokens in two cases, a letter that only composes in lower case.
+    noise = [" ".join("".join(chr(rng.randrange(256)) for _ in range(rng.randint(1, 5))) for _ in range(400)) for _ in range(20)]
+    texts = ["$$ ?!", "$$. ?!, . Été.", "<|ENDOFTEXT|> a", "<|endoftext|> a", "J\u030c H\u0331 Word. \u201cWord\u201d", *noise]
+    for text in texts:
+        assert encoder.encode([text]) == [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+    before = len(encoder.known)
+    encoder.encode(["Quitanda QUITANDA quitanda", "QuitandA"])
+    assert len(encoder.known) == before + 1
+
+
 def test_known_secrets_and_random_strings(spark):
     rng = random.Random(3)
     keys = [base64.b64encode(rng.randbytes(36)).decode() for _ in range(30)]
